@@ -64,7 +64,7 @@ def local_time_parts(text: Column) -> tuple[Column, Column]:
     time of day; a date alone, a missing time part or '25:00:00' fail.
     """
     matched = text.rlike(_LOCAL_TIME)
-    day = F.try_to_date(F.regexp_extract(text, _LOCAL_TIME, 1), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.regexp_extract(text, _LOCAL_TIME, 1), "yyyy-MM-dd")
     hour = F.regexp_extract(text, _LOCAL_TIME, 2).try_cast("int")
     minute = F.regexp_extract(text, _LOCAL_TIME, 3).try_cast("int")
     second = F.regexp_extract(text, _LOCAL_TIME, 4).try_cast("int")
