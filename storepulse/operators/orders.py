@@ -42,13 +42,14 @@ def check_orders(orders: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def load_ready(checked: DataFrame) -> DataFrame:
+def load_ready(checked: DataFrame, *keep: str) -> DataFrame:
     """Valid rows shaped like the order table, phone masked, plus the
-    ``seq`` and ``row_pos`` that decide which version wins."""
+    ``seq`` and ``row_pos`` that decide which version wins and any ``keep``
+    columns."""
     return (checked.where(F.col("reason").isNull())
             .withColumn("total_amount", F.col("amount"))
             .withColumn("consignee_tel", mask_phone(F.col("consignee_tel")))
-            .select("seq", "row_pos", *ORDER_TABLE_COLUMNS))
+            .select("seq", "row_pos", *ORDER_TABLE_COLUMNS, *keep))
 
 
 def latest_per_order(ready: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -58,10 +59,10 @@ def latest_per_order(ready: DataFrame, columns: list[str] | None = None) -> Data
     aggregation before the shuffle keeps a much-redelivered order cheap.
     """
     columns = columns or ORDER_TABLE_COLUMNS
-    payload = [c for c in columns if c != "id"]
+    payload = [c for c in columns if c not in ("id", "seq", "row_pos")]
     latest = F.max(F.struct("seq", "row_pos", *payload)).alias("_v")
     return (ready.groupBy("id").agg(latest)
-            .select("id", *[F.col(f"_v.{c}").alias(c) for c in payload]))
+            .select(*[F.col("id") if c == "id" else F.col(f"_v.{c}").alias(c) for c in columns]))
 
 
 def rejects(checked: DataFrame) -> DataFrame:
