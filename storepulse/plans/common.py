@@ -23,7 +23,10 @@ def dau(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
 
 
 def orders(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The order table computed from the whole change log."""
+    """The order table computed from the whole change log (``id`` always
+    included)."""
+    if columns is not None and "id" not in columns:
+        columns = ["id", *columns]
     return orders_from_changes(read_change_entries(spark, base_dir), columns)
 
 
