@@ -8,7 +8,7 @@ and keep unknown members such as ``ext`` unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON allows space, tab, line feed and carriage return before a value.
@@ -20,6 +20,18 @@ def parse_variant(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text_col: str, name: str) -> DataFrame:
+    """Add ``name``: the JSON text parsed once into a VARIANT.
+
+    The parse goes through a one-element generator.  Predicates on fields
+    read from the VARIANT are then pushed down only to the generator, not
+    below it, so the optimizer cannot copy the parse into each of them and
+    every message is parsed exactly once.
+    """
+    one = F.array(F.struct(parse_variant(F.col(text_col)).alias(name)))
+    return df.select("*", F.inline(one))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is a complete JSON object (never null)."""
     return F.coalesce(text.rlike(_OBJECT_START) & parsed.isNotNull(), F.lit(False))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import is_json_object, member, parse_variant
+from ..functions.json import is_json_object, member, with_parsed
 from ..functions.text import form_field
 from ..functions.time import timestamp_date_utc, timestamp_millis_utc
 
@@ -32,7 +32,7 @@ def extract_logs(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``log_text`` (the decoded logString field), the parsed ``_log``
     VARIANT and ``is_json`` (the text is a JSON object)."""
     df = requests.withColumn("log_text", form_field(F.col(body_col), LOG_FIELD))
-    df = df.withColumn("_log", parse_variant(F.col("log_text")))
+    df = with_parsed(df, "log_text", "_log")
     return df.withColumn("is_json", is_json_object(F.col("log_text"), F.col("_log")))
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import epoch_millis_member, is_json_object, parse_variant, string_member
+from ..functions.json import epoch_millis_member, is_json_object, string_member, with_parsed
 from ..functions.time import epoch_millis_date, epoch_millis_hour, interval_start
 from ..sources.tables import STARTUP_TEXT_FIELDS
 
@@ -38,8 +38,7 @@ def parse_startups(messages: DataFrame, value_col: str = "value") -> DataFrame:
     verbatim and are null when missing; for rejected rows all are null.
     """
     value = F.col(value_col)
-    parsed = parse_variant(value)
-    df = messages.withColumn("_v", parsed).withColumn("_obj", is_json_object(value, F.col("_v")))
+    df = with_parsed(messages, value_col, "_v").withColumn("_obj", is_json_object(value, F.col("_v")))
     v = F.col("_v")
     mid = string_member(v, "mid")
     ts = epoch_millis_member(v, "ts")

@@ -35,6 +35,17 @@ def winner(df: DataFrame, key: list[str], order: list[str], keep: str) -> DataFr
     return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_w.{c}").alias(c) for c in [*order, *payload]])
 
 
+def write_partitions(df: DataFrame, partition: str, target: str) -> None:
+    """Replace the partitions of ``target`` that ``df`` holds rows for.
+
+    The rebalance hint lets adaptive execution group each partition's rows
+    into few files while splitting a partition too large for one task, so
+    file sizes stay bounded whatever a day's volume.
+    """
+    (df.hint("rebalance", partition).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target))
+
+
 def read_partitioned(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
     """The stored table, or None when nothing has been written yet."""
     try:
@@ -79,8 +90,7 @@ def upsert(spark: SparkSession, load: DataFrame, target: str, key: list[str], pa
         merged = winner(both, key, order, keep).select(*stored)
         merged = merged.checkpoint(eager=True)
 
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(target))
+    write_partitions(merged, partition, target)
 
     kept = {r[0] for r in merged.select(partition).distinct().collect()}
     fresh.unpersist()

@@ -16,7 +16,7 @@ from ..functions.time import timestamp_date_utc
 from ..operators import changes as ch
 from ..operators import orders as od
 from ..operators import startups as su
-from ..operators.upsert import upsert
+from ..operators.upsert import upsert, write_partitions
 from ..session import fresh_dir
 from ..sources.tables import read_change_entries, read_startup_messages
 
@@ -72,8 +72,7 @@ def dau_backfill(spark: SparkSession, base_dir: str, target: str | None = None,
     valid = su.valid_startups(read_startup_messages(spark, base_dir), zone)
     table = su.first_start_per_key(dau_load(valid), ["log_date", "mid"], DAU_STORED,
                                    order=tuple(DAU_VERSION)).select(*DAU_STORED)
-    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("log_date").parquet(target))
+    write_partitions(table, "log_date", target)
     return read_dau_table(spark, target)
 
 
@@ -89,8 +88,7 @@ def order_backfill(spark: SparkSession, base_dir: str, target: str | None = None
     checked = od.check_orders(od.order_fields(ch.order_insert_rows(read_change_entries(spark, base_dir))))
     od.rejects(checked).write.mode("overwrite").parquet(quarantine)
     table = od.latest_per_order(od.load_ready(checked), [*od.ORDER_TABLE_COLUMNS, "seq", "row_pos"])
-    (table.select(*ORDER_STORED).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("create_date").parquet(target))
+    write_partitions(table.select(*ORDER_STORED), "create_date", target)
     return read_order_table(spark, target)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sales as sa
+from ..operators.upsert import write_partitions
 from ..session import fresh_dir
 from ..sources.tables import read_table
 from .common import orders, report_date
@@ -29,8 +30,7 @@ def sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_sale_detail(rows: DataFrame, target: str) -> None:
     """Write the sale-detail table partitioned by order date, replacing the
     dates it holds."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(target))
+    write_partitions(rows, "dt", target)
 
 
 def sale_detail(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

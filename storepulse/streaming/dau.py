@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.time import epoch_millis_hour, timestamp_date_utc
 from ..operators import startups as su
+from ..operators.upsert import write_partitions
 from ..plans.loads import upsert_dau
 from ..sources.tables import STARTUP_MESSAGES
 from .common import file_stream, trigger_of
@@ -80,8 +81,7 @@ def refresh_hourly(spark: SparkSession, dau_table: str, hourly_target: str, days
     the DAU table and overwrite those days in the hourly result table."""
     table = spark.read.parquet(dau_table).where(F.col("log_date").isin(days))
     counts = table.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
-    (counts.select("log_hour", "dau", "log_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(hourly_target))
+    write_partitions(counts.select("log_hour", "dau", "log_date"), "log_date", hourly_target)
 
 
 def start_dau_stream(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import changes as ch
 from ..operators import orders as od
+from ..operators.upsert import write_partitions
 from ..plans.loads import ORDER_STORED, upsert_orders
 from ..sources.tables import CHANGE_ENTRIES
 from .common import file_stream, trigger_of
@@ -33,8 +34,7 @@ def refresh_hourly_amounts(spark: SparkSession, order_table: str, hourly_target:
     table = spark.read.parquet(order_table).where(F.col("create_date").isin(days))
     counts = table.groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("double").alias("amount"))
-    (counts.select("create_hour", "orders", "amount", "create_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("create_date").parquet(hourly_target))
+    write_partitions(counts.select("create_hour", "orders", "amount", "create_date"), "create_date", hourly_target)
 
 
 class OrderSink:
