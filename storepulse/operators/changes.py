@@ -35,9 +35,9 @@ def table_changes(changes: DataFrame, table: str = ORDER_TABLE, operation: str =
 def flatten_rows(entries: DataFrame, *keep: str) -> DataFrame:
     """One row per changed row: ``seq``, 1-based ``row_pos`` and the ``after`` image."""
     cols = ["seq", *keep]
-    return (entries.select(*cols, F.posexplode("rows").alias("_pos", "_row"))
-            .select(*cols, (F.col("_pos") + 1).cast("int").alias("row_pos"),
-                    F.col("_row.after").alias("after")))
+    # Exploding only the after-images lets the scan skip the before-images.
+    return (entries.select(*cols, F.posexplode(F.col("rows")["after"]).alias("_pos", "after"))
+            .select(*cols, (F.col("_pos") + 1).cast("int").alias("row_pos"), "after"))
 
 
 def last_values(image: Column) -> Column:

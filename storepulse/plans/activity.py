@@ -74,20 +74,26 @@ def dau_filter_counts(spark: SparkSession, base_dir: str, seconds: int = BATCH_S
                     F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept")))
 
 
-def dau_total(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
-    """Daily active devices on one date (0 when there are none)."""
-    valid = startups(spark, base_dir)
-    day = report_date(date, valid, "log_date")
-    counted = (valid.where(F.col("log_date") == F.lit(day))
+def dau_total(spark: SparkSession, base_dir: str, date=None, dau_table: str | None = None) -> DataFrame:
+    """Daily active devices on one date (0 when there are none); with
+    ``dau_table`` it counts that date's partition of the DAU table."""
+    rows = dau(spark, base_dir, table=dau_table) if dau_table else startups(spark, base_dir)
+    day = report_date(date, rows, "log_date")
+    counted = (rows.where(F.col("log_date") == F.lit(day))
                .agg(F.count_distinct("mid").alias("dau")))
     return counted.select(F.lit(day).alias("log_date"), F.col("dau").cast("bigint"))
 
 
-def dau_hourly(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
+def dau_hourly(spark: SparkSession, base_dir: str, date=None, dau_table: str | None = None) -> DataFrame:
     """DAU of one date by the hour of each device's first start; sparse."""
-    valid = startups(spark, base_dir)
-    day = report_date(date, valid, "log_date")
-    first = su.dau_rows(valid.where(F.col("log_date") == F.lit(day)))
+    if dau_table:
+        first = dau(spark, base_dir, table=dau_table)
+        day = report_date(date, first, "log_date")
+        first = first.where(F.col("log_date") == F.lit(day))
+    else:
+        valid = startups(spark, base_dir)
+        day = report_date(date, valid, "log_date")
+        first = su.dau_rows(valid.where(F.col("log_date") == F.lit(day)))
     return first.groupBy("log_hour").agg(F.count(F.lit(1)).alias("dau"))
 
 

@@ -17,16 +17,24 @@ def startups(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame
     return su.valid_startups(read_startup_messages(spark, base_dir), zone)
 
 
-def dau(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
-    """The DAU table computed from the whole startup history."""
+def dau(spark: SparkSession, base_dir: str, zone: str = "UTC", table: str | None = None) -> DataFrame:
+    """The DAU table: read from ``table`` (a folder partitioned by log_date)
+    when given, else computed from the whole startup history."""
+    if table is not None:
+        return spark.read.parquet(table).select(*su.DAU_COLUMNS)
     return su.dau_rows(startups(spark, base_dir, zone))
 
 
-def orders(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The order table computed from the whole change log (``id`` always
-    included)."""
+def orders(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
+           table: str | None = None) -> DataFrame:
+    """The order table (``id`` always included): read from ``table`` (a
+    folder partitioned by create_date) when given, else computed from the
+    whole change log."""
     if columns is not None and "id" not in columns:
         columns = ["id", *columns]
+    if table is not None:
+        stored = spark.read.parquet(table)
+        return stored.select(*(columns or [c for c in stored.columns if c not in ("seq", "row_pos")]))
     return orders_from_changes(read_change_entries(spark, base_dir), columns)
 
 

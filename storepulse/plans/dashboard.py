@@ -5,12 +5,14 @@ The date defaults to the latest day with data; pass ``date`` for any other.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports as rp
 from ..operators import startups as su
-from .common import orders, report_date, startups
+from .common import dau, orders, report_date, startups
 
 # Dashboard tiles: (position, id, display name).
 TILES = [(1, "dau", "Daily active devices"), (2, "new_mid", "New devices"), (3, "order_amount", "Order amount")]
@@ -46,20 +48,24 @@ def _dau_rows(spark: SparkSession, base_dir: str, days: list) -> DataFrame:
     return su.dau_rows(valid.where(F.col("log_date").isin(days)))
 
 
-def dau_vs_yesterday(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
+def dau_vs_yesterday(spark: SparkSession, base_dir: str, date=None, dau_table: str | None = None) -> DataFrame:
     """DAU by hour of first start for a date and the day before, 24 rows."""
-    import datetime as dt
-    valid = startups(spark, base_dir)
-    day = report_date(date, valid, "log_date")
-    rows = su.dau_rows(valid.where(F.col("log_date").isin(day, day - dt.timedelta(days=1))))
+    if dau_table:
+        rows = dau(spark, base_dir, table=dau_table)
+        day = report_date(date, rows, "log_date")
+    else:
+        valid = startups(spark, base_dir)
+        day = report_date(date, valid, "log_date")
+        rows = su.dau_rows(valid.where(F.col("log_date").isin(day, day - dt.timedelta(days=1))))
     series = rp.two_day_series(rows, "log_date", "log_hour", F.lit(1), day, 0)
     return rp.on_axis(spark, series, "hour", {"today": "today", "yesterday": "yesterday"}).select(
         "hour", F.col("today").cast("bigint"), F.col("yesterday").cast("bigint"))
 
 
-def order_amount_vs_yesterday(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
+def order_amount_vs_yesterday(spark: SparkSession, base_dir: str, date=None,
+                              order_table: str | None = None) -> DataFrame:
     """Order amount by create hour for a date and the day before, 24 rows."""
-    table = orders(spark, base_dir, ["create_date", "create_hour", "total_amount"])
+    table = orders(spark, base_dir, ["create_date", "create_hour", "total_amount"], order_table)
     day = report_date(date, table, "create_date")
     series = rp.two_day_series(table, "create_date", "create_hour", F.col("total_amount"), day, 0)
     return rp.on_axis(spark, series, "hour", {"today": "today", "yesterday": "yesterday"}).select(

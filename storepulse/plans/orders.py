@@ -68,17 +68,17 @@ def order_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return od.rejects(od.check_orders(_order_rows(spark, base_dir)))
 
 
-def order_amount_total(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
+def order_amount_total(spark: SparkSession, base_dir: str, date=None, order_table: str | None = None) -> DataFrame:
     """Total order amount of one create date; null when there are no orders."""
-    table = orders(spark, base_dir, ["create_date", "total_amount"])
+    table = orders(spark, base_dir, ["create_date", "total_amount"], order_table)
     day = report_date(date, table, "create_date")
     total = table.where(F.col("create_date") == F.lit(day)).agg(F.sum("total_amount").alias("amount"))
     return total.select(F.lit(day).alias("create_date"), F.col("amount").cast("double"))
 
 
-def order_amount_hourly(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
+def order_amount_hourly(spark: SparkSession, base_dir: str, date=None, order_table: str | None = None) -> DataFrame:
     """Order amount of one date by two-digit create hour; sparse."""
-    table = orders(spark, base_dir, ["create_date", "create_hour", "total_amount"])
+    table = orders(spark, base_dir, ["create_date", "create_hour", "total_amount"], order_table)
     day = report_date(date, table, "create_date")
     return (table.where(F.col("create_date") == F.lit(day)).groupBy("create_hour")
             .agg(F.sum("total_amount").cast("double").alias("amount")))
