@@ -54,7 +54,8 @@ def read_partitioned(spark: SparkSession, target: str, schema: StructType) -> Da
         return None
 
 
-def _exists(spark: SparkSession, target: str) -> bool:
+def table_exists(spark: SparkSession, target: str) -> bool:
+    """Whether anything has been written at ``target``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -71,7 +72,7 @@ def upsert(spark: SparkSession, load: DataFrame, target: str, key: list[str], pa
     stored = [c for c in columns if c != partition] + [partition]
     fresh = winner(load.select(*stored), key, order, keep).select(*stored).persist()
     schema = fresh.schema
-    existing = read_partitioned(spark, target, schema) if _exists(spark, target) else None
+    existing = read_partitioned(spark, target, schema) if table_exists(spark, target) else None
 
     load_parts = {r[0] for r in fresh.select(partition).distinct().collect()}
     touched = set(load_parts)

@@ -49,9 +49,10 @@ def dau_incremental(spark: SparkSession, base_dir: str, seconds: int = BATCH_SEC
     day decides its row (an earlier ts arriving later does not replace it).
 
     Over the whole history this is, per (log_date, mid), the least
-    ``(batch_start, ts, partition, offset)``; the streaming form that adds
-    each batch's new keys to the seen set is
-    ``storepulse.streaming.dau.first_batch_wins``.
+    ``(batch_start, ts, partition, offset)``.  The streaming form, which adds
+    each batch's new keys to the seen set after the batch, is
+    ``storepulse.streaming.dau.start_first_batch_wins``; over the same batches
+    both give the same table.
     """
     batched = _batched(spark, base_dir, seconds)
     first = su.first_start_per_key(batched, ["log_date", "mid"], [*su.DAU_COLUMNS, "batch_start"],

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.time import epoch_millis_hour, timestamp_date_utc
+from ..functions.time import epoch_millis_date, epoch_millis_hour, timestamp_date_utc
 from ..operators import startups as su
-from ..operators.upsert import write_partitions
+from ..operators.upsert import upsert, write_partitions
 from ..plans.loads import upsert_dau
 from ..sources.tables import STARTUP_MESSAGES
 from .common import file_stream, trigger_of
@@ -103,3 +103,60 @@ def start_dau_stream(spark: SparkSession, source: str, target: str, checkpoint:
     return queries
 
 
+
+
+class FirstBatchWinsSink:
+    """foreachBatch sink for the batch-by-batch DAU load, where the first
+    micro-batch that sees a device on a day decides its row.
+
+    Per micro-batch: valid startups are reduced to the earliest per
+    (log_date, mid) within the batch; keys already in the DAU table (the
+    seen set, read only for the days the batch touches) are dropped with an
+    anti-join; the remaining rows are added to the table, which adds their
+    keys to the seen set.  Each stored row carries the micro-batch id that
+    loaded it, and a key keeps the row of its lowest batch id, so a replayed
+    batch changes nothing.  Per-batch counts (rows in, rows not seen before,
+    keys added) are written to ``counts`` when given, one folder per batch.
+    """
+
+    def __init__(self, target: str, counts: str | None = None):
+        self.target, self.counts = target, counts
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid = batch.where(F.col("reason").isNull()).persist()
+        try:
+            days = [r[0] for r in valid.select("log_date").distinct().collect()]
+            if not days:
+                return
+            stored = self._stored(spark)
+            seen = (stored.where(F.col("log_date").isin(days) & (F.col("load_batch") < batch_id))
+                    .select("log_date", "mid") if stored is not None else None)
+            unseen = su.drop_seen(valid, seen) if seen is not None else valid
+            first = su.first_start_per_key(unseen, ["log_date", "mid"], su.DAU_COLUMNS + ["partition", "offset"])
+            rows = first.select(*su.DAU_COLUMNS, F.col("partition").alias("src_partition"),
+                                F.col("offset").alias("src_offset"), F.lit(batch_id).cast("bigint").alias("load_batch"))
+            upsert(spark, rows, self.target, ["log_date", "mid"], "log_date",
+                   ["load_batch", "ts", "src_partition", "src_offset"], keep="min",
+                   columns=[*su.DAU_COLUMNS, "src_partition", "src_offset", "load_batch"])
+            if self.counts:
+                row = (batch_id, valid.count(), unseen.count(), rows.count())
+                (spark.createDataFrame([row], "batch_id bigint, rows_in bigint, rows_unseen bigint, rows_kept bigint")
+                 .write.mode("overwrite").parquet(f"{self.counts}/batch={batch_id}"))
+        finally:
+            valid.unpersist()
+
+    def _stored(self, spark: SparkSession):
+        from ..operators.upsert import table_exists
+        return spark.read.parquet(self.target) if table_exists(spark, self.target) else None
+
+
+def start_first_batch_wins(spark: SparkSession, source: str, target: str, checkpoint: str,
+                           counts: str | None = None, zone: str = "UTC", trigger: dict | None = None,
+                           glob: str | None = None, max_files: int | None = None, sink=None) -> StreamingQuery:
+    """Start the batch-by-batch DAU load (first batch wins) over landed startups."""
+    parsed = su.parse_startups(file_stream(spark, source, STARTUP_MESSAGES, glob, max_files))
+    with_days = (parsed.withColumn("log_date", epoch_millis_date(F.col("ts"), zone))
+                 .withColumn("log_hour", epoch_millis_hour(F.col("ts"), zone)))
+    return (with_days.writeStream.option("checkpointLocation", f"{checkpoint}/first-batch")
+            .trigger(**trigger_of(trigger)).foreachBatch(sink or FirstBatchWinsSink(target, counts)).start())
