@@ -58,6 +58,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--lateness", default="2 days", help="watermark delay on startup time")
     p.add_argument("--hourly-target", default=None, help="also keep hourly first-start counts here")
 
+    p = streaming("dau-first-batch", "batch-by-batch DAU load where the first batch to see a device decides")
+    p.add_argument("--target", required=True)
+    p.add_argument("--counts", default=None, help="per-batch monitoring counts folder")
+    p.add_argument("--zone", default="UTC")
+
     p = streaming("order-stream", "inserted orders parsed, masked and upserted by id")
     p.add_argument("--target", required=True)
     p.add_argument("--quarantine", default=None)
@@ -93,6 +98,10 @@ def run(spark: SparkSession, args) -> None:
         from .streaming.dau import start_dau_stream
         await_all(start_dau_stream(spark, args.source, args.target, args.checkpoint, args.quarantine, args.zone,
                                    args.lateness, _trigger(args), args.glob, args.max_files, args.hourly_target))
+    elif args.job == "dau-first-batch":
+        from .streaming.dau import start_first_batch_wins
+        await_all([start_first_batch_wins(spark, args.source, args.target, args.checkpoint, args.counts, args.zone,
+                                          _trigger(args), args.glob, args.max_files)])
     elif args.job == "order-stream":
         from .streaming.orders import start_order_stream
         await_all([start_order_stream(spark, args.source, args.target, args.checkpoint, args.quarantine,

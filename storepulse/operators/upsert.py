@@ -93,7 +93,8 @@ def upsert(spark: SparkSession, load: DataFrame, target: str, key: list[str], pa
 
     write_partitions(merged, partition, target)
 
-    kept = {r[0] for r in merged.select(partition).distinct().collect()}
+    # Only a key that moves can leave a touched partition without rows.
+    kept = {r[0] for r in merged.select(partition).distinct().collect()} if key_moves else touched
     fresh.unpersist()
     for value in sorted(touched - kept):
         empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition]))
