@@ -57,5 +57,8 @@ def latest(df: DataFrame, column: str) -> dt.date:
 
 
 def report_date(date: str | dt.date | None, df: DataFrame, column: str) -> dt.date:
-    """The requested date, or the latest one in ``df`` when none is given."""
+    """The requested date: an ISO date, 'today' (the current UTC date, as a
+    live dashboard asks), or the latest date in ``df`` when none is given."""
+    if date == "today":
+        return dt.datetime.now(dt.timezone.utc).date()
     return as_date(date) if date is not None else latest(df, column)

@@ -78,22 +78,31 @@ def sale_search_report(spark: SparkSession, base_dir: str, date=None, keyword: s
     """The search endpoint's answer in one row: the match count, one page of
     rows, and the age-band and gender statistics.
 
-    All four parts come from one set of matches; the arrays are bounded by
-    the page size and the number of bands and gender codes.
+    All four parts come from one set of matches, stacked and folded by one
+    aggregate; the arrays are bounded by the page size and the number of
+    bands and gender codes.
     """
     rows = sales(spark, base_dir)
     day = report_date(date, rows, "dt")
     matches = sa.keyword_matches(rows, day, keyword)
-    total = matches.agg(F.count(F.lit(1)).alias("total"))
-    detail = (sa.page_of(matches, page, size)
-              .agg(F.sort_array(F.collect_list(F.struct("position", *sa.SALE_COLUMNS))).alias("detail")))
-    bands = (sa.age_bands(matches)
-             .agg(F.collect_list(F.struct("band", "count", "share")).alias("age_bands")))
-    genders = (sa.gender_split(matches)
-               .agg(F.sort_array(F.collect_list(F.struct("user_gender", "count", "share"))).alias("genders")))
-    one = [df.withColumn("_one", F.lit(1)) for df in (total, detail, bands, genders)]
-    joined = one[0].join(one[1], "_one").join(one[2], "_one").join(one[3], "_one")
-    return joined.select(F.lit(day).alias("dt"), F.lit(keyword or "").alias("keyword"),
+    band_order = F.array_position(F.array(*[F.lit(b) for b in [*sa.BANDS, sa.UNKNOWN]]), F.col("band"))
+    parts = [
+        matches.agg(F.count(F.lit(1)).alias("total")),
+        sa.page_of(matches, page, size).select(F.struct("position", *sa.SALE_COLUMNS).alias("_detail")),
+        sa.age_bands(matches).select(F.struct(band_order.alias("i"), "band", "count", "share").alias("_band")),
+        sa.gender_split(matches).select(F.struct("user_gender", "count", "share").alias("_gender")),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    report = stacked.agg(
+        F.coalesce(F.max("total"), F.lit(0)).alias("total"),
+        F.sort_array(F.collect_list("_detail")).alias("detail"),
+        F.transform(F.sort_array(F.collect_list("_band")),
+                    lambda b: F.struct(b["band"].alias("band"), b["count"].alias("count"),
+                                       b["share"].alias("share"))).alias("age_bands"),
+        F.sort_array(F.collect_list("_gender")).alias("genders"))
+    return report.select(F.lit(day).alias("dt"), F.lit(keyword or "").alias("keyword"),
                          "total", "detail", "age_bands", "genders")
 
 
