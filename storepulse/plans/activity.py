@@ -190,3 +190,24 @@ def approx_hourly_active(spark: SparkSession, base_dir: str, rsd: float = 0.01)
     valid = startups(spark, base_dir)
     return (valid.groupBy("log_date", "log_hour")
             .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("active_approx")))
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per first-start date (cohort): new devices and how many of them start
+    the app again one and seven days later, with the rates.
+
+    Device-days are reduced to distinct (mid, log_date) first and joined to
+    each device's first date on ``mid``; both sides are bounded by devices x
+    active days, never by raw message counts.
+    """
+    days = startups(spark, base_dir).select("mid", "log_date").distinct()
+    firsts = days.groupBy("mid").agg(F.min("log_date").alias("cohort_date"))
+    offsets = days.join(firsts, "mid").select(
+        "mid", "cohort_date", F.datediff("log_date", "cohort_date").alias("age"))
+    cohorts = offsets.groupBy("cohort_date").agg(
+        F.count(F.when(F.col("age") == 0, 1)).alias("new_devices"),
+        F.count(F.when(F.col("age") == 1, 1)).alias("day1"),
+        F.count(F.when(F.col("age") == 7, 1)).alias("day7"))
+    return cohorts.select("cohort_date", "new_devices", "day1", "day7",
+                          (F.col("day1") / F.col("new_devices")).alias("day1_rate"),
+                          (F.col("day7") / F.col("new_devices")).alias("day7_rate"))

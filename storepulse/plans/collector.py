@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import string_member, parse_variant
+from ..functions.json import parse_variant, string_member
 from ..operators import collector as co
 from ..session import fresh_dir
 from ..sources.tables import read_log_requests
@@ -102,3 +102,14 @@ def log_route_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_collect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct request: outcome, reject reason, receive date and stamped log."""
     return collected(spark, base_dir).select("seq", "outcome", "reason", "log_date", "stamped")
+
+
+def event_counts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed event logs per receive date and event kind (``evid``, null when
+    missing or not a string): events and distinct devices.  The event topic's
+    daily volume by kind, for monitoring what the apps send."""
+    routed = co.collect(_requests(spark, base_dir, "received_at")).where(F.col("topic") == co.EVENT)
+    kinds = routed.select("log_date", string_member(F.col("_log"), "evid").alias("evid"),
+                          string_member(F.col("_log"), "mid").alias("mid"))
+    return kinds.groupBy("log_date", "evid").agg(F.count(F.lit(1)).alias("events"),
+                                                 F.count_distinct("mid").alias("devices"))

@@ -264,6 +264,20 @@ SELECT h.hour,
 FROM hours h
 """
 
+DEVICE_RETENTION_SQL = f"""
+WITH {VALID_STARTUPS_CTE.strip()},
+days AS (SELECT DISTINCT mid, log_date FROM valid),
+firsts AS (SELECT mid, min(log_date) AS cohort_date FROM days GROUP BY mid),
+aged AS (SELECT f.cohort_date, d.log_date - f.cohort_date AS age FROM days d JOIN firsts f USING (mid))
+SELECT cohort_date,
+    CAST(count(*) FILTER (WHERE age = 0) AS BIGINT) AS new_devices,
+    CAST(count(*) FILTER (WHERE age = 1) AS BIGINT) AS day1,
+    CAST(count(*) FILTER (WHERE age = 7) AS BIGINT) AS day7,
+    count(*) FILTER (WHERE age = 1) / CAST(count(*) FILTER (WHERE age = 0) AS DOUBLE) AS day1_rate,
+    count(*) FILTER (WHERE age = 7) / CAST(count(*) FILTER (WHERE age = 0) AS DOUBLE) AS day7_rate
+FROM aged GROUP BY cohort_date
+"""
+
 # --- order reports --------------------------------------------------------
 
 CDC_ORDER_INSERTS_SQL = f"""
@@ -460,6 +474,16 @@ WITH {REQUESTS_CTE.strip()}
 SELECT log_date, outcome, CAST(count(*) AS BIGINT) AS requests FROM outcomes GROUP BY log_date, outcome
 """
 
+EVENT_COUNTS_DAILY_SQL = f"""
+WITH {REQUESTS_CTE.strip()}
+SELECT log_date,
+    CASE WHEN json_type(log_text, '$.evid') = 'VARCHAR' THEN json_extract_string(log_text, '$.evid') END AS evid,
+    CAST(count(*) AS BIGINT) AS events,
+    CAST(count(DISTINCT CASE WHEN json_type(log_text, '$.mid') = 'VARCHAR'
+                             THEN json_extract_string(log_text, '$.mid') END) AS BIGINT) AS devices
+FROM outcomes WHERE topic = 'event' GROUP BY ALL
+"""
+
 # --- sales ----------------------------------------------------------------
 
 SALE_ROWS_CTE = """
@@ -583,4 +607,6 @@ def oracle_queries() -> dict[str, str]:
         "sale_age_bands": SALE_AGE_BANDS_SQL,
         "sale_gender_split": SALE_GENDER_SPLIT_SQL,
         "sale_detail": SALE_DETAIL_SQL,
+        "event_counts_daily": EVENT_COUNTS_DAILY_SQL,
+        "device_retention": DEVICE_RETENTION_SQL,
     }
