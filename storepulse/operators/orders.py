@@ -65,11 +65,11 @@ def latest_per_order(ready: DataFrame, columns: list[str] | None = None) -> Data
             .select(*[F.col("id") if c == "id" else F.col(f"_v.{c}").alias(c) for c in columns]))
 
 
-def rejects(checked: DataFrame) -> DataFrame:
+def rejects(checked: DataFrame, *keep: str) -> DataFrame:
     """Invalid rows with their reason and a masked phone, never the clear one."""
     return (checked.where(F.col("reason").isNotNull())
             .select("seq", "row_pos", "id", "reason",
-                    mask_phone(F.col("consignee_tel")).alias("consignee_tel")))
+                    mask_phone(F.col("consignee_tel")).alias("consignee_tel"), *keep))
 
 
 def orders_from_changes(changes: DataFrame, columns: list[str] | None = None) -> DataFrame:

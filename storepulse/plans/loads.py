@@ -60,15 +60,17 @@ def dau_backfill(spark: SparkSession, base_dir: str, target: str | None = None,
                  quarantine: str | None = None, zone: str = "UTC") -> DataFrame:
     """Rebuild the whole DAU table from the startup topic's history.
 
-    Writes the table partitioned by log_date (replacing the dates it
-    rebuilds), quarantines rejected messages with their reason, and returns
-    the table as read back.
+    Writes the table partitioned by log_date and the rejected messages,
+    with their reason, partitioned by arrival date (each replacing only the
+    dates it rebuilds), and returns the table as read back.
     """
     target = target or fresh_dir(spark, "dau")
     quarantine = quarantine or fresh_dir(spark, "startup-quarantine")
     parsed = su.parse_startups(read_startup_messages(spark, base_dir))
-    (parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "timestamp", "value", "reason")
-     .write.mode("overwrite").parquet(quarantine))
+    rejects = (parsed.where(F.col("reason").isNotNull())
+               .select("partition", "offset", "timestamp", "value", "reason",
+                       timestamp_date_utc(F.col("timestamp")).alias("arrival_date")))
+    write_partitions(rejects, "arrival_date", quarantine)
     valid = su.valid_startups(read_startup_messages(spark, base_dir), zone)
     table = su.first_start_per_key(dau_load(valid), ["log_date", "mid"], DAU_STORED,
                                    order=tuple(DAU_VERSION)).select(*DAU_STORED)
@@ -80,13 +82,17 @@ def order_backfill(spark: SparkSession, base_dir: str, target: str | None = None
                    quarantine: str | None = None) -> DataFrame:
     """Rebuild the whole order table from the change log's history.
 
-    Writes the table partitioned by create_date, quarantines invalid order
-    rows (with a masked phone), and returns the table as read back.
+    Writes the table partitioned by create_date and the invalid order rows
+    (with a masked phone) partitioned by execution date, each replacing only
+    the dates it rebuilds, and returns the table as read back.
     """
     target = target or fresh_dir(spark, "orders")
     quarantine = quarantine or fresh_dir(spark, "order-quarantine")
-    checked = od.check_orders(od.order_fields(ch.order_insert_rows(read_change_entries(spark, base_dir))))
-    od.rejects(checked).write.mode("overwrite").parquet(quarantine)
+    rows = ch.order_insert_rows(read_change_entries(spark, base_dir), "executed_at")
+    checked = od.check_orders(od.order_fields(rows))
+    rejects = od.rejects(checked.withColumn("executed_date", timestamp_date_utc(F.col("executed_at"))),
+                         "executed_date")
+    write_partitions(rejects, "executed_date", quarantine)
     table = od.latest_per_order(od.load_ready(checked), [*od.ORDER_TABLE_COLUMNS, "seq", "row_pos"])
     write_partitions(table.select(*ORDER_STORED), "create_date", target)
     return read_order_table(spark, target)

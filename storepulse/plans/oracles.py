@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: an independent statement of what each report returns.
+"""Oracle SQL for DuckDB: an independent statement of what each report returns.
 
 Each constant is a complete DuckDB query over the raw input tables
 registered as views under their own names (``startup_messages``,
@@ -433,7 +433,7 @@ logs AS (
         END AS log_text
     FROM fields
 ),
-judged AS (
+checked_logs AS (
     SELECT *,
         COALESCE(CASE WHEN json_valid(log_text) THEN json_type(log_text) = 'OBJECT' END, false) AS is_json
     FROM logs
@@ -445,7 +445,7 @@ routed AS (
              WHEN json_type(log_text, '$.type') IS NOT NULL AND json_type(log_text, '$.type') <> 'NULL' THEN 'event'
         END AS topic,
         CASE WHEN log_text IS NULL THEN 'no_log_field' WHEN NOT is_json THEN 'bad_json' END AS pre_reason
-    FROM judged
+    FROM checked_logs
 ),
 outcomes AS (
     SELECT *, COALESCE(pre_reason, CASE WHEN topic IS NULL THEN 'no_type' END) AS reason,
@@ -553,7 +553,7 @@ FROM sale
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> reference SQL, for the queries SQL can state."""
+    """Query name -> oracle SQL, for the queries SQL can state."""
     return {
         "startup_parse": STARTUP_PARSE_SQL,
         "startup_date_hour": STARTUP_DATE_HOUR_SQL,

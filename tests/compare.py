@@ -1,4 +1,4 @@
-"""Helpers: run reference SQL in DuckDB and compare results as multisets."""
+"""Helpers: run oracle SQL in DuckDB and compare results as multisets."""
 
 from __future__ import annotations
 
