@@ -95,7 +95,9 @@ def run(spark: SparkSession, args) -> None:
         await_all([start_cdc_extract(spark, args.source, args.topics, args.checkpoint, args.topic, _trigger(args),
                                      args.glob, args.max_files, args.topic_format, _topic_options(args))])
     elif args.job == "dau-stream":
+        from .streaming.common import LateRowsReporter
         from .streaming.dau import start_dau_stream
+        spark.streams.addListener(LateRowsReporter())
         await_all(start_dau_stream(spark, args.source, args.target, args.checkpoint, args.quarantine, args.zone,
                                    args.lateness, _trigger(args), args.glob, args.max_files, args.hourly_target))
     elif args.job == "dau-first-batch":

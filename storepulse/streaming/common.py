@@ -6,7 +6,7 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
@@ -43,6 +43,32 @@ def dropped_late_rows(query: StreamingQuery) -> int:
     return total
 
 
+class LateRowsReporter(StreamingQueryListener):
+    """Logs, per micro-batch, the rows a stateful query dropped as behind its
+    watermark, and keeps the running total per query name."""
+
+    def __init__(self):
+        self.dropped: dict[str, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        return None
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        late = sum(int(op.numRowsDroppedByWatermark or 0) for op in progress.stateOperators)
+        if late:
+            name = progress.name or str(progress.id)
+            self.dropped[name] = self.dropped.get(name, 0) + late
+            log.warning("query %s batch %s dropped %d rows behind the watermark %s",
+                        name, progress.batchId, late, progress.eventTime.get("watermark"))
+
+    def onQueryIdle(self, event) -> None:
+        return None
+
+    def onQueryTerminated(self, event) -> None:
+        return None
+
+
 def progress_lines(query: StreamingQuery) -> list[str]:
     """The query's recent progress reports as JSON lines."""
     out = []
