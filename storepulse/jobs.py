@@ -13,6 +13,9 @@ import json
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _trigger(args) -> dict:
     if args.available_now:
@@ -80,6 +83,10 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"storepulse-{args.job}").getOrCreate()
+    if not spark.conf.get(STATE_STORE, None):
+        # Per-day device state can reach hundreds of millions of keys; keep it
+        # in RocksDB on local disk with checkpointed changelogs, not on the heap.
+        spark.conf.set(STATE_STORE, ROCKSDB)
     run(spark, args)
 
 

@@ -56,11 +56,15 @@ def read_topic(spark: SparkSession, location: str, topic: str, fmt: str = "files
 
 
 def read_topic_stream(spark: SparkSession, location: str, topic: str, fmt: str = "files",
-                      options: dict | None = None, max_files: int | None = None) -> DataFrame:
-    """One topic as a streaming DataFrame, from the earliest position."""
+                      options: dict | None = None, max_files: int | None = None,
+                      starting: str = "latest") -> DataFrame:
+    """One topic as a streaming DataFrame.  A new consumer starts at
+    ``starting`` ('latest' or 'earliest' for Kafka); afterwards the
+    checkpoint's saved positions decide.  A folder topic always starts with
+    the files already there."""
     if fmt == "kafka":
         raw = (spark.readStream.format("kafka").options(**(options or {}))
-               .option("subscribe", topic).option("startingOffsets", "earliest").load())
+               .option("subscribe", topic).option("startingOffsets", starting).load())
         return raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic")
     reader = spark.readStream.schema(RECORD)
     if max_files:
