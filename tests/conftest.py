@@ -41,3 +41,11 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows copy of the tables")
+    return folder
