@@ -106,3 +106,26 @@ def _literal(value) -> str:
     return value.isoformat() if hasattr(value, "isoformat") else str(value)
 
 
+
+
+def merge_upsert(load: DataFrame, table: str, key: list[str], order: list[str], keep: str = "min") -> None:
+    """The same keyed upsert as a MERGE into a catalog table whose format
+    supports row-level changes (Delta Lake, Apache Iceberg and the like).
+
+    The load is first reduced to one row per key; a stored row is replaced
+    only by a version that wins on ``order``, and new keys are inserted.  A
+    key that changes partition is handled by the table format itself.
+    """
+    fresh = winner(load, key, order, keep).alias("s")
+    t = table.split(".")[-1]
+    on = None
+    for k in key:
+        cond = F.col(f"s.{k}") == F.col(f"{t}.{k}")
+        on = cond if on is None else on & cond
+    source = F.struct(*[F.col(f"s.{c}") for c in order])
+    target = F.struct(*[F.col(f"{t}.{c}") for c in order])
+    wins = source < target if keep == "min" else source > target
+    (fresh.mergeInto(table, on)
+     .whenMatched(wins).updateAll()
+     .whenNotMatched().insertAll()
+     .merge())
