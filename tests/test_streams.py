@@ -61,3 +61,37 @@ def test_replaying_the_same_input_changes_nothing(spark):
     again = spark.read.parquet(f"{run}/dau").select("mid", "log_date", "ts").collect()
     assert sorted(first) == sorted(again) and len(again) == 2
     assert spark.read.parquet(f"{run}/dau").where(F.col("mid") == "a").first()["ts"] == _ms(10, 9)
+
+
+def test_change_capture_stream_publishes_each_insert_once(spark, small_dir):
+    from storepulse.plans import orders, streams
+    published = streams.cdc_order_extract(spark, small_dir)
+    folded = (orders.cdc_row_json(spark, small_dir)
+              .where((F.col("table_name") == "order_info") & (F.col("operation") == "INSERT"))
+              .select("seq", "row_pos", "json"))
+    assert published.count() == published.select("seq", "row_pos").distinct().count()
+    got = published.select("seq", "row_pos", "json")
+    assert got.exceptAll(folded).count() == 0 and folded.exceptAll(got).count() == 0
+    ids = published.where(F.col("order_id") != F.get_json_object("json", "$.id"))
+    assert ids.count() == 0
+
+
+def test_collector_stream_equals_batch_collector(spark, small_dir):
+    from storepulse.plans import collector, streams
+    streamed = streams.log_collect(spark, small_dir)
+    batch = collector.log_collect(spark, small_dir)
+    assert streamed.count() == batch.count() == batch.select("seq").distinct().count()
+    key = ["seq", "outcome", "reason", "log_date"]
+    assert streamed.select(*key).exceptAll(batch.select(*key)).count() == 0
+    both = streamed.alias("s").join(batch.alias("b"), "seq")
+    same = F.coalesce(F.parse_json("s.stamped").cast("string") == F.parse_json("b.stamped").cast("string"),
+                      F.col("s.stamped").isNull() & F.col("b.stamped").isNull())
+    assert both.where(~same).count() == 0
+
+
+def test_archive_holds_every_stamped_log_once(spark, small_dir):
+    from storepulse.plans import collector
+    archived = collector.log_archive(spark, small_dir)
+    stamped = collector.log_stamp(spark, small_dir)
+    assert archived.count() == stamped.count()
+    assert archived.select("ts").exceptAll(stamped.select("ts")).count() == 0
