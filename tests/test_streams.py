@@ -95,3 +95,16 @@ def test_archive_holds_every_stamped_log_once(spark, small_dir):
     stamped = collector.log_stamp(spark, small_dir)
     assert archived.count() == stamped.count()
     assert archived.select("ts").exceptAll(stamped.select("ts")).count() == 0
+
+
+def test_stream_in_another_zone_equals_batch(spark, small_dir):
+    from storepulse.operators import startups as su
+    from storepulse.plans.loads import read_dau_table
+    from storepulse.sources.tables import read_startup_messages
+    run = fresh_dir(spark, "test-stream-zone")
+    zone = "America/New_York"
+    await_all(start_dau_stream(spark, small_dir, f"{run}/dau", f"{run}/cp", zone=zone,
+                               glob="startup_messages.parquet"))
+    streamed = read_dau_table(spark, f"{run}/dau")
+    batch = su.dau_rows(su.valid_startups(read_startup_messages(spark, small_dir), zone))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
