@@ -61,7 +61,7 @@ def epoch_millis_member(parsed: Column, name: str) -> Column:
     kind = F.schema_of_variant(m)
     as_text = F.variant_get(m, "$", "string")
     return (F.when(kind == "BIGINT", F.variant_get(m, "$", "bigint"))
-             .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint")))
+             .when((kind == "STRING") & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("bigint")))
 
 
 def _path(name: str) -> str:

@@ -54,7 +54,8 @@ def interval_start(ts: Column, seconds: int) -> Column:
 
 
 # Shop-local create times: 'yyyy-MM-dd H:mm:ss' with a one- or two-digit hour.
-_LOCAL_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+# "\z" is the very end of the text; "$" would also match before a final line break.
+_LOCAL_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def local_time_parts(text: Column) -> tuple[Column, Column]:

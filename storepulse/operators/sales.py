@@ -25,7 +25,7 @@ UNKNOWN = "unknown"
 
 def numeric_id(text: Column) -> Column:
     """An id written as decimal digits, as BIGINT; null for anything else."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def age_years(birthday: Column, at: Column) -> Column:

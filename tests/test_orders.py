@@ -51,6 +51,7 @@ def test_create_time_and_amount_checks(spark):
         ("", "1.00", "2024-01-01 10:00:00"),
         ("7", None, None),
         ("8", "abc", "2024-01-01 24:00:00"),
+        ("9", "1.00", "2024-01-01 10:00:00\n"),
     ]
     df = spark.createDataFrame(rows, "id string, total_amount string, create_time string")
     got = {r["id"]: r for r in od.check_orders(df).collect()}
@@ -63,6 +64,7 @@ def test_create_time_and_amount_checks(spark):
     assert got[""]["reason"] == "no_id"
     assert got["7"]["reason"] == "bad_amount"
     assert got["8"]["reason"] == "bad_amount"
+    assert got["9"]["reason"] == "bad_create_time"
 
 
 def test_only_row_data_inserts_into_orders_count(spark):

@@ -34,13 +34,14 @@ def test_parse_reasons(spark):
         (0, 10, T0, "t", '{"mid":"a","ts":"12a"}'),
         (0, 11, T0, "t", '{"mid":"a","ts":1.5}'),
         (0, 12, T0, "t", '{"mid":" A ","ts":2,"type":"Startup","uid":3}'),
+        (0, 13, T0, "t", '{"mid":"a","ts":"123\\n"}'),
     ]
     got = {r["offset"]: r for r in su.parse_startups(_messages(spark, rows)).collect()}
     assert got[1]["reason"] is None and got[1]["ts"] == 1704124800000 and got[1]["uid"] == "7"
     assert got[2]["reason"] is None and got[2]["ts"] == 1704124800000
     assert [got[i]["reason"] for i in (3, 4, 5)] == ["bad_json"] * 3
     assert [got[i]["reason"] for i in (6, 7, 8)] == ["no_mid"] * 3
-    assert [got[i]["reason"] for i in (9, 10, 11)] == ["bad_ts"] * 3
+    assert [got[i]["reason"] for i in (9, 10, 11, 13)] == ["bad_ts"] * 4
     assert got[12]["mid"] == " A " and got[12]["type"] == "Startup" and got[12]["uid"] is None
     assert got[3]["mid"] is None and got[3]["ts"] is None
 
