@@ -27,7 +27,10 @@ def form_field(body: Column, name: str) -> Column:
     first = F.get(wanted, 0)
     eq = F.instr(first, "=")
     raw = F.when(eq > 0, F.substr(first, eq + 1)).otherwise(F.lit(""))
-    return F.when(first.isNotNull(), F.try_url_decode(raw))
+    # A value with a stray '%' cannot be percent-decoded; it is kept as sent,
+    # with '+' read as a space like everywhere else in a form.
+    decoded = F.coalesce(F.try_url_decode(raw), F.regexp_replace(raw, r"\+", " "))
+    return F.when(first.isNotNull(), decoded)
 
 
 def contains_all_tokens(text: Column, keyword: str) -> Column:

@@ -69,3 +69,9 @@ def test_decoding_keeps_text_byte_for_byte(spark):
     body = "logString=" + quote(text, safe="")
     row = co.extract_logs(_requests(spark, [body])).first()
     assert row["log_text"] == text and row["is_json"]
+
+
+def test_stray_percent_keeps_the_value(spark):
+    body = 'logString={"type":"event","rate":"50%"}&x=1'
+    row = co.extract_logs(_requests(spark, [body])).first()
+    assert row["log_text"] == '{"type":"event","rate":"50%"}' and row["is_json"]
