@@ -16,7 +16,7 @@ after any stop from its checkpoint without loss or duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -129,10 +129,15 @@ class FirstBatchWinsSink:
             days = [r[0] for r in valid.select("log_date").distinct().collect()]
             if not days:
                 return
+            # Row counts before and after dropping seen keys ride along with the
+            # load itself instead of costing separate count jobs.
+            seen_in, seen_new = Observation(f"in_{batch_id}"), Observation(f"unseen_{batch_id}")
+            counted = valid.observe(seen_in, F.count(F.lit(1)).alias("n"))
             stored = self._stored(spark)
             seen = (stored.where(F.col("log_date").isin(days) & (F.col("load_batch") < batch_id))
                     .select("log_date", "mid") if stored is not None else None)
-            unseen = su.drop_seen(valid, seen) if seen is not None else valid
+            unseen = su.drop_seen(counted, seen) if seen is not None else counted
+            unseen = unseen.observe(seen_new, F.count(F.lit(1)).alias("n"))
             first = su.first_start_per_key(unseen, ["log_date", "mid"], su.DAU_COLUMNS + ["partition", "offset"])
             rows = first.select(*su.DAU_COLUMNS, F.col("partition").alias("src_partition"),
                                 F.col("offset").alias("src_offset"), F.lit(batch_id).cast("bigint").alias("load_batch"))
@@ -140,7 +145,9 @@ class FirstBatchWinsSink:
                    ["load_batch", "ts", "src_partition", "src_offset"], keep="min",
                    columns=[*su.DAU_COLUMNS, "src_partition", "src_offset", "load_batch"])
             if self.counts:
-                row = (batch_id, valid.count(), unseen.count(), rows.count())
+                kept = spark.read.parquet(self.target).where(
+                    F.col("log_date").isin(days) & (F.col("load_batch") == batch_id)).count()
+                row = (batch_id, seen_in.get["n"], seen_new.get["n"], kept)
                 (spark.createDataFrame([row], "batch_id bigint, rows_in bigint, rows_unseen bigint, rows_kept bigint")
                  .write.mode("overwrite").parquet(f"{self.counts}/batch={batch_id}"))
         finally:
