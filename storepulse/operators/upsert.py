@@ -8,8 +8,9 @@ load touches:
    change partition (an order whose date changed), those that hold the
    load's keys today;
 3. merge the stored rows of those partitions with the load, keeping the
-   winning version per key, and checkpoint the result to cut its lineage
-   from the files about to be replaced;
+   winning version per key, and stage the result in a fresh folder under
+   ``spark.checkpoint.dir``, cutting its lineage from the files about to be
+   replaced (the stage is removed once the table is written);
 4. overwrite just those partitions (dynamic partition overwrite); a
    touched partition left with no rows is overwritten with an empty file.
 
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from ..session import fresh_dir
+
 
 def winner(df: DataFrame, key: list[str], order: list[str], keep: str) -> DataFrame:
     """One row per key: the least (``keep='min'``) or greatest (``'max'``) ``order`` tuple."""
@@ -83,13 +86,17 @@ def upsert(spark: SparkSession, load: DataFrame, target: str, key: list[str], pa
         fresh.unpersist()
         return []
 
+    stage = None
     if existing is None:
         merged = fresh
     else:
         stored_rows = existing.where(F.col(partition).isin(list(touched)))
         both = stored_rows.select(*stored).unionByName(fresh)
-        merged = winner(both, key, order, keep).select(*stored)
-        merged = merged.checkpoint(eager=True)
+        # Stage the merged partitions in the shared work folder: the write
+        # below replaces the very files they were read from.
+        stage = fresh_dir(spark, "upsert-stage")
+        winner(both, key, order, keep).select(*stored).write.parquet(stage)
+        merged = spark.read.schema(schema).parquet(stage)
 
     write_partitions(merged, partition, target)
 
@@ -99,6 +106,8 @@ def upsert(spark: SparkSession, load: DataFrame, target: str, key: list[str], pa
     for value in sorted(touched - kept):
         empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition]))
         empty.write.mode("overwrite").parquet(f"{target}/{partition}={_literal(value)}")
+    if stage is not None:
+        _remove_own_folder(spark, stage)
     return sorted(touched)
 
 
@@ -106,6 +115,11 @@ def _literal(value) -> str:
     return value.isoformat() if hasattr(value, "isoformat") else str(value)
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this upsert created itself."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def merge_upsert(load: DataFrame, table: str, key: list[str], order: list[str], keep: str = "min") -> None:
