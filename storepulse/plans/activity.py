@@ -211,3 +211,23 @@ def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.select("cohort_date", "new_devices", "day1", "day7",
                           (F.col("day1") / F.col("new_devices")).alias("day1_rate"),
                           (F.col("day7") / F.col("new_devices")).alias("day7_rate"))
+
+
+def approx_weekly_active(spark: SparkSession, base_dir: str, days: int = 7, lg_config_k: int = 12) -> DataFrame:
+    """Approximate devices active in the trailing ``days`` days, per day.
+
+    Each day's devices become one mergeable HyperLogLog sketch; each sketch
+    is sent to the ``days`` report days it covers and the sketches of a
+    report day are unioned, so no exact device set is ever built and the work
+    per report day is bounded by ``days`` sketches.  One row per log_date
+    with a valid startup.
+    """
+    valid = startups(spark, base_dir)
+    daily = valid.groupBy("log_date").agg(F.hll_sketch_agg("mid", lg_config_k).alias("sketch"))
+    spread = daily.select(F.explode(F.sequence(F.col("log_date"), F.date_add("log_date", days - 1)))
+                          .alias("report_date"), "sketch")
+    merged = spread.groupBy("report_date").agg(F.hll_union_agg("sketch").alias("sketch"))
+    present = daily.select(F.col("log_date").alias("report_date"))
+    return (merged.join(present, "report_date")
+            .select(F.col("report_date").alias("log_date"),
+                    F.hll_sketch_estimate("sketch").cast("double").alias("active_approx")))

@@ -130,3 +130,13 @@ def test_approximate_counts_within_five_percent(spark, mid_dir):
               for r in activity.approx_hourly_active(spark, mid_dir).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_trailing_week_sketches_within_five_percent(spark, mid_dir):
+    valid = activity.startups(spark, mid_dir).select("log_date", "mid").distinct()
+    spread = valid.select(F.explode(F.sequence("log_date", F.date_add("log_date", 6))).alias("d"), "mid")
+    exact = {r["d"]: r["n"] for r in spread.groupBy("d").agg(F.count_distinct("mid").alias("n")).collect()}
+    approx = {r["log_date"]: r["active_approx"] for r in activity.approx_weekly_active(spark, mid_dir).collect()}
+    days = {r["log_date"] for r in valid.select("log_date").distinct().collect()}
+    assert set(approx) == days
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in days)
