@@ -413,6 +413,22 @@ SELECT h.hour,
 FROM hours h
 """
 
+HOURLY_MAP_SQL = f"""
+WITH {VALID_STARTUPS_CTE.strip()}, {ORDER_ROWS_CTE.strip()},
+day AS (SELECT max(log_date) AS d FROM valid),
+dau_hours AS (SELECT log_hour AS hour, CAST(count(*) AS DOUBLE) AS v FROM dau
+              WHERE log_date = (SELECT d FROM day) GROUP BY log_hour),
+amount_hours AS (SELECT create_hour AS hour, CAST(sum(amount) AS DOUBLE) AS v FROM orders
+                 WHERE create_date = (SELECT d FROM day) GROUP BY create_hour)
+SELECT 'dau' AS metric,
+    COALESCE((SELECT map_from_entries(list(struct_pack(k := hour, v := v))) FROM dau_hours),
+             MAP {{}}::MAP(VARCHAR, DOUBLE)) AS hours
+UNION ALL
+SELECT 'order_amount',
+    COALESCE((SELECT map_from_entries(list(struct_pack(k := hour, v := v))) FROM amount_hours),
+             MAP {{}}::MAP(VARCHAR, DOUBLE))
+"""
+
 # --- collector ------------------------------------------------------------
 
 # Distinct requests with their decoded logString field and JSON checks.
@@ -597,6 +613,7 @@ def oracle_queries() -> dict[str, str]:
         "order_amount_vs_yesterday": ORDER_AMOUNT_VS_YESTERDAY_SQL,
         "daily_totals": DAILY_TOTALS_SQL,
         "hourly_dense": HOURLY_DENSE_SQL,
+        "hourly_map": HOURLY_MAP_SQL,
         "log_ingest": LOG_INGEST_SQL,
         "log_route": LOG_ROUTE_SQL,
         "log_rejects": LOG_REJECTS_SQL,
