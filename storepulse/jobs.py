@@ -60,6 +60,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--zone", default="UTC", help="IANA time zone of log dates and hours")
     p.add_argument("--lateness", default="2 days", help="watermark delay on startup time")
     p.add_argument("--hourly-target", default=None, help="also keep hourly first-start counts here")
+    p.add_argument("--merge-table", default=None,
+                   help="catalog table with row-level MERGE to upsert into instead of --target")
 
     p = streaming("dau-first-batch", "batch-by-batch DAU load where the first batch to see a device decides")
     p.add_argument("--target", required=True)
@@ -70,6 +72,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--target", required=True)
     p.add_argument("--quarantine", default=None)
     p.add_argument("--hourly-target", default=None, help="also keep hourly order amounts here")
+    p.add_argument("--merge-table", default=None,
+                   help="catalog table with row-level MERGE to upsert into instead of --target")
 
     for name, help_text in [("dau-backfill", "rebuild the DAU table"), ("order-backfill", "rebuild the order table"),
                             ("sale-detail", "build the sale-detail table")]:
@@ -106,7 +110,8 @@ def run(spark: SparkSession, args) -> None:
         from .streaming.dau import start_dau_stream
         spark.streams.addListener(LateRowsReporter())
         await_all(start_dau_stream(spark, args.source, args.target, args.checkpoint, args.quarantine, args.zone,
-                                   args.lateness, _trigger(args), args.glob, args.max_files, args.hourly_target))
+                                   args.lateness, _trigger(args), args.glob, args.max_files, args.hourly_target,
+                                   merge_table=args.merge_table))
     elif args.job == "dau-first-batch":
         from .streaming.dau import start_first_batch_wins
         await_all([start_first_batch_wins(spark, args.source, args.target, args.checkpoint, args.counts, args.zone,
@@ -114,7 +119,8 @@ def run(spark: SparkSession, args) -> None:
     elif args.job == "order-stream":
         from .streaming.orders import start_order_stream
         await_all([start_order_stream(spark, args.source, args.target, args.checkpoint, args.quarantine,
-                                      _trigger(args), args.glob, args.max_files, args.hourly_target)])
+                                      _trigger(args), args.glob, args.max_files, args.hourly_target,
+                                      merge_table=args.merge_table)])
     elif args.job == "dau-backfill":
         from .plans.loads import dau_backfill
         dau_backfill(spark, args.input, args.target, args.quarantine, args.zone)

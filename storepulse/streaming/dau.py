@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.time import epoch_millis_date, epoch_millis_hour, timestamp_date_utc
 from ..operators import startups as su
-from ..operators.upsert import upsert, write_partitions
-from ..plans.loads import upsert_dau
+from ..operators.upsert import merge_upsert, upsert, write_partitions
+from ..plans.loads import DAU_VERSION, dau_load, upsert_dau
 from ..sources.tables import STARTUP_MESSAGES
 from .common import file_stream, trigger_of
 
@@ -60,26 +60,38 @@ def as_dau_rows(first: DataFrame, zone: str = "UTC") -> DataFrame:
 class DauSink:
     """foreachBatch sink: upsert a batch of first starts into the DAU table
     and, when asked, refresh the hourly first-start counts of the days it
-    touched."""
+    touched.
 
-    def __init__(self, target: str, zone: str = "UTC", hourly_target: str | None = None):
+    With ``merge_table`` (a catalog table in a format with row-level MERGE)
+    only the changed keys are written, instead of rewriting the touched date
+    partitions of the Parquet table at ``target``.
+    """
+
+    def __init__(self, target: str, zone: str = "UTC", hourly_target: str | None = None,
+                 merge_table: str | None = None):
         self.target, self.zone, self.hourly_target = target, zone, hourly_target
+        self.merge_table = merge_table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = as_dau_rows(batch, self.zone).persist()
         try:
-            touched = upsert_dau(spark, rows, self.target)
+            if self.merge_table:
+                merge_upsert(dau_load(rows), self.merge_table, ["log_date", "mid"], DAU_VERSION, keep="min")
+                touched = [r[0] for r in rows.select("log_date").distinct().collect()]
+            else:
+                touched = upsert_dau(spark, rows, self.target)
             if self.hourly_target and touched:
-                refresh_hourly(spark, self.target, self.hourly_target, touched)
+                source = spark.table(self.merge_table) if self.merge_table else spark.read.parquet(self.target)
+                refresh_hourly(spark, source, self.hourly_target, touched)
         finally:
             rows.unpersist()
 
 
-def refresh_hourly(spark: SparkSession, dau_table: str, hourly_target: str, days: list) -> None:
+def refresh_hourly(spark: SparkSession, dau_table: DataFrame, hourly_target: str, days: list) -> None:
     """Recount first-start devices per (log_date, log_hour) for ``days`` from
     the DAU table and overwrite those days in the hourly result table."""
-    table = spark.read.parquet(dau_table).where(F.col("log_date").isin(days))
+    table = dau_table.where(F.col("log_date").isin(days))
     counts = table.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
     write_partitions(counts.select("log_hour", "dau", "log_date"), "log_date", hourly_target)
 
@@ -87,10 +99,11 @@ def refresh_hourly(spark: SparkSession, dau_table: str, hourly_target: str, days
 def start_dau_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                      quarantine: str | None = None, zone: str = "UTC", lateness: str = "2 days",
                      trigger: dict | None = None, glob: str | None = None, max_files: int | None = None,
-                     hourly_target: str | None = None, sink=None) -> list[StreamingQuery]:
+                     hourly_target: str | None = None, sink=None,
+                     merge_table: str | None = None) -> list[StreamingQuery]:
     """Start the DAU job; returns its queries (the upsert and the quarantine)."""
     parsed = su.parse_startups(file_stream(spark, source, STARTUP_MESSAGES, glob, max_files))
-    sink = sink or DauSink(target, zone, hourly_target)
+    sink = sink or DauSink(target, zone, hourly_target, merge_table)
     queries = [(first_starts(parsed, zone, lateness).writeStream.outputMode("update")
                 .option("checkpointLocation", f"{checkpoint}/dau")
                 .trigger(**trigger_of(trigger)).foreachBatch(sink).start())]

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import changes as ch
 from ..operators import orders as od
-from ..operators.upsert import write_partitions
-from ..plans.loads import ORDER_STORED, upsert_orders
+from ..operators.upsert import merge_upsert, write_partitions
+from ..plans.loads import ORDER_STORED, ORDER_VERSION, upsert_orders
 from ..sources.tables import CHANGE_ENTRIES
 from .common import file_stream, trigger_of
 
@@ -28,20 +28,27 @@ def checked_inserts(entries: DataFrame) -> DataFrame:
     return od.check_orders(od.order_fields(ch.order_insert_rows(entries, dedup=False)))
 
 
-def refresh_hourly_amounts(spark: SparkSession, order_table: str, hourly_target: str, days: list) -> None:
+def refresh_hourly_amounts(spark: SparkSession, order_table: DataFrame, hourly_target: str, days: list) -> None:
     """Recount orders and amount per (create_date, create_hour) for ``days``
     from the order table and overwrite those days in the result table."""
-    table = spark.read.parquet(order_table).where(F.col("create_date").isin(days))
+    table = order_table.where(F.col("create_date").isin(days))
     counts = table.groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("double").alias("amount"))
     write_partitions(counts.select("create_hour", "orders", "amount", "create_date"), "create_date", hourly_target)
 
 
 class OrderSink:
-    """foreachBatch sink: quarantine invalid rows, upsert valid ones."""
+    """foreachBatch sink: quarantine invalid rows, upsert valid ones.
 
-    def __init__(self, target: str, quarantine: str | None = None, hourly_target: str | None = None):
+    With ``merge_table`` (a catalog table in a format with row-level MERGE)
+    only the changed orders are written and a re-dated order moves inside
+    the table format, instead of rewriting date partitions at ``target``.
+    """
+
+    def __init__(self, target: str, quarantine: str | None = None, hourly_target: str | None = None,
+                 merge_table: str | None = None):
         self.target, self.quarantine, self.hourly_target = target, quarantine, hourly_target
+        self.merge_table = merge_table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -52,9 +59,17 @@ class OrderSink:
                 (od.rejects(batch).write.mode("overwrite")
                  .parquet(f"{self.quarantine}/batch={batch_id}"))
             ready = od.load_ready(batch).select(*ORDER_STORED)
-            touched = upsert_orders(spark, ready, self.target)
+            if self.merge_table:
+                stored = spark.table(self.merge_table)
+                before = stored.join(ready.select("id"), "id", "left_semi").select("create_date")
+                touched = sorted({r[0] for r in before.union(ready.select("create_date")).distinct().collect()})
+                merge_upsert(ready, self.merge_table, ["id"], ORDER_VERSION, keep="max")
+                table = spark.table(self.merge_table)
+            else:
+                touched = upsert_orders(spark, ready, self.target)
+                table = spark.read.parquet(self.target)
             if self.hourly_target and touched:
-                refresh_hourly_amounts(spark, self.target, self.hourly_target, touched)
+                refresh_hourly_amounts(spark, table, self.hourly_target, touched)
         finally:
             batch.unpersist()
 
@@ -62,10 +77,11 @@ class OrderSink:
 def start_order_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                        quarantine: str | None = None, trigger: dict | None = None,
                        glob: str | None = None, max_files: int | None = None,
-                       hourly_target: str | None = None, sink=None) -> StreamingQuery:
+                       hourly_target: str | None = None, sink=None,
+                       merge_table: str | None = None) -> StreamingQuery:
     """Start the order job over a folder of landed change entries."""
     entries = file_stream(spark, source, CHANGE_ENTRIES, glob, max_files)
-    sink = sink or OrderSink(target, quarantine, hourly_target)
+    sink = sink or OrderSink(target, quarantine, hourly_target, merge_table)
     return (checked_inserts(entries).writeStream
             .option("checkpointLocation", f"{checkpoint}/orders")
             .trigger(**trigger_of(trigger)).foreachBatch(sink).start())
