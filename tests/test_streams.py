@@ -108,3 +108,21 @@ def test_stream_in_another_zone_equals_batch(spark, small_dir):
     streamed = read_dau_table(spark, f"{run}/dau")
     batch = su.dau_rows(su.valid_startups(read_startup_messages(spark, small_dir), zone))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_late_rows_reporter_adds_up_drops_per_query():
+    from types import SimpleNamespace
+
+    from storepulse.streaming.common import LateRowsReporter
+
+    def event(batch, drops):
+        ops = [SimpleNamespace(numRowsDroppedByWatermark=d) for d in drops]
+        progress = SimpleNamespace(name="dau", id="q1", batchId=batch, stateOperators=ops,
+                                   eventTime={"watermark": "2024-01-10T09:00:00.000Z"})
+        return SimpleNamespace(progress=progress)
+
+    reporter = LateRowsReporter()
+    reporter.onQueryProgress(event(0, [0]))
+    reporter.onQueryProgress(event(1, [2, 1]))
+    reporter.onQueryProgress(event(2, [None]))
+    assert reporter.dropped == {"dau": 3}
