@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,3 +34,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of one input table inside a folder of Parquet tables."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python functions import it.
+
+    Not needed where every machine has it installed.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    name = os.path.basename(os.path.dirname(os.path.abspath(__file__)))
+    context = spark.sparkContext
+    if not any(f.endswith(f"/{name}.zip") for f in context.listFiles):
+        folder = os.path.realpath(tempfile.mkdtemp(prefix="package-"))
+        context.addPyFile(shutil.make_archive(os.path.join(folder, name), "zip", root, name))
