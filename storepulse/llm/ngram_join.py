@@ -262,7 +262,8 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # every pair of parts meets in one task; a part also meets itself
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     texts = docs.select(F.col(id_col).alias("of"), F.col(text_col).cast("string").alias("text"))
-    blocks = (members.join(texts, F.col("id").eqNullSafe(F.col("of"))).join(parts, "root")
+    # members and texts both grow with the corpus, so neither is broadcast
+    blocks = (members.hint("merge").join(texts, F.col("id").eqNullSafe(F.col("of"))).join(parts, "root")
               .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
               .select("root", "node", "copies", "set_key", "text", "part", other)
               .withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}).drop("other"))
