@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
+_END = "end of the text, as set by the reader"
+
+
 def parse_variant(text: Column) -> Column:
-    """The text parsed as JSON, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The text parsed as JSON, or null when it is not exactly one JSON value.
+
+    Spark's parser stops after the first value and accepts what follows.  So
+    the text is parsed as the first element of an array whose second element
+    marks the end: anything behind the value takes the marker's place.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    ended = F.try_variant_get(both, "$[1]", "string") == _END
+    return F.when(ended, F.variant_get(both, "$[0]", "variant"))
 
 
 def with_parsed(df: DataFrame, text_col: str, name: str) -> DataFrame:

@@ -19,18 +19,18 @@ def decimal_amount(text: Column, precision: int = 18, scale: int = 2) -> Column:
 
 
 def form_field(body: Column, name: str) -> Column:
-    """Value of the first field called exactly ``name`` in a URL-encoded form
+    """Value of the first field called exactly ``name`` (once decoded) in a URL-encoded form
     body, decoded ('+' as space, percent escapes as UTF-8); null when the body
     is null or has no such field.  A field without '=' has the empty value."""
     fields = F.split(body, "&")
-    wanted = F.filter(fields, lambda f: F.substring_index(f, "=", 1) == F.lit(name))
+    plain = lambda raw: F.coalesce(F.try_url_decode(raw), F.regexp_replace(raw, r"\+", " "))
+    wanted = F.filter(fields, lambda f: plain(F.substring_index(f, "=", 1)) == F.lit(name))
     first = F.get(wanted, 0)
     eq = F.instr(first, "=")
     raw = F.when(eq > 0, F.substr(first, eq + 1)).otherwise(F.lit(""))
     # A value with a stray '%' cannot be percent-decoded; it is kept as sent,
     # with '+' read as a space like everywhere else in a form.
-    decoded = F.coalesce(F.try_url_decode(raw), F.regexp_replace(raw, r"\+", " "))
-    return F.when(first.isNotNull(), decoded)
+    return F.when(first.isNotNull(), plain(raw))
 
 
 def contains_all_tokens(text: Column, keyword: str) -> Column:

@@ -14,6 +14,8 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MILLIS_PER_DAY = 86_400_000
 MILLIS_PER_HOUR = 3_600_000
+# Epoch milliseconds of the years 1 to 9999, which Spark's dates and timestamps cover.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def _local_millis(epoch_ms: Column, zone: str) -> Column:

@@ -58,7 +58,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--target", required=True)
     p.add_argument("--quarantine", default=None)
     p.add_argument("--zone", default="UTC", help="IANA time zone of log dates and hours")
-    p.add_argument("--lateness", default="2 days", help="watermark delay on startup time")
+    p.add_argument("--late-report", default=None, help="count late startups per day here, one folder per batch")
+    p.add_argument("--late-hours", type=int, default=24, help="delay from which a startup is reported as late")
     p.add_argument("--hourly-target", default=None, help="also keep hourly first-start counts here")
     p.add_argument("--merge-table", default=None,
                    help="catalog table with row-level MERGE to upsert into instead of --target")
@@ -88,8 +89,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"storepulse-{args.job}").getOrCreate()
     if not spark.conf.get(STATE_STORE, None):
-        # Per-day device state can reach hundreds of millions of keys; keep it
-        # in RocksDB on local disk with checkpointed changelogs, not on the heap.
+        # The sequence numbers seen by a job can reach hundreds of millions; keep
+        # them in RocksDB with checkpointed changelogs, not on the heap.
         spark.conf.set(STATE_STORE, ROCKSDB)
     run(spark, args)
 
@@ -106,12 +107,11 @@ def run(spark: SparkSession, args) -> None:
         await_all([start_cdc_extract(spark, args.source, args.topics, args.checkpoint, args.topic, _trigger(args),
                                      args.glob, args.max_files, args.topic_format, _topic_options(args))])
     elif args.job == "dau-stream":
-        from .streaming.common import LateRowsReporter
         from .streaming.dau import start_dau_stream
-        spark.streams.addListener(LateRowsReporter())
         await_all(start_dau_stream(spark, args.source, args.target, args.checkpoint, args.quarantine, args.zone,
-                                   args.lateness, _trigger(args), args.glob, args.max_files, args.hourly_target,
-                                   merge_table=args.merge_table))
+                                   _trigger(args), args.glob, args.max_files, args.hourly_target,
+                                   merge_table=args.merge_table, late_report=args.late_report,
+                                   late_hours=args.late_hours))
     elif args.job == "dau-first-batch":
         from .streaming.dau import start_first_batch_wins
         await_all([start_first_batch_wins(spark, args.source, args.target, args.checkpoint, args.counts, args.zone,

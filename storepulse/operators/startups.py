@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json import epoch_millis_member, is_json_object, string_member, with_parsed
-from ..functions.time import epoch_millis_date, epoch_millis_hour, interval_start
+from ..functions.time import FIRST_MILLIS, LAST_MILLIS, epoch_millis_date, epoch_millis_hour, interval_start
 from ..sources.tables import STARTUP_TEXT_FIELDS
 
 # Columns of the DAU table, in stored order.
@@ -34,14 +34,15 @@ def parse_startups(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     ``reason`` is 'bad_json' (not a JSON object), 'no_mid' (mid missing,
     null, not a string or empty), 'bad_ts' (ts not an integral number or a
-    digit string) or null.  Text members keep their JSON string value
+    digit string, or outside the years 1 to 9999) or null.  Text members keep their JSON string value
     verbatim and are null when missing; for rejected rows all are null.
     """
     value = F.col(value_col)
     df = with_parsed(messages, value_col, "_v").withColumn("_obj", is_json_object(value, F.col("_v")))
     v = F.col("_v")
     mid = string_member(v, "mid")
-    ts = epoch_millis_member(v, "ts")
+    given = epoch_millis_member(v, "ts")
+    ts = F.when(given.between(FIRST_MILLIS, LAST_MILLIS), given)
     reason = (F.when(~F.col("_obj"), F.lit(BAD_JSON))
                .when(mid.isNull() | (mid == ""), F.lit(NO_MID))
                .when(ts.isNull(), F.lit(BAD_TS)))

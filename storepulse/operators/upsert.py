@@ -49,6 +49,22 @@ def write_partitions(df: DataFrame, partition: str, target: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target))
 
 
+def replace_partitions(spark: SparkSession, df: DataFrame, partition: str, target: str, values: set) -> None:
+    """Replace exactly the given partitions of ``target`` with the rows of
+    ``df``; those that ``df`` has no rows for are left empty."""
+    write_partitions(df, partition, target)
+    for value in sorted(values - {r[0] for r in df.select(partition).distinct().collect()}):
+        empty = spark.createDataFrame([], StructType([f for f in df.schema.fields if f.name != partition]))
+        empty.write.mode("overwrite").parquet(f"{target}/{partition}={_literal(value)}")
+
+
+def stored_partitions(spark: SparkSession, partition: str, target: str) -> set:
+    """The partition values that ``target`` holds rows for; none before the first write."""
+    if not table_exists(spark, target):
+        return set()
+    return {r[0] for r in spark.read.parquet(target).select(partition).distinct().collect()}
+
+
 def read_partitioned(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
     """The stored table, or None when nothing has been written yet."""
     try:
@@ -98,14 +114,12 @@ def upsert(spark: SparkSession, load: DataFrame, target: str, key: list[str], pa
         winner(both, key, order, keep).select(*stored).write.parquet(stage)
         merged = spark.read.schema(schema).parquet(stage)
 
-    write_partitions(merged, partition, target)
-
     # Only a key that moves can leave a touched partition without rows.
-    kept = {r[0] for r in merged.select(partition).distinct().collect()} if key_moves else touched
+    if key_moves:
+        replace_partitions(spark, merged, partition, target, touched)
+    else:
+        write_partitions(merged, partition, target)
     fresh.unpersist()
-    for value in sorted(touched - kept):
-        empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition]))
-        empty.write.mode("overwrite").parquet(f"{target}/{partition}={_literal(value)}")
     if stage is not None:
         _remove_own_folder(spark, stage)
     return sorted(touched)

@@ -16,7 +16,7 @@ from ..functions.time import timestamp_date_utc
 from ..operators import changes as ch
 from ..operators import orders as od
 from ..operators import startups as su
-from ..operators.upsert import upsert, write_partitions
+from ..operators.upsert import replace_partitions, stored_partitions, upsert, write_partitions
 from ..session import fresh_dir
 from ..sources.tables import read_change_entries, read_startup_messages
 
@@ -74,7 +74,7 @@ def dau_backfill(spark: SparkSession, base_dir: str, target: str | None = None,
     valid = su.valid_startups(read_startup_messages(spark, base_dir), zone)
     table = su.first_start_per_key(dau_load(valid), ["log_date", "mid"], DAU_STORED,
                                    order=tuple(DAU_VERSION)).select(*DAU_STORED)
-    write_partitions(table, "log_date", target)
+    replace_partitions(spark, table, "log_date", target, stored_partitions(spark, "log_date", target))
     return read_dau_table(spark, target)
 
 
@@ -94,7 +94,9 @@ def order_backfill(spark: SparkSession, base_dir: str, target: str | None = None
                          "executed_date")
     write_partitions(rejects, "executed_date", quarantine)
     table = od.latest_per_order(od.load_ready(checked), [*od.ORDER_TABLE_COLUMNS, "seq", "row_pos"])
-    write_partitions(table.select(*ORDER_STORED), "create_date", target)
+    # dates that all their orders have left must not keep the old rows
+    replace_partitions(spark, table.select(*ORDER_STORED), "create_date", target,
+                       stored_partitions(spark, "create_date", target))
     return read_order_table(spark, target)
 
 

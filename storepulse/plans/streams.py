@@ -8,11 +8,10 @@ session's shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import parse_variant
-from ..operators import startups as su
 from ..session import fresh_dir
 from ..sources.topics import read_topic
 from ..streaming.cdc import ORDER_TOPIC, start_cdc_extract
@@ -20,8 +19,6 @@ from ..streaming.collector import start_collector
 from ..streaming.common import await_all
 from ..streaming.dau import start_dau_stream
 from ..streaming.orders import start_order_stream
-from .activity import BATCH_SECONDS
-from .common import startups
 from .loads import read_dau_table, read_order_table
 
 
@@ -93,30 +90,13 @@ def log_collect(spark: SparkSession, base_dir: str) -> DataFrame:
     return routed.unionByName(rejected)
 
 
-def dau_late_rows(spark: SparkSession, base_dir: str, lateness_days: int = 2,
-                  seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Startups the streaming DAU job drops as too late, per log_date.
-
-    Replays the job's watermark over the topic's arrival order: micro-batches
-    are ``seconds``-long arrival intervals; before each batch the watermark is
-    the greatest startup time of all earlier batches minus ``lateness_days``;
-    a startup is dropped when its whole day ends at or before that watermark.
-    The running maximum runs over the per-batch table, whose size is bounded
-    by the time span, not the data.  One row per log_date: startups, those
-    dropped, and the largest arrival delay seen.
-    """
-    valid = su.with_micro_batch(startups(spark, base_dir), seconds)
-    per_batch = valid.groupBy("batch_start").agg(F.max("ts").alias("batch_max_ts"))
-    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch_start",
-                             (F.max("batch_max_ts").over(earlier) - F.lit(lateness_days * 86_400_000)).alias("watermark"))
-    day_end = (F.unix_date(F.col("log_date")).cast("bigint") + 1) * 86_400_000
-    tagged = valid.join(marks, "batch_start").withColumn(
-        "late", F.coalesce(day_end <= F.col("watermark"), F.lit(False)))
-    delay = F.floor(F.unix_micros(F.col("timestamp")) / 1000) - F.col("ts")
-    return tagged.groupBy("log_date").agg(
-        F.count(F.lit(1)).alias("startups"),
-        F.count(F.when(F.col("late"), 1)).alias("late_rows"),
-        F.max(delay).alias("max_delay_ms"))
-
-
+def dau_late_rows(spark: SparkSession, base_dir: str, late_hours: int = 24) -> DataFrame:
+    """Run the DAU job and return its report of late startups: per log_date
+    the startups loaded, those that arrived more than ``late_hours`` after
+    their own time (loaded all the same), and the longest delay."""
+    run = fresh_dir(spark, "dau-late")
+    await_all(start_dau_stream(spark, base_dir, f"{run}/dau", f"{run}/checkpoint", glob=_glob("startup_messages"),
+                               late_report=f"{run}/late", late_hours=late_hours))
+    return spark.read.parquet(f"{run}/late").groupBy("log_date").agg(
+        F.sum("startups").alias("startups"), F.sum("late_rows").alias("late_rows"),
+        F.max("max_delay_ms").alias("max_delay_ms"))

@@ -1,8 +1,7 @@
 """Streaming change capture: publish new-order inserts as JSON messages.
 
 Change entries are read with their declared nested schema, redelivered
-entries are dropped by ``seq`` within a watermark on the execution time,
-and each row inserted into ``order_info`` becomes one JSON object of
+entries are dropped by ``seq``, however late either copy arrives, and each row inserted into ``order_info`` becomes one JSON object of
 string members (the non-null after-image columns), published to the order
 topic keyed ``seq:row_pos``.  The topic sink is exactly-once, so a restart
 publishes nothing twice.
@@ -35,10 +34,9 @@ def order_messages(entries: DataFrame, topic: str = ORDER_TOPIC) -> DataFrame:
 def start_cdc_extract(spark: SparkSession, source: str, topics: str, checkpoint: str,
                       topic: str = ORDER_TOPIC, trigger: dict | None = None, glob: str | None = None,
                       max_files: int | None = None, topic_format: str = "files",
-                      topic_options: dict | None = None, replay_window: str = "1 hour") -> StreamingQuery:
+                      topic_options: dict | None = None) -> StreamingQuery:
     """Start publishing order inserts from a folder of landed change entries."""
-    entries = (file_stream(spark, source, CHANGE_ENTRIES, glob, max_files)
-               .withWatermark("executed_at", replay_window)
-               .dropDuplicatesWithinWatermark(["seq"]))
+    # only order inserts are remembered; without a watermark no entry is too late
+    entries = ch.table_changes(file_stream(spark, source, CHANGE_ENTRIES, glob, max_files)).dropDuplicates(["seq"])
     messages = order_messages(entries, topic).select("topic", "key", "value")
     return write_topic_stream(messages, topics, f"{checkpoint}/topic", topic_format, topic_options, trigger)

@@ -1,7 +1,7 @@
 """Streaming collector job: stamp, archive and route app logs.
 
-Requests are de-duplicated by ``seq`` within a watermark on the receive
-time (replayed captures are exact copies), then stamped and routed.  Three
+Requests are de-duplicated by ``seq`` (replayed captures are exact copies),
+however late they arrive, then stamped and routed.  Three
 exactly-once file sinks, each with its own checkpoint, take the output:
 the archive (JSON text lines, one folder per receive date), the topics
 (startup and event, keyed by seq) and the quarantine of requests that
@@ -20,22 +20,21 @@ from ..sources.topics import write_topic_stream
 from .common import file_stream, trigger_of
 
 
-def collected_stream(requests: DataFrame, replay_window: str = "1 hour") -> DataFrame:
-    """Distinct requests (by seq, within ``replay_window`` of receive time)
-    through the collector step."""
-    distinct = (requests.select("seq", "received_at", "remote_addr", "body")
-                .withWatermark("received_at", replay_window)
-                .dropDuplicatesWithinWatermark(["seq"]))
-    return co.collect(distinct)
+def collected_stream(requests: DataFrame) -> DataFrame:
+    """Distinct requests (by seq) through the collector step.
+
+    The sequence numbers seen so far are the state; it has no watermark, which
+    would drop late requests along with the copies."""
+    return co.collect(requests.select("seq", "received_at", "remote_addr", "body").dropDuplicates(["seq"]))
 
 
 def start_collector(spark: SparkSession, source: str, archive: str, topics: str, quarantine: str,
                     checkpoint: str, trigger: dict | None = None, glob: str | None = None,
                     max_files: int | None = None, topic_format: str = "files",
-                    topic_options: dict | None = None, replay_window: str = "1 hour") -> list[StreamingQuery]:
+                    topic_options: dict | None = None) -> list[StreamingQuery]:
     """Start the archive, topic and quarantine streams of the collector."""
     def logs() -> DataFrame:
-        return collected_stream(file_stream(spark, source, LOG_REQUESTS, glob, max_files), replay_window)
+        return collected_stream(file_stream(spark, source, LOG_REQUESTS, glob, max_files))
 
     trig = trigger_of(trigger)
     archived = (logs().where(F.col("stamped").isNotNull())

@@ -1,17 +1,16 @@
 """Streaming DAU job: first app start per device and day, upserted.
 
 The startup topic is parsed with a declared schema; unusable messages go
-to a quarantine sink with their reason.  Valid startups are grouped by
-``(day window, mid)`` in a stateful aggregation that keeps the least
-``(ts, partition, offset)`` row: the per-day device state, held in the
-state store and checkpointed.  A watermark on the startup time (default
-two days) bounds that state: once a day is behind the watermark its
-devices are evicted, and later rows for it are dropped and counted as too
-late (``numRowsDroppedByWatermark``); a batch backfill covers them.
-
-Each micro-batch's changed rows are upserted into the DAU table on
-``(log_date, mid)``; a replayed batch changes nothing, so the job resumes
-after any stop from its checkpoint without loss or duplicates.
+to a quarantine sink with their reason.  Each micro-batch's valid startups are
+reduced to the earliest per device and day and upserted into the DAU table on
+``(log_date, mid)``.  The table itself is the per-day device state, so there
+is no watermark: a startup counts on its own day however late it arrives, and
+a device with a wrong clock harms nobody else.  Late startups are loaded like
+any other and also counted in a report.
+
+The least ``(ts, partition, offset)`` wins, so a replayed batch changes
+nothing and the job resumes after any stop from its checkpoint without loss or
+duplicates.
 """
 
 from __future__ import annotations
@@ -20,62 +19,45 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.time import epoch_millis_date, epoch_millis_hour, timestamp_date_utc
+from ..functions.time import epoch_millis_date, epoch_millis_hour
 from ..operators import startups as su
-from ..operators.upsert import merge_upsert, upsert, write_partitions
+from ..operators.upsert import merge_upsert, replace_partitions, upsert
 from ..plans.loads import DAU_VERSION, dau_load, upsert_dau
 from ..sources.tables import STARTUP_MESSAGES
 from .common import file_stream, trigger_of
 
-PAYLOAD = ["uid", "appid", "area", "os", "ch", "type", "vs"]
 
-
-def local_time(ts_ms, zone: str):
-    """Startup time shifted to the wall clock of ``zone`` (day windows over
-    it start at local midnight)."""
-    instant = F.timestamp_millis(ts_ms)
-    if zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
-        return instant
-    return F.from_utc_timestamp(instant, F.lit(zone))
-
-
-def first_starts(parsed: DataFrame, zone: str = "UTC", lateness: str = "2 days") -> DataFrame:
-    """Stateful: per (day, mid) the least (ts, partition, offset) startup."""
-    valid = parsed.where(F.col("reason").isNull()).withColumn("_local", local_time(F.col("ts"), zone))
-    best = F.min(F.struct("ts", "partition", "offset", *PAYLOAD)).alias("_first")
-    return (valid.withWatermark("_local", lateness)
-            .groupBy(F.window("_local", "1 day").alias("_day"), "mid").agg(best))
-
-
-def as_dau_rows(first: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Flatten aggregated first starts into DAU table rows."""
-    return first.select(
-        "mid", *[F.col(f"_first.{c}").alias(c) for c in PAYLOAD],
-        timestamp_date_utc(F.col("_day.start")).alias("log_date"),
-        epoch_millis_hour(F.col("_first.ts"), zone).alias("log_hour"),
-        F.col("_first.ts").alias("ts"),
-        F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"))
+def late_startups(valid: DataFrame, late_hours: int) -> DataFrame:
+    """Per log_date the startups, those that reached the topic more than
+    ``late_hours`` after their own time, and the longest delay."""
+    delay = F.floor(F.unix_micros("timestamp") / 1000) - F.col("ts")
+    return valid.groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("startups"),
+        F.count(F.when(delay > late_hours * 3_600_000, 1)).alias("late_rows"),
+        F.max(delay).alias("max_delay_ms"))
 
 
 class DauSink:
-    """foreachBatch sink: upsert a batch of first starts into the DAU table
+    """foreachBatch sink: upsert a batch of valid startups into the DAU table
     and, when asked, refresh the hourly first-start counts of the days it
-    touched.
+    touched and report late startups (one folder per batch).
 
     With ``merge_table`` (a catalog table in a format with row-level MERGE)
     only the changed keys are written, instead of rewriting the touched date
     partitions of the Parquet table at ``target``.
     """
 
-    def __init__(self, target: str, zone: str = "UTC", hourly_target: str | None = None,
-                 merge_table: str | None = None):
-        self.target, self.zone, self.hourly_target = target, zone, hourly_target
-        self.merge_table = merge_table
+    def __init__(self, target: str, hourly_target: str | None = None, merge_table: str | None = None,
+                 late_report: str | None = None, late_hours: int = 24):
+        self.target, self.hourly_target, self.merge_table = target, hourly_target, merge_table
+        self.late_report, self.late_hours = late_report, late_hours
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = as_dau_rows(batch, self.zone).persist()
+        rows = batch.where(F.col("reason").isNull()).persist()
         try:
+            if self.late_report:
+                late_startups(rows, self.late_hours).write.mode("overwrite").parquet(f"{self.late_report}/batch={batch_id}")
             if self.merge_table:
                 merge_upsert(dau_load(rows), self.merge_table, ["log_date", "mid"], DAU_VERSION, keep="min")
                 touched = [r[0] for r in rows.select("log_date").distinct().collect()]
@@ -93,19 +75,25 @@ def refresh_hourly(spark: SparkSession, dau_table: DataFrame, hourly_target: str
     the DAU table and overwrite those days in the hourly result table."""
     table = dau_table.where(F.col("log_date").isin(days))
     counts = table.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
-    write_partitions(counts.select("log_hour", "dau", "log_date"), "log_date", hourly_target)
+    replace_partitions(spark, counts.select("log_hour", "dau", "log_date"), "log_date", hourly_target, set(days))
+
+
+def dated_startups(spark: SparkSession, source: str, zone: str, glob: str | None, max_files: int | None) -> DataFrame:
+    """The startup topic as a stream of parsed messages with their log date and hour."""
+    parsed = su.parse_startups(file_stream(spark, source, STARTUP_MESSAGES, glob, max_files))
+    return (parsed.withColumn("log_date", epoch_millis_date(F.col("ts"), zone))
+            .withColumn("log_hour", epoch_millis_hour(F.col("ts"), zone)))
 
 
 def start_dau_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                     quarantine: str | None = None, zone: str = "UTC", lateness: str = "2 days",
-                     trigger: dict | None = None, glob: str | None = None, max_files: int | None = None,
-                     hourly_target: str | None = None, sink=None,
-                     merge_table: str | None = None) -> list[StreamingQuery]:
+                     quarantine: str | None = None, zone: str = "UTC", trigger: dict | None = None,
+                     glob: str | None = None, max_files: int | None = None, hourly_target: str | None = None,
+                     sink=None, merge_table: str | None = None, late_report: str | None = None,
+                     late_hours: int = 24) -> list[StreamingQuery]:
     """Start the DAU job; returns its queries (the upsert and the quarantine)."""
-    parsed = su.parse_startups(file_stream(spark, source, STARTUP_MESSAGES, glob, max_files))
-    sink = sink or DauSink(target, zone, hourly_target, merge_table)
-    queries = [(first_starts(parsed, zone, lateness).writeStream.outputMode("update")
-                .option("checkpointLocation", f"{checkpoint}/dau")
+    parsed = dated_startups(spark, source, zone, glob, max_files)
+    sink = sink or DauSink(target, hourly_target, merge_table, late_report, late_hours)
+    queries = [(parsed.writeStream.option("checkpointLocation", f"{checkpoint}/dau")
                 .trigger(**trigger_of(trigger)).foreachBatch(sink).start())]
     if quarantine:
         rejects = parsed.where(F.col("reason").isNotNull()).select(
@@ -116,8 +104,6 @@ def start_dau_stream(spark: SparkSession, source: str, target: str, checkpoint:
     return queries
 
 
-
-
 class FirstBatchWinsSink:
     """foreachBatch sink for the batch-by-batch DAU load, where the first
     micro-batch that sees a device on a day decides its row.
@@ -175,8 +161,5 @@ def start_first_batch_wins(spark: SparkSession, source: str, target: str, checkp
                            counts: str | None = None, zone: str = "UTC", trigger: dict | None = None,
                            glob: str | None = None, max_files: int | None = None, sink=None) -> StreamingQuery:
     """Start the batch-by-batch DAU load (first batch wins) over landed startups."""
-    parsed = su.parse_startups(file_stream(spark, source, STARTUP_MESSAGES, glob, max_files))
-    with_days = (parsed.withColumn("log_date", epoch_millis_date(F.col("ts"), zone))
-                 .withColumn("log_hour", epoch_millis_hour(F.col("ts"), zone)))
-    return (with_days.writeStream.option("checkpointLocation", f"{checkpoint}/first-batch")
+    return (dated_startups(spark, source, zone, glob, max_files).writeStream.option("checkpointLocation", f"{checkpoint}/first-batch")
             .trigger(**trigger_of(trigger)).foreachBatch(sink or FirstBatchWinsSink(target, counts)).start())

@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import changes as ch
 from ..operators import orders as od
-from ..operators.upsert import merge_upsert, write_partitions
+from ..operators.upsert import merge_upsert, replace_partitions, table_exists
 from ..plans.loads import ORDER_STORED, ORDER_VERSION, upsert_orders
 from ..sources.tables import CHANGE_ENTRIES
 from .common import file_stream, trigger_of
@@ -30,11 +31,13 @@ def checked_inserts(entries: DataFrame) -> DataFrame:
 
 def refresh_hourly_amounts(spark: SparkSession, order_table: DataFrame, hourly_target: str, days: list) -> None:
     """Recount orders and amount per (create_date, create_hour) for ``days``
-    from the order table and overwrite those days in the result table."""
+    from the order table and replace those days in the result table; a day
+    that its last order has left ends up empty."""
     table = order_table.where(F.col("create_date").isin(days))
     counts = table.groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("double").alias("amount"))
-    write_partitions(counts.select("create_hour", "orders", "amount", "create_date"), "create_date", hourly_target)
+    replace_partitions(spark, counts.select("create_hour", "orders", "amount", "create_date"), "create_date",
+                       hourly_target, set(days))
 
 
 class OrderSink:
@@ -56,23 +59,33 @@ class OrderSink:
         try:
             if self.quarantine:
                 # One folder per batch, overwritten when a batch is replayed.
-                (od.rejects(batch).write.mode("overwrite")
+                (self._new_rejects(spark, batch, batch_id).write.mode("overwrite")
                  .parquet(f"{self.quarantine}/batch={batch_id}"))
             ready = od.load_ready(batch).select(*ORDER_STORED)
             if self.merge_table:
-                stored = spark.table(self.merge_table)
-                before = stored.join(ready.select("id"), "id", "left_semi").select("create_date")
-                touched = sorted({r[0] for r in before.union(ready.select("create_date")).distinct().collect()})
+                touched = self._touched_by_merge(spark, ready) if self.hourly_target else []
                 merge_upsert(ready, self.merge_table, ["id"], ORDER_VERSION, keep="max")
-                table = spark.table(self.merge_table)
             else:
                 touched = upsert_orders(spark, ready, self.target)
-                table = spark.read.parquet(self.target)
             if self.hourly_target and touched:
+                table = spark.table(self.merge_table) if self.merge_table else spark.read.parquet(self.target)
                 refresh_hourly_amounts(spark, table, self.hourly_target, touched)
         finally:
             batch.unpersist()
 
+    def _touched_by_merge(self, spark: SparkSession, ready: DataFrame) -> list:
+        """Dates of the batch's orders, and those under which they are stored so far."""
+        before = spark.table(self.merge_table).join(ready.select("id"), "id", "left_semi").select("create_date")
+        return sorted({r[0] for r in before.union(ready.select("create_date")).distinct().collect()})
+
+    def _new_rejects(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's invalid rows, each once, without those quarantined by earlier batches."""
+        found = od.rejects(batch).dropDuplicates(["seq", "row_pos"])
+        if batch_id == 0 or not table_exists(spark, self.quarantine):
+            return found
+        held = spark.read.schema(StructType([*found.schema.fields, StructField("batch", LongType())])).parquet(self.quarantine)
+        return found.join(held.where(F.col("batch") < batch_id).select("seq", "row_pos"), ["seq", "row_pos"], "left_anti")
+
 
 def start_order_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                        quarantine: str | None = None, trigger: dict | None = None,

@@ -140,3 +140,11 @@ def test_trailing_week_sketches_within_five_percent(spark, mid_dir):
     days = {r["log_date"] for r in valid.select("log_date").distinct().collect()}
     assert set(approx) == days
     assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in days)
+
+
+def test_only_one_complete_json_object_counts(spark):
+    # made-up messages: text behind the object, a second object, stray brackets
+    tails = ["", " \n", " xyz", " {}", ",{}", "]", "}", ',"x"']
+    rows = [(0, i, None, "t", '{"mid":"a","ts":1}' + tail) for i, tail in enumerate(tails)]
+    found = su.parse_startups(_messages(spark, rows)).orderBy("offset").collect()
+    assert [r["reason"] for r in found] == [None, None] + ["bad_json"] * 6

@@ -1,5 +1,5 @@
 """Streaming semantics on made-up landed files: order independence,
-hour moves, watermark drops and replays."""
+late rows, moved orders and replays."""
 
 from __future__ import annotations
 
@@ -9,9 +9,14 @@ import json
 from pyspark.sql import functions as F
 
 from storepulse.session import fresh_dir
-from storepulse.sources.tables import STARTUP_MESSAGES
-from storepulse.streaming.common import await_all, dropped_late_rows
+from storepulse.plans import loads
+from storepulse.sources.tables import CHANGE_ENTRIES, LOG_REQUESTS, STARTUP_MESSAGES
+from storepulse.sources.topics import read_topic
+from storepulse.streaming.cdc import start_cdc_extract
+from storepulse.streaming.collector import start_collector
+from storepulse.streaming.common import await_all
 from storepulse.streaming.dau import start_dau_stream
+from storepulse.streaming.orders import start_order_stream
 
 
 def _ms(day: int, hh: int) -> int:
@@ -24,30 +29,80 @@ def _land(spark, folder, rows, first_offset):
     spark.createDataFrame(records, STARTUP_MESSAGES).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_late_earlier_start_moves_the_hour_and_old_rows_are_dropped(spark):
+def test_every_start_counts_however_late_or_wrong_the_clock(spark):
     run = fresh_dir(spark, "test-stream")
     landing = f"{run}/landing"
-    # Made-up startups: a at 10:00, then a at 08:00 the same day, then rows far behind the watermark.
-    _land(spark, landing, [("a", _ms(10, 10)), ("b", _ms(10, 12))], 0)
-    queries = start_dau_stream(spark, landing, f"{run}/dau", f"{run}/cp", max_files=1,
-                               hourly_target=f"{run}/hourly")
-    await_all(queries)
-    _land(spark, landing, [("a", _ms(10, 8)), ("c", _ms(12, 9))], 10)
-    queries = start_dau_stream(spark, landing, f"{run}/dau", f"{run}/cp", max_files=1,
-                               hourly_target=f"{run}/hourly")
-    await_all(queries)
-    _land(spark, landing, [("z", _ms(1, 1))], 20)
-    queries = start_dau_stream(spark, landing, f"{run}/dau", f"{run}/cp", max_files=1,
-                               hourly_target=f"{run}/hourly")
-    await_all(queries)
-
+    # Made-up startups: a at 10:00, then a clock ten years ahead, then an earlier
+    # start of a and devices long behind, then two stamps beyond any calendar.
+    far = int(dt.datetime(2034, 1, 1, 5, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    loads = [[("a", _ms(10, 10)), ("b", _ms(10, 12))], [("x", far)], [("a", _ms(10, 8)), ("c", _ms(12, 9)), ("z", _ms(1, 1))],
+             [("q", 9_300_000_000_000_000), ("r", 9_223_372_036_854_775_807), ("d", _ms(12, 7))]]
+    for n, rows in enumerate(loads):
+        _land(spark, landing, rows, 10 * n)
+        await_all(start_dau_stream(spark, landing, f"{run}/dau", f"{run}/cp", f"{run}/bad", max_files=1,
+                                   hourly_target=f"{run}/hourly", late_report=f"{run}/late"))
     table = {(r["mid"], r["log_date"]): r["log_hour"] for r in spark.read.parquet(f"{run}/dau").collect()}
-    assert table == {("a", dt.date(2024, 1, 10)): "08", ("b", dt.date(2024, 1, 10)): "12",
-                     ("c", dt.date(2024, 1, 12)): "09"}
+    assert table == {("a", dt.date(2024, 1, 10)): "08", ("b", dt.date(2024, 1, 10)): "12", ("x", dt.date(2034, 1, 1)): "05",
+                     ("c", dt.date(2024, 1, 12)): "09", ("d", dt.date(2024, 1, 12)): "07", ("z", dt.date(2024, 1, 1)): "01"}
     hourly = {(r["log_date"], r["log_hour"]): r["dau"] for r in spark.read.parquet(f"{run}/hourly").collect()}
-    assert hourly == {(dt.date(2024, 1, 10), "08"): 1, (dt.date(2024, 1, 10), "12"): 1,
-                      (dt.date(2024, 1, 12), "09"): 1}
-    assert dropped_late_rows(queries[0]) == 1
+    assert sum(hourly.values()) == 6 and hourly[dt.date(2024, 1, 10), "08"] == 1
+    assert sorted(r["reason"] for r in spark.read.parquet(f"{run}/bad").collect()) == ["bad_ts", "bad_ts"]
+    late = spark.read.parquet(f"{run}/late").agg(F.sum("late_rows"), F.sum("startups")).first()
+    assert tuple(late) == (6, 7)
+
+
+def _order(order_id, day, amount="5.0"):
+    image = {"id": order_id, "total_amount": amount, "create_time": f"2024-01-{day:02} 10:00:00", "consignee_tel": "13800001111"}
+    return [{"before": [], "after": [{"name": k, "value": v} for k, v in image.items()]}]
+
+
+def _land_changes(spark, folder, entries):
+    """``entries``: (seq, hour of execution, operation, rows), made up for the test."""
+    rows = [(seq, dt.datetime(2024, 1, 5, hour), "log.1", seq, "shopdb", "order_info", "ROWDATA", operation, images)
+            for seq, hour, operation, images in entries]
+    spark.createDataFrame(rows, CHANGE_ENTRIES).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_change_entries_are_published_once(spark):
+    run = fresh_dir(spark, "test-cdc")
+    for entries in ([(1, 12, "INSERT", _order("1", 1))], [(2, 15, "INSERT", _order("2", 1))],
+                    [(3, 1, "INSERT", _order("3", 1)), (1, 12, "INSERT", _order("1", 1))]):
+        _land_changes(spark, f"{run}/in", entries)
+        start_cdc_extract(spark, f"{run}/in", f"{run}/topics", f"{run}/cp", max_files=1).awaitTermination()
+    assert sorted(r["key"] for r in read_topic(spark, f"{run}/topics", "order_info").collect()) == ["1:1", "2:1", "3:1"]
+
+
+def test_late_log_requests_are_collected_once(spark):
+    run = fresh_dir(spark, "test-collector")
+    log = "logString=%7B%22type%22%3A%22startup%22%2C%22mid%22%3A%22m%22%7D"
+    for batch in ([(1, 12)], [(2, 15)], [(3, 1), (1, 12)]):
+        rows = [(seq, dt.datetime(2024, 1, 5, hour), "10.0.0.1", "agent", "form", log) for seq, hour in batch]
+        spark.createDataFrame(rows, LOG_REQUESTS).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        await_all(start_collector(spark, f"{run}/in", f"{run}/archive", f"{run}/topics", f"{run}/bad", f"{run}/cp", max_files=1))
+    assert sorted(r["key"] for r in read_topic(spark, f"{run}/topics", "startup").collect()) == ["1", "2", "3"]
+    assert spark.read.text(f"{run}/archive").count() == 3
+
+
+def test_order_stream_starts_empty_and_moves_orders_between_days(spark):
+    run = fresh_dir(spark, "test-orders")
+    bad = (2, 2, "INSERT", _order("8", 1, "much"))
+    for entries in ([(1, 1, "DELETE", _order("7", 1))], [bad, (3, 3, "INSERT", _order("7", 1))],
+                    [bad, (4, 4, "INSERT", _order("7", 3))]):
+        _land_changes(spark, f"{run}/in", entries)
+        start_order_stream(spark, f"{run}/in", f"{run}/orders", f"{run}/cp", f"{run}/bad", max_files=1,
+                           hourly_target=f"{run}/hourly").awaitTermination()
+    hourly = spark.read.parquet(f"{run}/hourly").collect()
+    assert [(r["create_date"], r["orders"], r["amount"]) for r in hourly] == [(dt.date(2024, 1, 3), 1, 5.0)]
+    assert [r["id"] for r in spark.read.parquet(f"{run}/bad").collect()] == ["8"]
+
+
+def test_backfill_empties_days_that_orders_left(spark):
+    run = fresh_dir(spark, "test-backfill")
+    _land_changes(spark, f"{run}/in/change_entries.parquet", [(1, 1, "INSERT", _order("7", 1))])
+    loads.order_backfill(spark, f"{run}/in", f"{run}/orders", f"{run}/bad")
+    _land_changes(spark, f"{run}/in/change_entries.parquet", [(2, 2, "INSERT", _order("7", 3))])
+    table = loads.order_backfill(spark, f"{run}/in", f"{run}/orders", f"{run}/bad").collect()
+    assert [(r["id"], r["create_date"]) for r in table] == [("7", dt.date(2024, 1, 3))]
 
 
 def test_replaying_the_same_input_changes_nothing(spark):
@@ -108,21 +163,3 @@ def test_stream_in_another_zone_equals_batch(spark, small_dir):
     streamed = read_dau_table(spark, f"{run}/dau")
     batch = su.dau_rows(su.valid_startups(read_startup_messages(spark, small_dir), zone))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-
-
-def test_late_rows_reporter_adds_up_drops_per_query():
-    from types import SimpleNamespace
-
-    from storepulse.streaming.common import LateRowsReporter
-
-    def event(batch, drops):
-        ops = [SimpleNamespace(numRowsDroppedByWatermark=d) for d in drops]
-        progress = SimpleNamespace(name="dau", id="q1", batchId=batch, stateOperators=ops,
-                                   eventTime={"watermark": "2024-01-10T09:00:00.000Z"})
-        return SimpleNamespace(progress=progress)
-
-    reporter = LateRowsReporter()
-    reporter.onQueryProgress(event(0, [0]))
-    reporter.onQueryProgress(event(1, [2, 1]))
-    reporter.onQueryProgress(event(2, [None]))
-    assert reporter.dropped == {"dau": 3}
