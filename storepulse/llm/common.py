@@ -45,7 +45,8 @@ def dense_index(df: DataFrame, name: str, label: str) -> DataFrame:
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy(part.alias("_part")).count()
                .select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset")))
-    return (rows.withColumn("_part", part).join(offsets, "_part")
+    # one small row for each partition: broadcast, so that the rows themselves stay where they are
+    return (rows.withColumn("_part", part).join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + within).drop("_part", "_offset", "_row"))
 
 
