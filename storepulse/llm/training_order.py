@@ -108,10 +108,11 @@ def write_training_order(sequences: DataFrame, path: str, key: int = 1, shard_re
     in its shard) and the other columns.
     """
     numbered = dense_index(sequences, "_number", "training-sequences")
-    ordered = numbered.withColumn("slot", slot_of(F.col("_number"), max(numbered.count(), 1), key)) \
+    total = max(numbered.count(), 1)
+    ordered = numbered.withColumn("slot", slot_of(F.col("_number"), total, key)) \
         .withColumn("shard", F.floor(F.col("slot") / shard_records))
     (ordered.select("shard", "slot", F.col("record").cast("string").alias("value"))
-     .repartition("shard").sortWithinPartitions("shard", "slot").drop("slot")
+     .repartitionByRange(-(-total // shard_records), "shard").sortWithinPartitions("shard", "slot").drop("slot")
      .write.partitionBy("shard").text(path, lineSep="\n"))
     return ordered.select("slot", "shard", (F.col("slot") % shard_records).alias("position"),
                           *(c for c in sequences.columns if c != "record"))
