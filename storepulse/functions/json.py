@@ -63,6 +63,13 @@ def string_member(parsed: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(m) == "STRING", F.variant_get(m, "$", "string"))
 
 
+def integer_member(parsed: Column, name: str) -> Column:
+    """A member's value when it is a JSON integer, as BIGINT; quoted numbers
+    and fractions are null."""
+    m = member(parsed, name)
+    return F.when(F.schema_of_variant(m) == "BIGINT", F.variant_get(m, "$", "bigint"))
+
+
 def epoch_millis_member(parsed: Column, name: str) -> Column:
     """A member holding epoch milliseconds as an integral JSON number or a
     string of digits, as BIGINT; null for anything else (fractions,

@@ -40,6 +40,14 @@ def flatten_rows(entries: DataFrame, *keep: str) -> DataFrame:
             .select(*cols, (F.col("_pos") + 1).cast("int").alias("row_pos"), "after"))
 
 
+def changed_images(entries: DataFrame, *keep: str) -> DataFrame:
+    """One row per changed row with both images: ``seq``, 1-based ``row_pos``,
+    ``before`` and ``after``."""
+    cols = ["seq", *keep]
+    return (entries.select(*cols, F.posexplode("rows").alias("_pos", "_row"))
+            .select(*cols, (F.col("_pos") + 1).cast("int").alias("row_pos"), "_row.before", "_row.after"))
+
+
 def last_values(image: Column) -> Column:
     """The image without entries whose name repeats later: a repeated name
     keeps its last value."""

@@ -567,6 +567,145 @@ SELECT CAST(order_detail_id AS VARCHAR) AS order_detail_id, CAST(order_id AS VAR
 FROM sale
 """
 
+PAGE_FLOW_SQL = f"""
+WITH {REQUESTS_CTE.strip()},
+moves AS (
+    SELECT CAST(log_text->>'$.pgid' AS BIGINT) AS pgid, CAST(log_text->>'$.npgid' AS BIGINT) AS npgid,
+        CASE WHEN json_type(log_text, '$.mid') = 'VARCHAR' THEN nullif(log_text->>'$.mid', '') END AS mid
+    FROM outcomes
+    WHERE topic = 'event' AND json_type(log_text, '$.pgid') IN ('BIGINT', 'UBIGINT')
+      AND json_type(log_text, '$.npgid') IN ('BIGINT', 'UBIGINT')
+)
+SELECT pgid, npgid, count(*) AS moves, count(DISTINCT mid) AS devices,
+    count(*) / CAST(sum(count(*)) OVER (PARTITION BY pgid) AS DOUBLE) AS share
+FROM moves GROUP BY pgid, npgid
+"""
+
+LAUNCH_VISITS_SQL = f"""
+WITH {REQUESTS_CTE.strip()},
+device_logs AS (
+    SELECT seq, received_at, topic, log_text->>'$.mid' AS mid,
+        CASE WHEN json_type(log_text, '$.itemid') IN ('BIGINT', 'UBIGINT') THEN log_text->>'$.itemid' END AS item
+    FROM outcomes
+    WHERE topic IS NOT NULL AND json_type(log_text, '$.mid') = 'VARCHAR' AND log_text->>'$.mid' <> ''
+),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE topic = 'startup') OVER (PARTITION BY mid ORDER BY received_at, seq) AS visit
+    FROM device_logs
+)
+SELECT max(seq) FILTER (WHERE topic = 'startup') AS seq, mid,
+    max(received_at) FILTER (WHERE topic = 'startup') AS started_at,
+    count(*) FILTER (WHERE topic = 'event') AS events,
+    count(DISTINCT item) FILTER (WHERE topic = 'event') AS items, max(received_at) AS last_at
+FROM numbered WHERE visit > 0 GROUP BY mid, visit
+"""
+
+BRAND_REPEAT_BUYERS_SQL = f"""
+WITH {ORDER_ROWS_CTE.strip()},
+per_user AS (
+    SELECT s.tm_id, o.user_id, count(DISTINCT o.id) AS n
+    FROM order_details d JOIN skus s ON s.id = d.sku_id JOIN orders o ON o.id = CAST(d.order_id AS VARCHAR)
+    WHERE o.user_id <> '' GROUP BY ALL
+)
+SELECT tm_id, count(*) AS buyers, count(*) FILTER (WHERE n > 1) AS repeat_buyers,
+    count(*) FILTER (WHERE n > 1) / CAST(count(*) AS DOUBLE) AS repeat_rate
+FROM per_user GROUP BY tm_id
+"""
+
+BUYER_CONVERSION_DAILY_SQL = f"""
+WITH {VALID_STARTUPS_CTE.strip()}, {ORDER_ROWS_CTE.strip()},
+active AS (SELECT DISTINCT log_date AS day, uid AS person FROM valid WHERE uid <> ''),
+bought AS (SELECT DISTINCT create_date AS day, user_id AS person FROM orders WHERE user_id <> '')
+SELECT COALESCE(a.day, b.day) AS day, count(a.person) AS active_users, count(b.person) AS buyers,
+    count(CASE WHEN b.person IS NOT NULL THEN a.person END) AS active_buyers,
+    count(CASE WHEN b.person IS NOT NULL THEN a.person END) / CAST(nullif(count(a.person), 0) AS DOUBLE) AS conversion
+FROM active a FULL JOIN bought b ON a.day = b.day AND a.person = b.person GROUP BY 1
+"""
+
+ORDER_STATUS_CHANGES_SQL = f"""
+WITH {ORDER_ROWS_CTE.strip()},
+updates AS (
+    SELECT executed_at, unnest("rows").before AS before, unnest("rows").after AS after
+    FROM entries WHERE entry_type = 'ROWDATA' AND table_name = 'order_info' AND operation = 'UPDATE'
+),
+changed AS (
+    SELECT CAST(executed_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT {_image('id')}) AS n FROM updates
+    WHERE {_image('id')} <> ''
+      AND {_image('order_status').replace('after', 'before')} IS DISTINCT FROM {_image('order_status')}
+    GROUP BY 1
+),
+amounts AS (SELECT create_date AS day, CAST(sum(amount) AS DOUBLE) AS order_amount FROM orders GROUP BY 1)
+SELECT day, COALESCE(n, 0) AS changed_orders, order_amount FROM changed FULL JOIN amounts USING (day)
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH {ORDER_ROWS_CTE.strip()},
+payment_rows AS (
+    SELECT seq, unnest("rows").after AS after, generate_subscripts("rows", 1) AS row_pos
+    FROM entries WHERE entry_type = 'ROWDATA' AND table_name = 'payment_info' AND operation = 'INSERT'
+),
+payments AS (
+    SELECT seq, row_pos, {_image('id')} AS id, {_image('order_id')} AS order_id,
+        TRY_CAST(nullif(trim({_image('total_amount')}), '') AS DECIMAL(18,2)) AS amount
+    FROM payment_rows
+),
+latest AS (
+    SELECT * FROM payments WHERE id <> '' AND order_id <> '' AND amount IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, row_pos DESC) = 1
+),
+paid AS (SELECT order_id, count(*) AS n, sum(amount) AS total FROM latest GROUP BY order_id)
+SELECT COALESCE(o.id, p.order_id) AS order_id, o.amount AS order_amount, COALESCE(p.n, 0) AS payments,
+    COALESCE(p.total, 0) AS paid_amount,
+    CASE WHEN o.id IS NULL THEN 'no_order' WHEN p.n IS NULL THEN 'unpaid'
+         WHEN o.amount = p.total THEN 'paid' ELSE 'mismatch' END AS outcome
+FROM orders o FULL JOIN paid p ON o.id = p.order_id
+"""
+
+ORDER_MIRROR_SQL = f"""
+WITH entries AS (SELECT DISTINCT ON (seq) * FROM change_entries),
+images AS (
+    SELECT seq, executed_at, operation, unnest("rows").before AS before, unnest("rows").after AS after,
+        generate_subscripts("rows", 1) AS row_pos
+    FROM entries WHERE entry_type = 'ROWDATA' AND table_name = 'order_info'
+),
+changes AS (
+    SELECT *, {_image('id')} AS id, false AS gone FROM images WHERE operation IN ('INSERT', 'UPDATE')
+    UNION ALL
+    SELECT *, {_image('id').replace('after', 'before')} AS id, true FROM images
+    WHERE operation = 'DELETE' OR operation = 'UPDATE' AND {_image('id')} <> ''
+      AND {_image('id').replace('after', 'before')} <> {_image('id')}
+),
+latest AS (
+    SELECT * FROM changes WHERE id <> ''
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, row_pos DESC) = 1
+),
+fields AS (
+    SELECT {", ".join(f"{_image(f)} AS {f}" for f in _ORDER_FIELDS)}, executed_at AS changed_at
+    FROM latest WHERE NOT gone
+)
+SELECT id, consignee, substr(consignee_tel, 1, 3) || '****' || substr(consignee_tel, 8) AS consignee_tel,
+    total_amount, order_status, user_id, payment_way, delivery_address, order_comment, out_trade_no, trade_body,
+    create_time, operate_time, expire_time, tracking_no, parent_order_id, img_url, province_id, changed_at
+FROM fields
+"""
+
+LIVE_DASHBOARD_SQL = f"""
+WITH {REQUESTS_CTE.strip()}, {ORDER_ROWS_CTE.strip()},
+starts AS (
+    SELECT log_date AS day, log_text->>'$.mid' AS mid, min(received_at) AS first_at FROM outcomes
+    WHERE topic = 'startup' AND json_type(log_text, '$.mid') = 'VARCHAR' AND log_text->>'$.mid' <> ''
+    GROUP BY ALL
+),
+devices AS (
+    SELECT day, strftime(first_at AT TIME ZONE 'UTC', '%H') AS hour, count(*) AS dau FROM starts GROUP BY ALL
+),
+amounts AS (
+    SELECT create_date AS day, create_hour AS hour, CAST(sum(amount) AS DOUBLE) AS order_amount FROM orders GROUP BY ALL
+)
+SELECT day, hour, COALESCE(dau, 0) AS dau, COALESCE(order_amount, 0) AS order_amount
+FROM devices FULL JOIN amounts USING (day, hour)
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> oracle SQL, for the queries SQL can state."""
@@ -626,4 +765,12 @@ def oracle_queries() -> dict[str, str]:
         "sale_detail": SALE_DETAIL_SQL,
         "event_counts_daily": EVENT_COUNTS_DAILY_SQL,
         "device_retention": DEVICE_RETENTION_SQL,
+        "page_flow": PAGE_FLOW_SQL,
+        "launch_visits": LAUNCH_VISITS_SQL,
+        "brand_repeat_buyers": BRAND_REPEAT_BUYERS_SQL,
+        "buyer_conversion_daily": BUYER_CONVERSION_DAILY_SQL,
+        "order_status_changes": ORDER_STATUS_CHANGES_SQL,
+        "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
+        "order_mirror": ORDER_MIRROR_SQL,
+        "live_dashboard": LIVE_DASHBOARD_SQL,
     }
