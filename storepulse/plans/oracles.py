@@ -436,7 +436,7 @@ REQUESTS_CTE = """
 requests AS (
     SELECT DISTINCT ON (seq) seq, received_at, remote_addr, body FROM log_requests
 ),
-fields AS (
+form_fields AS (
     SELECT seq, received_at, remote_addr, body,
         list_filter(string_split(body, '&'), lambda f: split_part(f, '=', 1) = 'logString') AS hits
     FROM requests
@@ -447,7 +447,7 @@ logs AS (
             CASE WHEN strpos(hits[1], '=') > 0
                  THEN url_decode(replace(substr(hits[1], strpos(hits[1], '=') + 1), '+', ' ')) ELSE '' END
         END AS log_text
-    FROM fields
+    FROM form_fields
 ),
 checked_logs AS (
     SELECT *,

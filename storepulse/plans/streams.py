@@ -18,7 +18,9 @@ from ..streaming.cdc import ORDER_TOPIC, start_cdc_extract
 from ..streaming.collector import start_collector
 from ..streaming.common import await_all
 from ..streaming.dau import start_dau_stream
+from ..streaming.mirror import read_order_mirror, start_order_mirror
 from ..streaming.orders import start_order_stream
+from ..streaming.service import hourly_figures, run_service
 from .loads import read_dau_table, read_order_table
 
 
@@ -100,3 +102,19 @@ def dau_late_rows(spark: SparkSession, base_dir: str, late_hours: int = 24) -> D
     return spark.read.parquet(f"{run}/late").groupBy("log_date").agg(
         F.sum("startups").alias("startups"), F.sum("late_rows").alias("late_rows"),
         F.max("max_delay_ms").alias("max_delay_ms"))
+
+
+def order_mirror(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the job that copies the shop's order table; the orders that exist now."""
+    run = fresh_dir(spark, "order-mirror")
+    start_order_mirror(spark, base_dir, f"{run}/orders", f"{run}/checkpoint",
+                       glob=_glob("change_entries")).awaitTermination()
+    return read_order_mirror(spark, f"{run}/orders")
+
+
+def live_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run every job of the service, joined by its topics; the dashboard's
+    devices and order amount per day and hour from the two stored tables."""
+    run = fresh_dir(spark, "service")
+    run_service(spark, base_dir, base_dir, run, _glob("log_requests"), _glob("change_entries"))
+    return hourly_figures(spark, run)

@@ -57,16 +57,22 @@ def read_topic(spark: SparkSession, location: str, topic: str, fmt: str = "files
 
 def read_topic_stream(spark: SparkSession, location: str, topic: str, fmt: str = "files",
                       options: dict | None = None, max_files: int | None = None,
-                      starting: str = "latest") -> DataFrame:
-    """One topic as a streaming DataFrame.  A new consumer starts at
-    ``starting`` ('latest' or 'earliest' for Kafka); afterwards the
-    checkpoint's saved positions decide.  A folder topic always starts with
-    the files already there."""
+                      starting: str = "earliest") -> DataFrame:
+    """One topic as a stream of key, value, topic and each record's position
+    (``partition``, ``offset``) and append time (``timestamp``).
+
+    In a folder topic the file stands for the partition, the row in it for the
+    offset, and the file's time for the append time.  A new consumer of a Kafka
+    topic starts at ``starting`` ('earliest' or 'latest'), one of a folder topic
+    with the files already there; afterwards the checkpoint decides."""
     if fmt == "kafka":
         raw = (spark.readStream.format("kafka").options(**(options or {}))
                .option("subscribe", topic).option("startingOffsets", starting).load())
-        return raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic")
+        return raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
+                          "partition", "offset", "timestamp")
     reader = spark.readStream.schema(RECORD)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(location).where(F.col("topic") == topic).select("key", "value", "topic")
+    return reader.parquet(location).where(F.col("topic") == topic).select(
+        "key", "value", "topic", F.hash("_metadata.file_name").alias("partition"),
+        F.col("_metadata.row_index").alias("offset"), F.col("_metadata.file_modification_time").alias("timestamp"))

@@ -78,20 +78,25 @@ def refresh_hourly(spark: SparkSession, dau_table: DataFrame, hourly_target: str
     replace_partitions(spark, counts.select("log_hour", "dau", "log_date"), "log_date", hourly_target, set(days))
 
 
-def dated_startups(spark: SparkSession, source: str, zone: str, glob: str | None, max_files: int | None) -> DataFrame:
-    """The startup topic as a stream of parsed messages with their log date and hour."""
-    parsed = su.parse_startups(file_stream(spark, source, STARTUP_MESSAGES, glob, max_files))
+def dated_startups(messages: DataFrame, zone: str) -> DataFrame:
+    """Startup messages parsed, with their log date and hour."""
+    parsed = su.parse_startups(messages)
     return (parsed.withColumn("log_date", epoch_millis_date(F.col("ts"), zone))
             .withColumn("log_hour", epoch_millis_hour(F.col("ts"), zone)))
 
 
-def start_dau_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+def start_dau_stream(spark: SparkSession, source: str | None, target: str, checkpoint: str,
                      quarantine: str | None = None, zone: str = "UTC", trigger: dict | None = None,
                      glob: str | None = None, max_files: int | None = None, hourly_target: str | None = None,
                      sink=None, merge_table: str | None = None, late_report: str | None = None,
-                     late_hours: int = 24) -> list[StreamingQuery]:
-    """Start the DAU job; returns its queries (the upsert and the quarantine)."""
-    parsed = dated_startups(spark, source, zone, glob, max_files)
+                     late_hours: int = 24, messages: DataFrame | None = None) -> list[StreamingQuery]:
+    """Start the DAU job; returns its queries (the upsert and the quarantine).
+
+    It reads the startup messages landed as files in ``source``, or
+    ``messages``, a stream from ``read_topic_stream``."""
+    if messages is None:
+        messages = file_stream(spark, source, STARTUP_MESSAGES, glob, max_files)
+    parsed = dated_startups(messages, zone)
     sink = sink or DauSink(target, hourly_target, merge_table, late_report, late_hours)
     queries = [(parsed.writeStream.option("checkpointLocation", f"{checkpoint}/dau")
                 .trigger(**trigger_of(trigger)).foreachBatch(sink).start())]
@@ -161,5 +166,6 @@ def start_first_batch_wins(spark: SparkSession, source: str, target: str, checkp
                            counts: str | None = None, zone: str = "UTC", trigger: dict | None = None,
                            glob: str | None = None, max_files: int | None = None, sink=None) -> StreamingQuery:
     """Start the batch-by-batch DAU load (first batch wins) over landed startups."""
-    return (dated_startups(spark, source, zone, glob, max_files).writeStream.option("checkpointLocation", f"{checkpoint}/first-batch")
+    messages = file_stream(spark, source, STARTUP_MESSAGES, glob, max_files)
+    return (dated_startups(messages, zone).writeStream.option("checkpointLocation", f"{checkpoint}/first-batch")
             .trigger(**trigger_of(trigger)).foreachBatch(sink or FirstBatchWinsSink(target, counts)).start())

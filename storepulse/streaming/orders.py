@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import changes as ch
 from ..operators import orders as od
 from ..operators.upsert import merge_upsert, replace_partitions, table_exists
 from ..plans.loads import ORDER_STORED, ORDER_VERSION, upsert_orders
-from ..sources.tables import CHANGE_ENTRIES
+from ..sources.tables import CHANGE_ENTRIES, ORDER_COLUMNS
 from .common import file_stream, trigger_of
 
 
@@ -29,6 +29,15 @@ def checked_inserts(entries: DataFrame) -> DataFrame:
     return od.check_orders(od.order_fields(ch.order_insert_rows(entries, dedup=False)))
 
 
+def checked_messages(messages: DataFrame) -> DataFrame:
+    """Orders from the order topic with their checks.  The key ``seq:row_pos``
+    says which version of an order is the latest."""
+    fields = F.from_json("value", StructType([StructField(c, StringType()) for c in ORDER_COLUMNS]))
+    version = F.split("key", ":")
+    return od.check_orders(messages.select(version[0].cast("bigint").alias("seq"), version[1].cast("int").alias("row_pos"),
+                                           fields.alias("order")).select("seq", "row_pos", "order.*"))
+
+
 def refresh_hourly_amounts(spark: SparkSession, order_table: DataFrame, hourly_target: str, days: list) -> None:
     """Recount orders and amount per (create_date, create_hour) for ``days``
     from the order table and replace those days in the result table; a day
@@ -87,14 +96,18 @@ class OrderSink:
         return found.join(held.where(F.col("batch") < batch_id).select("seq", "row_pos"), ["seq", "row_pos"], "left_anti")
 
 
-def start_order_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+def start_order_stream(spark: SparkSession, source: str | None, target: str, checkpoint: str,
                        quarantine: str | None = None, trigger: dict | None = None,
                        glob: str | None = None, max_files: int | None = None,
                        hourly_target: str | None = None, sink=None,
-                       merge_table: str | None = None) -> StreamingQuery:
-    """Start the order job over a folder of landed change entries."""
-    entries = file_stream(spark, source, CHANGE_ENTRIES, glob, max_files)
+                       merge_table: str | None = None, messages: DataFrame | None = None) -> StreamingQuery:
+    """Start the order job over the change entries landed in ``source``, or
+    over ``messages``, a stream of the order topic from ``read_topic_stream``."""
+    if messages is None:
+        checked = checked_inserts(file_stream(spark, source, CHANGE_ENTRIES, glob, max_files))
+    else:
+        checked = checked_messages(messages)
     sink = sink or OrderSink(target, quarantine, hourly_target, merge_table)
-    return (checked_inserts(entries).writeStream
+    return (checked.writeStream
             .option("checkpointLocation", f"{checkpoint}/orders")
             .trigger(**trigger_of(trigger)).foreachBatch(sink).start())

@@ -16,7 +16,9 @@ from storepulse.streaming.cdc import start_cdc_extract
 from storepulse.streaming.collector import start_collector
 from storepulse.streaming.common import await_all
 from storepulse.streaming.dau import start_dau_stream
+from storepulse.streaming.mirror import read_order_mirror, start_order_mirror
 from storepulse.streaming.orders import start_order_stream
+from storepulse.streaming.service import hourly_figures, run_service
 
 
 def _ms(day: int, hh: int) -> int:
@@ -163,3 +165,46 @@ def test_stream_in_another_zone_equals_batch(spark, small_dir):
     streamed = read_dau_table(spark, f"{run}/dau")
     batch = su.dau_rows(su.valid_startups(read_startup_messages(spark, small_dir), zone))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def _image(**values):
+    return [{"name": k, "value": v} for k, v in values.items()]
+
+
+def test_mirror_follows_updates_and_deletes_in_any_order(spark):
+    run = fresh_dir(spark, "test-mirror")
+    born = "2024-01-01 10:00:00"
+    old = _image(id="1", order_status="unpaid", create_time=born, consignee_tel="13800001111")
+    paid = _image(id="1", order_status="paid", create_time="2024-01-02 9:00:00", consignee_tel="13800001111")
+    two, three = _image(id="2", create_time=born), _image(id="3", create_time=born)
+    batches = [
+        [(5, 5, "UPDATE", [{"before": old, "after": paid}]), (6, 6, "DELETE", [{"before": two, "after": []}])],
+        # older changes that arrive late lose, also against a deletion
+        [(1, 1, "INSERT", [{"before": [], "after": old}, {"before": [], "after": two}])],
+        [(2, 2, "INSERT", [{"before": [], "after": three}]), (6, 6, "DELETE", [{"before": two, "after": []}])],
+        # order 3 becomes order 4; changes without an id are left out
+        [(7, 7, "UPDATE", [{"before": three, "after": _image(id="4", create_time="soon")}]),
+         (8, 8, "INSERT", [{"before": [], "after": _image(id="", create_time=born)}])],
+    ]
+    for entries in batches:
+        _land_changes(spark, f"{run}/in", entries)
+        start_order_mirror(spark, f"{run}/in", f"{run}/orders", f"{run}/cp", max_files=1).awaitTermination()
+    rows = {r["id"]: r for r in read_order_mirror(spark, f"{run}/orders").collect()}
+    assert sorted(rows) == ["1", "4"]
+    assert (rows["1"]["order_status"], rows["1"]["consignee_tel"]) == ("paid", "138****1111")
+    assert rows["4"]["create_time"] == "soon" and rows["4"]["changed_at"] == dt.datetime(2024, 1, 5, 7)
+
+
+def test_service_takes_up_what_is_new(spark):
+    run = fresh_dir(spark, "test-service")
+    for seq, hour, mid in [(1, 12, "a"), (2, 9, "a"), (3, 9, "b"), (1, 12, "a")]:
+        log = f'logString={{"type":"startup","mid":"{mid}","ts":5}}'
+        row = (seq, dt.datetime(2024, 1, 5, hour), "10.0.0.1", "agent", "form", log)
+        spark.createDataFrame([row], LOG_REQUESTS).coalesce(1).write.mode("append").parquet(f"{run}/logs")
+        # order 7 moves from the first to the second day once
+        _land_changes(spark, f"{run}/changes", [(seq, 1, "INSERT", _order("7", min(seq, 2)))])
+        run_service(spark, f"{run}/logs", f"{run}/changes", f"{run}/service")
+    day = lambda n: dt.date(2024, 1, n)
+    assert sorted(map(tuple, hourly_figures(spark, f"{run}/service").collect())) == [
+        (day(2), "10", 0, 5.0), (day(5), "09", 2, 0.0)]
+    assert [tuple(r) for r in hourly_figures(spark, f"{run}/service", [day(5)]).collect()] == [(day(5), "09", 2, 0.0)]
