@@ -76,6 +76,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--merge-table", default=None,
                    help="catalog table with row-level MERGE to upsert into instead of --target")
 
+    p = streaming("order-mirror", "copy of the shop's order table with updates and deletes")
+    p.add_argument("--target", required=True)
+
+    p = sub.add_parser("service", help="run every job over what is new, joined by their topics")
+    p.add_argument("--logs", required=True, help="folder of landed collector requests")
+    p.add_argument("--changes", required=True, help="folder of landed change entries")
+    p.add_argument("--folder", required=True, help="folder of the topics, tables and checkpoints")
+
     for name, help_text in [("dau-backfill", "rebuild the DAU table"), ("order-backfill", "rebuild the order table"),
                             ("sale-detail", "build the sale-detail table")]:
         p = sub.add_parser(name, help=help_text)
@@ -121,6 +129,13 @@ def run(spark: SparkSession, args) -> None:
         await_all([start_order_stream(spark, args.source, args.target, args.checkpoint, args.quarantine,
                                       _trigger(args), args.glob, args.max_files, args.hourly_target,
                                       merge_table=args.merge_table)])
+    elif args.job == "order-mirror":
+        from .streaming.mirror import start_order_mirror
+        await_all([start_order_mirror(spark, args.source, args.target, args.checkpoint, _trigger(args), args.glob,
+                                      args.max_files)])
+    elif args.job == "service":
+        from .streaming.service import run_service
+        run_service(spark, args.logs, args.changes, args.folder)
     elif args.job == "dau-backfill":
         from .plans.loads import dau_backfill
         dau_backfill(spark, args.input, args.target, args.quarantine, args.zone)

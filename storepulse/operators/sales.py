@@ -18,6 +18,8 @@ from ..functions.text import contains_all_tokens
 
 SALE_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age",
                 "user_level", "sku_price", "sku_name", "sku_tm_id", "dt"]
+#: Columns that the stored sale-detail table holds as text.
+TEXT_IDS = ["order_detail_id", "order_id", "user_id", "sku_id", "sku_tm_id"]
 
 BANDS = ["under_20", "20_to_30", "over_30"]
 UNKNOWN = "unknown"
@@ -61,9 +63,7 @@ def sale_rows(lines: DataFrame, orders: DataFrame, users: DataFrame, skus: DataF
 
 def as_text_ids(rows: DataFrame) -> DataFrame:
     """The sale-detail table's text form of the four ids and the brand."""
-    return rows.select(*[F.col(c).cast("string").alias(c) if c in
-                         ("order_detail_id", "order_id", "user_id", "sku_id", "sku_tm_id") else F.col(c)
-                         for c in SALE_COLUMNS])
+    return rows.select(*[F.col(c).cast("string").alias(c) if c in TEXT_IDS else F.col(c) for c in SALE_COLUMNS])
 
 
 def keyword_matches(rows: DataFrame, date: dt.date, keyword: str | None) -> DataFrame:

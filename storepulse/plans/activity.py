@@ -62,17 +62,17 @@ def dau_incremental(spark: SparkSession, base_dir: str, seconds: int = BATCH_SEC
 
 def dau_filter_counts(spark: SparkSession, base_dir: str, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Per micro-batch: valid startups in, those not seen before, and the
-    distinct new (log_date, mid) keys kept."""
-    batched = _batched(spark, base_dir, seconds).select("batch_start", "log_date", "mid")
-    firsts = su.first_batch_per_key(batched)
-    tagged = batched.join(firsts, ["log_date", "mid"])
-    counts = (tagged.groupBy("batch_start")
-              .agg(F.count(F.lit(1)).alias("rows_in"),
-                   F.count(F.when(F.col("batch_start") == F.col("first_batch"), 1)).alias("rows_unseen")))
-    kept = firsts.groupBy(F.col("first_batch").alias("batch_start")).agg(F.count(F.lit(1)).alias("rows_kept"))
-    return (counts.join(kept, "batch_start", "left")
-            .select("batch_start", "rows_in", "rows_unseen",
-                    F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept")))
+    distinct new (log_date, mid) keys kept.
+
+    Startups are counted per batch and device first, so a device's first batch
+    is found among its batches and not among all of its messages."""
+    per_device = (_batched(spark, base_dir, seconds).groupBy("batch_start", "log_date", "mid")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    first = F.min("batch_start").over(Window.partitionBy("log_date", "mid"))
+    tagged = per_device.withColumn("unseen", F.col("batch_start") == first)
+    return tagged.groupBy("batch_start").agg(
+        F.sum("n").alias("rows_in"), F.coalesce(F.sum(F.when(F.col("unseen"), F.col("n"))), F.lit(0)).alias("rows_unseen"),
+        F.count_if("unseen").alias("rows_kept"))
 
 
 def dau_total(spark: SparkSession, base_dir: str, date=None, dau_table: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Dashboard reports: daily totals and hourly today-against-yesterday series.
 
 The date defaults to the latest day with data; pass ``date`` for any other.
+With ``dau_table`` and ``order_table`` the figures come from the stored tables,
+of which a report on one date reads that date's partitions only.
 """
 
 from __future__ import annotations
@@ -19,28 +21,27 @@ TILES = [(1, "dau", "Daily active devices"), (2, "new_mid", "New devices"), (3,
 METRICS = ("dau", "order_amount")
 
 
-def daily_totals(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
+def daily_totals(spark: SparkSession, base_dir: str, date=None, dau_table: str | None = None,
+                 order_table: str | None = None) -> DataFrame:
     """Three ordered rows for a date: DAU, new devices and order amount
     (null when the date has no orders)."""
-    valid = startups(spark, base_dir).select("log_date", "mid")
-    day = report_date(date, valid, "log_date")
-    per_device = valid.groupBy("mid").agg(
+    active = (dau(spark, base_dir, table=dau_table) if dau_table else startups(spark, base_dir)).select("log_date", "mid")
+    day = report_date(date, active, "log_date")
+    per_device = active.groupBy("mid").agg(
         F.min("log_date").alias("first_date"),
         F.max(F.col("log_date") == F.lit(day)).alias("active"))
-    devices = per_device.agg(
-        F.count(F.when(F.col("active"), 1)).cast("double").alias("dau"),
-        F.count(F.when(F.col("first_date") == F.lit(day), 1)).cast("double").alias("new_mid"))
-    amount = (orders(spark, base_dir, ["create_date", "total_amount"])
+    devices = per_device.agg(F.count_if("active").cast("double").alias("dau"),
+                             F.count_if(F.col("first_date") == F.lit(day)).cast("double").alias("new_mid"))
+    amount = (orders(spark, base_dir, ["create_date", "total_amount"], order_table)
               .where(F.col("create_date") == F.lit(day))
               .agg(F.sum("total_amount").cast("double").alias("order_amount")))
-    tiles = {tid: (pos, name) for pos, tid, name in TILES}
 
-    def tile(df: DataFrame, tid: str) -> DataFrame:
-        pos, name = tiles[tid]
-        return df.select(F.lit(pos).alias("position"), F.lit(tid).alias("id"), F.lit(name).alias("name"),
-                         F.col(tid).alias("value"))
+    def tiles(totals: DataFrame) -> DataFrame:
+        return totals.select(F.inline(F.array(*[
+            F.struct(F.lit(position).alias("position"), F.lit(tile).alias("id"), F.lit(name).alias("name"),
+                     F.col(tile).alias("value")) for position, tile, name in TILES if tile in totals.columns])))
 
-    return tile(devices, "dau").unionByName(tile(devices, "new_mid")).unionByName(tile(amount, "order_amount"))
+    return tiles(devices).unionByName(tiles(amount))
 
 
 def _dau_rows(spark: SparkSession, base_dir: str, days: list) -> DataFrame:
@@ -72,21 +73,24 @@ def order_amount_vs_yesterday(spark: SparkSession, base_dir: str, date=None,
         "hour", F.col("today").cast("double"), F.col("yesterday").cast("double"))
 
 
-def _hourly(spark: SparkSession, base_dir: str, date) -> tuple[DataFrame, DataFrame, object]:
-    valid = startups(spark, base_dir)
-    day = report_date(date, valid, "log_date")
-    dau = (su.dau_rows(valid.where(F.col("log_date") == F.lit(day)))
-           .groupBy(F.col("log_hour").alias("hour")).agg(F.count(F.lit(1)).alias("dau")))
-    amount = (orders(spark, base_dir, ["create_date", "create_hour", "total_amount"])
+def _hourly(spark: SparkSession, base_dir: str, date, dau_table: str | None,
+            order_table: str | None) -> tuple[DataFrame, DataFrame]:
+    rows = dau(spark, base_dir, table=dau_table) if dau_table else startups(spark, base_dir)
+    day = report_date(date, rows, "log_date")
+    rows = rows.where(F.col("log_date") == F.lit(day))
+    devices = ((rows if dau_table else su.dau_rows(rows))
+               .groupBy(F.col("log_hour").alias("hour")).agg(F.count(F.lit(1)).alias("dau")))
+    amount = (orders(spark, base_dir, ["create_date", "create_hour", "total_amount"], order_table)
               .where(F.col("create_date") == F.lit(day))
               .groupBy(F.col("create_hour").alias("hour"))
               .agg(F.sum("total_amount").alias("order_amount")))
-    return dau, amount, day
+    return devices, amount
 
 
-def hourly_map(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
+def hourly_map(spark: SparkSession, base_dir: str, date=None, dau_table: str | None = None,
+               order_table: str | None = None) -> DataFrame:
     """Two rows, 'dau' and 'order_amount', each with a map from hour to value."""
-    dau, amount, _ = _hourly(spark, base_dir, date)
+    devices, amount = _hourly(spark, base_dir, date, dau_table, order_table)
     empty = F.create_map().cast("map<string,double>")
 
     def as_map(df: DataFrame, metric: str) -> DataFrame:
@@ -94,13 +98,14 @@ def hourly_map(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
         collected = entries.agg(rp.hours_map(entries, "hour", "v").alias("hours"))
         return collected.select(F.lit(metric).alias("metric"), F.coalesce("hours", empty).alias("hours"))
 
-    return as_map(dau, "dau").unionByName(as_map(amount, "order_amount"))
+    return as_map(devices, "dau").unionByName(as_map(amount, "order_amount"))
 
 
-def hourly_dense(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
+def hourly_dense(spark: SparkSession, base_dir: str, date=None, dau_table: str | None = None,
+                 order_table: str | None = None) -> DataFrame:
     """Both hourly series of a date on the 24-hour axis, zero-filled."""
-    dau, amount, _ = _hourly(spark, base_dir, date)
+    devices, amount = _hourly(spark, base_dir, date, dau_table, order_table)
     axis = rp.hour_axis(spark)
-    joined = axis.join(dau, "hour", "left").join(amount, "hour", "left")
+    joined = axis.join(devices, "hour", "left").join(amount, "hour", "left")
     return joined.select("hour", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"),
                          F.coalesce(F.col("order_amount").cast("double"), F.lit(0.0)).alias("order_amount"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.text import mask_phone
 from ..operators import changes as ch
 from ..operators import orders as od
+from ..session import fresh_dir
 from ..sources.tables import read_change_entries, read_table
 from .common import orders, report_date
 
@@ -63,9 +64,12 @@ def order_date_hour(spark: SparkSession, base_dir: str) -> DataFrame:
                           F.col("create_date").isNotNull().alias("time_ok"))
 
 
-def order_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Inserted orders that cannot be loaded, with the first failing check."""
-    return od.rejects(od.check_orders(_order_rows(spark, base_dir)))
+def order_rejects(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Inserted orders that cannot be loaded, with the first failing check,
+    written to a quarantine folder and read back."""
+    location = quarantine or fresh_dir(spark, "order-rejects")
+    od.rejects(od.check_orders(_order_rows(spark, base_dir))).write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
 
 
 def order_amount_total(spark: SparkSession, base_dir: str, date=None, order_table: str | None = None) -> DataFrame:
@@ -98,8 +102,9 @@ def first_order_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each order is its buyer's first, by create time then id.
 
     Each buyer's first order is found with a grouped ``min`` (partial
-    aggregation keeps a heavy buyer cheap) and joined back, rather than
-    ranking every order of a buyer inside one window partition.
+    aggregation keeps a heavy buyer cheap) and joined back on the order id,
+    which is unique, so neither a heavy buyer nor the orders without a buyer
+    meet in one task.
     """
     table = orders(spark, base_dir, ["user_id", "create_date", "create_hour", "create_time"])
     # Create times compare as written, with the hour padded to two digits.
@@ -107,9 +112,10 @@ def first_order_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     when_key = F.struct(F.col("create_date"), F.col("create_hour"), clock.alias("clock"), F.col("id"))
     keyed = table.withColumn("_k", when_key)
     known = F.col("user_id").isNotNull() & (F.col("user_id") != "")
-    firsts = (keyed.where(known).groupBy("user_id").agg(F.min("_k").alias("_first")))
-    flagged = keyed.join(firsts, "user_id", "left")
-    is_first = F.when(known, F.col("_k") == F.col("_first"))
+    firsts = (keyed.where(known).groupBy("user_id").agg(F.min("_k").alias("_first"))
+              .select("_first.id", F.lit(True).alias("_is_first")))
+    flagged = table.select("id", "user_id").join(firsts, "id", "left")
+    is_first = F.when(known, F.coalesce("_is_first", F.lit(False)))
     return flagged.select("id", "user_id", is_first.alias("is_first"))
 
 

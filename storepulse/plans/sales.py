@@ -19,8 +19,12 @@ from .common import orders, report_date
 DEFAULT_PAGE_SIZE = 20
 
 
-def sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sale rows with numeric ids, computed from the raw inputs."""
+def sales(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Sale rows with numeric ids: read from ``table``, a stored sale-detail
+    table, when given, else computed from the raw inputs."""
+    if table is not None:
+        stored = spark.read.parquet(table).select(*sa.SALE_COLUMNS)
+        return stored.withColumns({c: F.col(c).cast("bigint") for c in sa.TEXT_IDS})
     return sa.sale_rows(read_table(spark, base_dir, "order_details"),
                         orders(spark, base_dir, ["user_id", "create_date"]),
                         read_table(spark, base_dir, "user_profiles"),
@@ -40,41 +44,46 @@ def sale_detail(spark: SparkSession, base_dir: str, target: str | None = None) -
     return spark.read.parquet(location).select(*sa.SALE_COLUMNS)
 
 
-def _matches(spark: SparkSession, base_dir: str, date, keyword: str | None) -> DataFrame:
-    rows = sales(spark, base_dir)
+def _matches(spark: SparkSession, base_dir: str, date, keyword: str | None,
+             sale_table: str | None = None) -> DataFrame:
+    rows = sales(spark, base_dir, sale_table)
     day = report_date(date, rows, "dt")
     return sa.keyword_matches(rows, day, keyword)
 
 
-def sale_search(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None) -> DataFrame:
+def sale_search(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
+                sale_table: str | None = None) -> DataFrame:
     """Sale rows of a date whose product name holds every keyword token."""
-    return _matches(spark, base_dir, date, keyword).select("order_detail_id", "sku_name", "dt")
+    return _matches(spark, base_dir, date, keyword, sale_table).select("order_detail_id", "sku_name", "dt")
 
 
-def sale_search_total(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None) -> DataFrame:
+def sale_search_total(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
+                      sale_table: str | None = None) -> DataFrame:
     """Number of matching sale rows (0 when none)."""
-    return _matches(spark, base_dir, date, keyword).agg(F.count(F.lit(1)).alias("total"))
+    return _matches(spark, base_dir, date, keyword, sale_table).agg(F.count(F.lit(1)).alias("total"))
 
 
 def sale_page(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
-              page: int = 1, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+              page: int = 1, size: int = DEFAULT_PAGE_SIZE, sale_table: str | None = None) -> DataFrame:
     """One page of matches in line-id order, numbered from 1."""
-    rows = sa.page_of(_matches(spark, base_dir, date, keyword), page, size)
+    rows = sa.page_of(_matches(spark, base_dir, date, keyword, sale_table), page, size)
     return rows.select("position", *sa.SALE_COLUMNS)
 
 
-def sale_age_bands(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None) -> DataFrame:
+def sale_age_bands(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
+                   sale_table: str | None = None) -> DataFrame:
     """Matches per buyer age band with their share."""
-    return sa.age_bands(_matches(spark, base_dir, date, keyword))
+    return sa.age_bands(_matches(spark, base_dir, date, keyword, sale_table))
 
 
-def sale_gender_split(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None) -> DataFrame:
+def sale_gender_split(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
+                      sale_table: str | None = None) -> DataFrame:
     """Matches per stored buyer gender code with their share."""
-    return sa.gender_split(_matches(spark, base_dir, date, keyword))
+    return sa.gender_split(_matches(spark, base_dir, date, keyword, sale_table))
 
 
 def sale_search_report(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
-                       page: int = 1, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+                       page: int = 1, size: int = DEFAULT_PAGE_SIZE, sale_table: str | None = None) -> DataFrame:
     """The search endpoint's answer in one row: the match count, one page of
     rows, and the age-band and gender statistics.
 
@@ -82,7 +91,7 @@ def sale_search_report(spark: SparkSession, base_dir: str, date=None, keyword: s
     aggregate; the arrays are bounded by the page size and the number of
     bands and gender codes.
     """
-    rows = sales(spark, base_dir)
+    rows = sales(spark, base_dir, sale_table)
     day = report_date(date, rows, "dt")
     matches = sa.keyword_matches(rows, day, keyword)
     band_order = F.array_position(F.array(*[F.lit(b) for b in [*sa.BANDS, sa.UNKNOWN]]), F.col("band"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from storepulse.plans import activity, collector, dashboard, loads, orders, sales
+from storepulse.plans import activity, buyers, collector, dashboard, journeys, loads, orders, sales
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -19,7 +19,9 @@ BATCH_QUERIES = [
     dashboard.daily_totals, dashboard.dau_vs_yesterday, dashboard.order_amount_vs_yesterday,
     dashboard.hourly_map, dashboard.hourly_dense, collector.log_ingest, collector.log_stamp,
     collector.log_route_daily_counts, sales.sale_search, sales.sale_page, sales.sale_age_bands,
-    sales.sale_gender_split, sales.sale_search_report,
+    sales.sale_gender_split, sales.sale_search_report, journeys.launch_visits, journeys.page_flow,
+    buyers.brand_repeat_buyers, buyers.buyer_conversion_daily, buyers.order_status_changes,
+    buyers.payment_reconciliation,
 ]
 
 
