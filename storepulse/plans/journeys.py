@@ -51,10 +51,11 @@ def launch_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     start of earlier hours is carried over from one small row per device and hour.
     """
     log = F.col("_log")
-    logs = (_logs(spark, base_dir, "received_at")
-            .select("seq", "received_at", string_member(log, "mid").alias("mid"),
-                    (F.col("topic") == co.STARTUP).alias("is_start"), integer_member(log, "itemid").alias("item"))
-            .where("mid <> ''").dropDuplicates(["seq"])
+    fields = F.struct("received_at", string_member(log, "mid").alias("mid"), (F.col("topic") == co.STARTUP).alias("is_start"),
+                      integer_member(log, "itemid").alias("item"))
+    # The fields travel as one value, so both uses of the logs share a single parse and shuffle.
+    logs = (_logs(spark, base_dir, "received_at").select("seq", fields.alias("log")).where("log.mid <> ''")
+            .groupBy("seq").agg(F.first("log").alias("log")).select("seq", "log.*")
             .withColumn("stretch", interval_start(F.col("received_at"), STRETCH_SECONDS)))
     start = F.when(F.col("is_start"), F.struct("received_at", "seq"))
     so_far = Window.partitionBy("mid", "stretch").orderBy("received_at", "seq").rowsBetween(
