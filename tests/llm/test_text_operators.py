@@ -83,6 +83,22 @@ def test_license_phrases_and_notices(spark):
         assert {(m["line"], m["label"]) for m in found[i]["matches"]} == exact
 
 
+def test_notices_across_lines_and_scattered_words(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software"
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted"
+    filler = " ".join(f"w{i}" for i in range(50))
+    far = f"all {filler} rights {filler} reserved"
+    cases = {mit: [(0, "mit")], bsd: [(0, "bsd")], far: [], f"{far} all rights reserved": [(0, "all-rights-reserved")],
+             "all the rights of the author are reserved": [],
+             f"of\n{mit}\n{bsd}": [(1, "mit"), (3, "bsd")], "Permission\n" + mit[11:]: [(0, "mit")],
+             "All rights reserved\n" * 30: [(i, "all-rights-reserved") for i in range(30)]}
+    # wherever in the text a notice starts, among words that notices use as well
+    cases |= {"to any of " * k + "\n" + mit: [(1, "mit")] for k in range(1, 30)}
+    table = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = license_scan.scan_licenses(table).orderBy("doc_id").collect()
+    assert [[(m["line"], m["label"]) for m in r["matches"]] for r in found] == list(cases.values())
+
+
 def test_url_rules_and_terms(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "a.com", "/x/"), Rule("allow", "w.a.com", "/x/")]
     cases = {"http://A.com/x/1?q#f": ("a.com", "/x/1", "a.com/x/", "block"), "https://w.a.com/x/": ("w.a.com", "/x/", "w.a.com/x/", "allow"),
