@@ -18,6 +18,10 @@ from .common import stage
 #: Each source is dealt into so many slots by a seeded hash of the document id;
 #: some of the slots are taken once more.
 SLOTS = 4096
+#: A slot with more than this share of its source is decided before the others.
+LARGE = 1 / 512
+#: So many choices of slots are compared, each leaving out one more of the first slots.
+TRIES = 32
 
 
 def word_count(text: Column) -> Column:
@@ -52,9 +56,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed:
     ``weights`` has the columns source and weight; null is a source like any
     other.  Returns id, source, size (words), source_size, target, copies (int, at most
     ``max_epochs``) and taken (words, repeats counted) for every row of
-    ``docs``.  A source's taken words miss its target by at most half of one
-    slot (one document in a small source), mostly by much less.  The same documents and
-    seed give the same mix.  Null and empty texts have size 0; sources without
+    ``docs``.  The slots taken once more are chosen to come close to the target:
+    large ones first, then the others in seeded order, each if it still fits.
+    The same documents and seed give the same mix.  Null and empty texts have size 0; sources without
     a weight are not taken.
     """
     # equal rows of one id share a slot; a null id has one as well
@@ -64,27 +68,42 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed:
     by_slot = sized.groupBy("source", "slot").agg(F.sum("size").alias("size"))
     sources = by_slot.groupBy("source").agg(
         F.sum("size").alias("size"), F.sort_array(F.collect_list(F.struct("slot", "size"))).alias("slots"))
+    large = lambda x: x["size"] > F.col("size") * LARGE
+    by_size = F.transform(F.sort_array(F.transform(F.filter("slots", large), lambda x: F.struct(x["size"], x["slot"])), False),
+                          lambda x: F.struct(x["size"].alias("size"), x["slot"].alias("slot")))
+    others = F.transform(F.filter("slots", lambda x: ~large(x)), lambda x: F.struct(x["size"].alias("size"), x["slot"].alias("slot")))
+    sources = sources.withColumn("slots", F.concat(by_size, others))
     of = weights.select(F.col("source").cast("string").alias("of"), F.col("weight").cast("double").alias("weight"))
     weighed = stage(sources.join(of, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "mix-sources")
     plan = water_fill(weighed, max_epochs).withColumn("passes", F.col("target") / F.greatest("size", F.lit(1))) \
         .withColumn("whole", F.floor(F.col("passes") + 1e-9).cast("int"))
-    # take slots in order while they fit, then the one later slot that comes nearest to what is still missing
     plan = plan.withColumn("missing", F.col("target") - F.col("whole") * F.col("size"))
-    start = F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).alias("cut"), F.lit(True).alias("open"))
-    fits = lambda s, x: s["open"] & (s["sum"] + x["size"] <= F.col("missing"))
-    step = lambda s, x: F.struct(
-        F.when(fits(s, x), s["sum"] + x["size"]).otherwise(s["sum"]).alias("sum"),
-        F.when(fits(s, x), x["slot"] + 1).otherwise(s["cut"]).alias("cut"), fits(s, x).alias("open"))
-    plan = plan.withColumn("first", F.aggregate("slots", start, step))
-    off = F.col("missing") - F.col("first.sum")
-    nearest = F.array_min(F.transform(
-        F.filter("slots", lambda x: x["slot"] >= F.col("first.cut")),
-        lambda x: F.struct(F.abs(off - x["size"]).alias("off"), x["slot"].alias("slot"))))
-    plan = plan.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target", "whole",
-                       F.col("first.cut").alias("cut"), F.when(nearest["off"] < off, nearest["slot"]).alias("extra"))
-    again = (F.col("slot") < F.col("cut")) | F.col("slot").eqNullSafe(F.col("extra"))
-    copies = F.least(F.col("whole") + again.cast("int"), F.lit(max_epochs))
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", copies)
+    fits = lambda total, x: (F.col("missing") > 0) & (total + x["size"] <= F.col("missing"))
+    # what fits, and the smallest slot that does not: it is taken as well when that comes nearer
+    start = F.struct(F.lit(0).cast("long").alias("sum"), F.lit(None).cast("struct<size:bigint,slot:int>").alias("next"))
+    step = lambda s, x: F.struct(F.when(fits(s["sum"], x), s["sum"] + x["size"]).otherwise(s["sum"]).alias("sum"),
+                                 F.when(fits(s["sum"], x), s["next"]).otherwise(F.least(s["next"], x)).alias("next"))
+
+    def outcome(skip: Column, s: Column) -> Column:
+        off, over = F.col("missing") - s["sum"], s["sum"] + s["next"]["size"] - F.col("missing")
+        return F.struct(F.least(off, over).alias("off"), skip.alias("skip"),
+                        F.when((over < off) & (F.col("missing") > 0), s["next"]["slot"]).alias("extra"))
+
+    rest = lambda skip: F.slice("slots", skip + 1, F.size("slots"))
+    tries = F.transform(F.sequence(F.lit(0), F.least(F.size("slots"), F.lit(TRIES)) - 1),
+                        lambda skip: F.aggregate(rest(skip), start, step, lambda s: outcome(skip, s)))
+    plan = plan.withColumn("best", F.array_min(tries))
+    none = F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<int>").alias("again"))
+    keep = lambda s, x: F.when(fits(s["sum"], x), F.struct(
+        (s["sum"] + x["size"]).alias("sum"), F.array_append(s["again"], x["slot"]).alias("again"))).otherwise(s)
+    again = F.concat(F.aggregate(rest(F.col("best.skip")), none, keep)["again"], F.array_compact(F.array("best.extra")))
+    plan = plan.withColumn("again", again)
+    # one row per slot, so that a source with most of the documents is joined in many parts
+    copies = lambda slots, more: F.transform(slots, lambda x: F.struct(
+        x.alias("nth"), F.least(F.col("whole") + more, F.lit(max_epochs)).alias("copies")))
+    plan = plan.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target", F.inline(F.concat(
+        copies(F.col("again"), 1), copies(F.array_except("slots.slot", "again"), 0))))
+    return (sized.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("slot") == F.col("nth")))
             .select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))
 

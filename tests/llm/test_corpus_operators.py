@@ -91,6 +91,19 @@ def test_mix_takes_whole_documents_near_the_target(spark):
     assert {r["doc_id"]: r["count"] for r in taken if r["doc_id"] < 600} == {r["doc_id"]: r["copies"] for r in found if r["copies"] and r["doc_id"] < 600}
 
 
+def test_mix_comes_close_with_few_long_documents(spark):
+    sizes = {"a": [900, 700, 410, 300, 150, 80, 40, 20, 10, 5], "b": [5000, *[7] * 300], "c": [1000] * 3, "d": [0, 0, 50]}
+    rows = [(i, "w " * n, source) for i, (source, n) in enumerate((s, n) for s, own in sizes.items() for n in own)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 1.5)], "source string, weight double")
+        found = source_mix.mix_sources(table, weights, seed=seed).collect()
+        off = {s: abs(sum(r["taken"] for r in found if r["source"] == s) - next(r["target"] for r in found if r["source"] == s))
+               for s in sizes}
+        assert off["a"] <= 5 and off["b"] <= 7 and off["c"] <= 500 and off["d"] == 0
+        assert len(found) == len(rows) and not any(r["copies"] for r in found if r["source"] == "d")
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = np.random.default_rng(5)
     lengths = rng.integers(1, 65, 400)
