@@ -69,7 +69,9 @@ def _bound(q: Node, d: Node) -> float:
 
 
 class DualTreeSearch:
-    """The k best data rows of every query, by score and then smaller id."""
+    """The k best data ids of every query, by score and then smaller id.
+
+    An id that several rows share counts once, by its best score."""
 
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, data: np.ndarray,
                  data_ids: np.ndarray, k: int):
@@ -79,6 +81,8 @@ class DualTreeSearch:
         self.queries, self.data = queries.astype(kind), data.astype(kind)
         self.query_ids, self.data_ids, self.k = query_ids, data_ids, k
         self.floors = floors.astype(float)
+        # so many of the best rows hold k different ids
+        self.enough = k * int(np.unique(data_ids, return_counts=True)[1].max(initial=1))
         self.found = [(np.empty(0, np.int64), np.empty(0, np.int64)) for _ in query_ids]
 
     def run(self) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -115,13 +119,16 @@ class DualTreeSearch:
             own = self.query_ids[part][:, None] == self.data_ids[others]
             for i, row, mine in zip(part, scores, own):
                 good = np.flatnonzero((row >= self.floors[i]) & ~mine)
-                if len(good) > self.k:
-                    good = good[row[good] >= np.partition(row[good], -self.k)[-self.k]]
+                if len(good) > self.enough:
+                    good = good[row[good] >= np.partition(row[good], -self.enough)[-self.enough]]
                 if len(good):
                     old_scores, old_ids = self.found[i]
                     s = np.concatenate([old_scores, row[good].astype(np.int64)])
                     ids = np.concatenate([old_ids, self.data_ids[others[good]]])
-                    best = np.lexsort((ids, -s))[:self.k]
+                    best = np.lexsort((ids, -s))
+                    if self.enough > self.k:
+                        best = best[np.sort(np.unique(ids[best], return_index=True)[1])]
+                    best = best[:self.k]
                     self.found[i] = s[best], ids[best]
                     if len(best) == self.k:
                         self.floors[i] = max(self.floors[i], s[best[-1]])
@@ -171,6 +178,7 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
     share = min(1.0, SAMPLE / max(total, 1))
     sample = whole.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).toPandas().sort_values("id")
     known, known_ids = _matrix(sample["v"].tolist()).astype(float), sample["id"].to_numpy()
+    known_ids, first_rows = np.unique(known_ids, return_index=True)
     centres = _spread(known)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +201,10 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
             ids = batch.column("id").to_numpy()
             x = _matrix(batch.column("v").to_pylist(), known.shape[1]).astype(float)
             wide = lambda m: np.pad(m, ((0, 0), (0, x.shape[1] - m.shape[1])))
-            scores = np.where(ids[:, None] == known_ids, -np.inf, x @ wide(known).T)
+            scores = x @ wide(known).T
+            if len(known_ids) < len(known):  # the best score of each id
+                scores = np.maximum.reduceat(scores, first_rows, axis=1)
+            scores = np.where(ids[:, None] == known_ids, -np.inf, scores)
             floors = np.partition(scores, -k, axis=1)[:, -k] if len(known_ids) >= k else np.full(len(x), -np.inf)
             reach = x @ wide(centres).T + np.linalg.norm(x, axis=1)[:, None] \
                 * np.array([sizes[n]["radius"] if n in sizes else 0 for n in range(len(centres))])

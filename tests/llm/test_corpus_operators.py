@@ -193,3 +193,23 @@ def test_vector_search_matches_brute_force(spark, monkeypatch):
     found = vector_search.search_top_k(table, F.col("id") % 10 == 0, k=5).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
     assert vector_search.search_top_k(table.limit(0), F.col("id") % 10 == 0).count() == 0
+
+
+@pytest.mark.parametrize("sample", [4096, 60])
+def test_vector_search_counts_a_repeated_id_once(spark, monkeypatch, sample):
+    monkeypatch.setattr(vector_search, "SAMPLE", sample)
+    rng = np.random.default_rng(4)
+    # made-up: copies of long vectors, which are among the best of many queries, and ids with several vectors
+    rows = [(i, rng.normal(size=6).round(2).tolist()) for i in range(300)]
+    rows += [(i, [4 * c for c in rows[i][1]]) for i in range(1, 40)] * 3
+    rows += [(7, (np.array(rows[7][1]) * 5 + rng.normal(size=6) * 0.1).round(2).tolist()) for _ in range(20)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    x = np.floor(np.array([v for _, v in rows]) * 1024).astype(np.int64)
+    ids = np.array([i for i, _ in rows])
+    expected = []
+    for q in range(0, 300, 10):
+        score = (x @ x[ids == q].T).max(axis=1)
+        best = sorted((-score[ids == i].max(), i) for i in range(300) if i != q)[:5]
+        expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
+    found = vector_search.search_top_k(table, F.col("id") % 10 == 0, k=5).collect()
+    assert sorted(map(tuple, found)) == expected
