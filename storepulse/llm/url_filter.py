@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import lru_cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -49,9 +50,10 @@ def url_terms(url: str | None, strict: tuple[str, ...] = STRICT_TERMS,
     """Number of strict hits and of different soft terms in one url.
 
     A hit counts only as a whole word: the characters beside it are no
-    letters or digits, so ``essex`` holds no ``sex``.
+    letters or digits, so ``essex`` holds no ``sex``.  Percent-encoded
+    characters count as what they stand for.
     """
-    text = (url or "").lower()
+    text = unquote(url or "").lower()
     n_strict, soft_found = 0, set()
     for end, (term, is_strict) in _automaton(strict, soft).iter(text) if text else ():
         start = end - len(term)

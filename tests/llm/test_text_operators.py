@@ -106,7 +106,9 @@ def test_url_rules_and_terms(spark):
              "http://free-bets.org/": ("free-bets.org", "/", None, "block"), "http://free-free.org/": ("free-free.org", "/", None, "allow"),
              "http://essex.org/casinos": ("essex.org", "/casinos", None, "allow"), "ftp://x.org?casino": ("x.org", "", None, "block"),
              "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
-             "x://y://z/": ("y:", "//z/", None, "allow")}
+             "x://y://z/": ("y:", "//z/", None, "allow"),
+             "http://x.org/a%20b?q=buy%20viagra": ("x.org", "/a%20b", None, "block"),
+             "http://x.org/%70orn": ("x.org", "/%70orn", None, "block"), "http://x.org/%C3%A9porn": ("x.org", "/%C3%A9porn", None, "allow")}
     pages = spark.createDataFrame([(i, u, "h") for i, u in enumerate(cases)], "page_id long, url string, host string")
     found = url_filter.judge_urls(pages, rules).orderBy("page_id").collect()
     assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in found] == list(cases.values())
