@@ -22,8 +22,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule."""
-    verdicts = quality_rules.apply_quality_rules(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(verdicts.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # ids can be null or repeated: each row is told by a number of its own
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    verdicts = quality_rules.apply_quality_rules(rows, read_table(spark, sf_dir, "labels"), carry=["_row"])
+    return rows.join(verdicts.where("not kept").select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

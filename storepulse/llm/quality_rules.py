@@ -12,7 +12,7 @@ all guarantees hold together with probability ``1 - error``.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 from math import exp, lgamma, log, log1p
 from operator import eq
@@ -68,21 +68,21 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 
 
 def count_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                stratum_col: str = "lang") -> DataFrame:
-    """id, stratum and the ``COUNTS`` (long) of every row of ``docs``."""
+                stratum_col: str = "lang", carry: Sequence[str] = ()) -> DataFrame:
+    """id, stratum, the columns ``carry`` and the ``COUNTS`` (long) of every row of ``docs``."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).cast("string").alias("stratum"),
-                       F.col(text_col).cast("string").alias("text"))
+                       F.col(text_col).cast("string").alias("text"), *carry)
+    given = ("id", "stratum", *carry)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = zip(*map(text_counts, part.column("text").to_pylist()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("stratum"), *(pa.array(c, pa.int64()) for c in found)],
-                    names=["id", "stratum", *COUNTS])
+                    [*map(part.column, given), *(pa.array(c, pa.int64()) for c in found)], names=[*given, *COUNTS])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(count, f"id {kind}, stratum string, " + ", ".join(f"{c} long" for c in COUNTS))
+    kinds = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in given]
+    return rows.mapInArrow(count, ", ".join([*kinds, *(f"{c} long" for c in COUNTS)]))
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:
@@ -169,8 +169,8 @@ def choose_cutoffs(counts: DataFrame, labels: DataFrame, max_loss: float = 0.05,
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, min_words: int = 10, max_repeat_percent: int = 20,
                         max_loss: float = 0.05, error: float = 0.05, id_col: str = "doc_id", text_col: str = "text",
-                        stratum_col: str = "lang") -> DataFrame:
-    """id, the ``COUNTS``, base_failed, kept and failed_signals for every row of ``docs``.
+                        stratum_col: str = "lang", carry: Sequence[str] = ()) -> DataFrame:
+    """id, the columns ``carry``, the ``COUNTS``, base_failed, kept and failed_signals for every row of ``docs``.
 
     The base rules reject a document of fewer than ``min_words`` words or with
     more than ``max_repeat_percent`` percent repeated words.  The rest is
@@ -179,7 +179,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, min_words: int = 10,
     a stratum of their own; a stratum without certified cutoffs rejects
     nothing.  Repeated rows are judged each.
     """
-    counts = stage(count_texts(docs, id_col, text_col, stratum_col), "text-counts").withColumn(
+    counts = stage(count_texts(docs, id_col, text_col, stratum_col, carry), "text-counts").withColumn(
         "base_failed", (F.col("n_words") < min_words)
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     cutoffs = choose_cutoffs(counts.where("not base_failed"), labels, max_loss, error, id_col) \
@@ -187,5 +187,5 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, min_words: int = 10,
     above = [F.when(F.col(a) / F.greatest(F.col(b), F.lit(1)) > F.col(f"cut_{s}"), s) for s, (a, b) in SIGNALS.items()]
     return (counts.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
             .withColumn("failed_signals", F.array_compact(F.array(*above)))
-            .select(F.col("id").alias(id_col), *COUNTS, "base_failed",
+            .select(F.col("id").alias(id_col), *carry, *COUNTS, "base_failed",
                     (~F.col("base_failed") & (F.size("failed_signals") == 0)).alias("kept"), "failed_signals"))

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from storepulse.llm import language_id, license_scan, line_crf, quality_classifier, quality_rules, url_filter
 from storepulse.llm.url_filter import Rule
 
@@ -65,6 +66,14 @@ def test_quality_rules_without_labels_and_on_odd_rows(spark, docs):
     assert quality_rules.apply_quality_rules(docs.limit(0), labels).count() == 0
 
 
+def test_rules_drop_the_rejected_rows_only(spark, small_dir):
+    good = " ".join(f"word{chr(97 + i)}" for i in range(20))
+    rows = [(None, good, None), (None, "too short", None), (-5, good, None), (-5, "short as well", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.apply_rules(spark, table, small_dir)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2]], key=str)
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["the MIT License, mit license", "gnu general\npublic license cc by cc by", "Licensed under CC BY-NC 4.0.",
              "licence cc\x00by mit-license", None, "", "mit licenses", "ALL other rights are reserved",
