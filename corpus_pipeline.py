@@ -11,26 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import ngram_join, packing, quality_classifier, quality_rules, queries, source_mix
-from storepulse.llm.common import read_table, stage, tokenizer_file
+from storepulse.llm.common import number_rows, read_table, stage, tokenizer_file
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier finds likelier bad than good."""
-    model = quality_classifier.fit_quality_model(docs.join(read_table(spark, sf_dir, "labels"), "doc_id"))
+    model = quality_classifier.fit_quality_model(queries.labelled_texts(docs, read_table(spark, sf_dir, "labels")))
     return docs.where(quality_classifier.quality_score(F.col("text"), model, spark) >= 0.5)
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule."""
-    # ids can be null or repeated: each row is told by a number of its own
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    verdicts = quality_rules.apply_quality_rules(rows, read_table(spark, sf_dir, "labels"), carry=["_row"])
-    return rows.join(verdicts.where("not kept").select("_row"), "_row", "left_anti").select(*docs.columns)
+    rows, row = number_rows(docs, "numbered-documents")
+    verdicts = quality_rules.apply_quality_rules(rows, read_table(spark, sf_dir, "labels"), carry=[row])
+    return rows.join(verdicts.where("not kept").select(row), row, "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return ngram_join.drop_near_copies(docs).select(*docs.columns)
+    return ngram_join.drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

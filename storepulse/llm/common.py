@@ -33,6 +33,20 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def number_rows(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``df``, staged, with a new column that numbers its rows, and the name of
+    that column.  It tells rows apart whose ids are null or repeated."""
+    name = free_name(df, "_row")
+    return stage(df.withColumn(name, F.monotonically_increasing_id()), label), name
+
+
 def dense_index(df: DataFrame, name: str, label: str) -> DataFrame:
     """``df``, staged, with a column ``name`` that numbers its rows from 0
     without gaps, in the order of its partitions.

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import slices, stage
+from .common import number_rows, slices, stage
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -146,23 +146,22 @@ def _band_keys(hashes: np.ndarray) -> list[int] | None:
     return [xxhash.xxh3_64_intdigest(v.tobytes(), seed=k) - (1 << 63) for k, v in enumerate(values)] or None
 
 
-def sign_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id, n_shingles, set_key (128-bit hash of the shingle set) and bands (a
-    hash of each band of the signature) of every row of ``docs``; set_key and
-    bands are null for texts without words."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-
+def sign_texts(rows: DataFrame) -> DataFrame:
+    """row, id, n_shingles, set_key (128-bit hash of the shingle set) and bands
+    (a hash of each band of the signature) of every row of ``rows`` (row, id,
+    text); set_key and bands are null for texts without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = [shingles(t) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
+                    [part.column("row"), part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(map(_set_key, sets), pa.binary()), pa.array(map(_band_keys, sets), pa.list_(pa.int64()))],
-                    names=["id", "n_shingles", "set_key", "bands"])
+                    names=["row", "id", "n_shingles", "set_key", "bands"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"id {kind}, n_shingles long, set_key binary, bands array<long>")
+    return rows.select("row", "id", "text").mapInArrow(
+        sign, f"row long, id {kind}, n_shingles long, set_key binary, bands array<long>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -207,15 +206,12 @@ def _connect(n: int, pairs: np.ndarray) -> np.ndarray:
 def compare_block(members: pd.DataFrame) -> pd.DataFrame:
     """Links between the sets of one block, or of two blocks of a cluster.
 
-    ``members``: node, copies, set_key, part and text, and the two parts i and
-    j to compare.  Returns node, least (the smallest node that links of this
+    ``members``: node, copies, part and text, and the two parts i and j to
+    compare.  Returns node, least (the smallest node that links of this
     block connect it to) and partners (linked documents, copies counted).
     """
-    members = members.drop_duplicates(["node", "text"]).sort_values("node", ignore_index=True)
+    members = members.sort_values("node", ignore_index=True)
     sets = [shingles(t) for t in members["text"]]
-    # rows that share an id may bring in another text
-    own = [_set_key(s) == k for s, k in zip(sets, members["set_key"])]
-    members, sets = members[own].reset_index(drop=True), [s for s, o in zip(sets, own) if o]
     empty = pd.DataFrame({"node": [], "least": [], "partners": []}, dtype="int64")
     if len(sets) < 2:
         return empty
@@ -244,9 +240,13 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Linked documents share a class, named by its smallest id.  n_links is the
     number of other rows within the threshold, exact copies counted.  Null and
     empty texts, and texts of punctuation alone, have no links and a class of
-    their own.  Repeated rows are copies of each other.
+    their own.  Repeated rows are copies of each other; rows may share an id or have none,
+    and other columns are not read.
     """
-    signed = stage(sign_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    # texts are fetched again by their row, as ids can be null or repeated
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = stage(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    signed = stage(sign_texts(rows), "signatures")
     sets = stage(signed.where("set_key is not null").groupBy("set_key").agg(
         F.min(F.struct("row", "bands")).alias("one"), F.min("id").alias("id"), F.count("*").alias("copies"),
         F.first("n_shingles").alias("n_shingles"))
@@ -261,11 +261,10 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS)).cast("int").alias("parts"))
     # every pair of parts meets in one task; a part also meets itself
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    texts = docs.select(F.col(id_col).alias("of"), F.col(text_col).cast("string").alias("text"))
     # members and texts both grow with the corpus, so neither is broadcast
-    blocks = (members.hint("merge").join(texts, F.col("id").eqNullSafe(F.col("of"))).join(parts, "root")
+    blocks = (members.drop("id").hint("merge").join(rows.select(F.col("row").alias("node"), "text"), "node").join(parts, "root")
               .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-              .select("root", "node", "copies", "set_key", "text", "part", other)
+              .select("root", "node", "copies", "text", "part", other)
               .withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}).drop("other"))
     links = stage(blocks.groupBy("root", "i", "j").applyInPandas(compare_block, "node long, least long, partners long"),
                   "near-copy-links")
@@ -283,9 +282,12 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class of near copies: the one of the
-    smallest id.  Equal rows are reduced to one; rows without an id stay."""
-    kept = link_near_copies(docs, id_col, text_col).where(F.col(id_col) == F.col("class_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col, text_col]) \
-        .union(docs.where(F.col(id_col).isNull()))
+def drop_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with the first row of each class of near copies.
+
+    Rows are told apart by their place, so null and repeated ids make no
+    difference.  Texts without words are no copies of each other: all stay.
+    """
+    rows, row = number_rows(docs, "numbered-documents")
+    kept = link_near_copies(rows, row, text_col).where(F.col(row) == F.col("class_id")).select(row)
+    return rows.join(kept, row, "left_semi").select(*docs.columns)

@@ -74,11 +74,12 @@ def bad_share(model: line_crf.LineCrf, features: np.ndarray, lengths: np.ndarray
 
 
 def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                      max_docs: int = 4000) -> QualityModel:
+                      max_docs: int = 4000, max_lines: int = 400) -> QualityModel:
     """Learn from documents labelled 1 (good) or 0.
 
     At most about ``max_docs`` documents, chosen by a hash of the text, are
-    learned from; only their line features reach the driver.  Every line first
+    learned from, equal ones once; those of more than ``max_lines`` lines teach
+    nothing.  Only their line features reach the driver.  Every line first
     takes its document's label.  As bad documents also hold good lines, the
     lines that a first model finds good in them, but for each one's worst
     line, are then labelled good and the model is fitted again.  Other or null
@@ -87,7 +88,9 @@ def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: st
     rows = labelled.select(F.col(text_col).cast("string").alias("text"),
                            F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     share = min(1.0, max_docs / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    rows = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+            .where(F.coalesce(F.regexp_count("text", F.lit("\n")), F.lit(0)) < max_lines)
+            .withColumn("key", F.xxhash64("text")).dropDuplicates(["key", "label"]))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import (language_id, license_scan, ngram_join, packing, quality_classifier, quality_rules, source_mix,
-               training_order, url_filter, vector_search)
+from . import (decontamination, language_id, license_scan, ngram_join, packing, quality_classifier, quality_rules,
+               source_mix, training_order, url_filter, vector_search)
 from .common import dense_index, id_remainder, read_table, tokenizer_file
 from .url_filter import Rule
 
@@ -73,11 +73,16 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return source_mix.mix_sources(docs, source_weights(docs))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """text and quality of the documents that have a label."""
+    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id").select("text", "quality")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document; a third of the ids teaches nothing."""
     docs = read_table(spark, sf_dir, "documents")
     held_out = id_remainder("doc_id", 3) == 1
-    labelled = docs.where(~held_out).join(read_table(spark, sf_dir, "labels"), "doc_id")
+    labelled = labelled_texts(docs.where(~held_out), read_table(spark, sf_dir, "labels"))
     scores = quality_classifier.score_quality(docs, quality_classifier.fit_quality_model(labelled))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -103,3 +108,12 @@ def training_order_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder and return the index of the order."""
     sequences = training_order.cut_sequences(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return training_order.write_training_order(sequences, fresh_dir(spark, "training-shards"))
+
+
+def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document also stands in the benchmark, and in which of its items."""
+    found = decontamination.find_benchmark_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["length"]).alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"))

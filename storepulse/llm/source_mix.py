@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stage
+from .common import free_name, stage
 
 #: Each source is dealt into so many slots by a seeded hash of the document id;
 #: some of the slots are taken once more.
@@ -108,12 +108,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed:
                     (F.col("size") * F.col("copies")).alias("taken")))
 
 
-def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``mix`` says.
 
-    ``mix`` is the result of ``mix_sources``; rows that share an id also share
-    their number of copies, save for ids that stand in several sources, which
-    take the highest."""
-    times = mix.groupBy(F.col(id_col).alias("_of")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (docs.join(times, F.col(id_col).eqNullSafe(F.col("_of")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    ``mix`` is the result of ``mix_sources``; rows that share id and source also
+    share their number of copies.  All columns of ``docs`` are kept."""
+    times = mix.groupBy(F.col(id_col).alias("id"), F.col("source")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    same = (docs[id_col].eqNullSafe(times["id"])) & docs[source_col].cast("string").eqNullSafe(times["source"])
+    nth = free_name(docs, "_nth")
+    return docs.join(times, same).select(
+        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), times["copies"])).alias(nth)).drop(nth)
