@@ -1,37 +1,14 @@
-"""Keyed upsert into a date-partitioned Parquet table.
-
-Plain Parquet has no MERGE, so an upsert rewrites only the partitions a
-load touches:
-
-1. reduce the load to one row per key (the winning version);
-2. find the touched partitions: those of the load and, when a key may
-   change partition (an order whose date changed), those that hold the
-   load's keys today;
-3. merge the stored rows of those partitions with the load, keeping the
-   winning version per key, and stage the result in a fresh folder under
-   ``spark.checkpoint.dir``, cutting its lineage from the files about to be
-   replaced (the stage is removed once the table is written);
-4. overwrite just those partitions (dynamic partition overwrite); a
-   touched partition left with no rows is overwritten with an empty file.
-
-Applying the same load twice changes nothing, and a load that fails
-part-way can simply be applied again.  Each step is a Spark job over the
-touched partitions only; the list of touched partition values is bounded
-by the number of days a load spans.
-"""
+"""Which version of a key wins, writes by date partition, and row-level MERGE."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
-
-from ..session import fresh_dir
 
 
 def winner(df: DataFrame, key: list[str], order: list[str], keep: str) -> DataFrame:
     """One row per key: the least (``keep='min'``) or greatest (``'max'``) ``order`` tuple."""
+    order = [c for c in order if c not in key]
     payload = [c for c in df.columns if c not in key and c not in order]
     pick = F.min if keep == "min" else F.max
     best = pick(F.struct(*[F.col(c) for c in [*order, *payload]])).alias("_w")
@@ -49,93 +26,6 @@ def write_partitions(df: DataFrame, partition: str, target: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target))
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, partition: str, target: str, values: set) -> None:
-    """Replace exactly the given partitions of ``target`` with the rows of
-    ``df``; those that ``df`` has no rows for are left empty."""
-    write_partitions(df, partition, target)
-    for value in sorted(values - {r[0] for r in df.select(partition).distinct().collect()}):
-        empty = spark.createDataFrame([], StructType([f for f in df.schema.fields if f.name != partition]))
-        empty.write.mode("overwrite").parquet(f"{target}/{partition}={_literal(value)}")
-
-
-def stored_partitions(spark: SparkSession, partition: str, target: str) -> set:
-    """The partition values that ``target`` holds rows for; none before the first write."""
-    if not table_exists(spark, target):
-        return set()
-    return {r[0] for r in spark.read.parquet(target).select(partition).distinct().collect()}
-
-
-def read_partitioned(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
-    """The stored table, or None when nothing has been written yet."""
-    try:
-        return spark.read.schema(schema).parquet(target)
-    except AnalysisException:
-        return None
-
-
-def table_exists(spark: SparkSession, target: str) -> bool:
-    """Whether anything has been written at ``target``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
-def upsert(spark: SparkSession, load: DataFrame, target: str, key: list[str], partition: str,
-           order: list[str], keep: str = "min", key_moves: bool = False,
-           columns: list[str] | None = None) -> list:
-    """Upsert ``load`` into the table at ``target``; returns the partition
-    values rewritten.  ``order`` decides which version of a key wins;
-    ``columns`` fixes the stored column order (partition column last)."""
-    columns = columns or load.columns
-    stored = [c for c in columns if c != partition] + [partition]
-    fresh = winner(load.select(*stored), key, order, keep).select(*stored).persist()
-    schema = fresh.schema
-    existing = read_partitioned(spark, target, schema) if table_exists(spark, target) else None
-
-    load_parts = {r[0] for r in fresh.select(partition).distinct().collect()}
-    touched = set(load_parts)
-    if existing is not None and key_moves:
-        holders = existing.select(*key, partition).join(fresh.select(*key), key, "left_semi")
-        touched |= {r[0] for r in holders.select(partition).distinct().collect()}
-    if not touched:
-        fresh.unpersist()
-        return []
-
-    stage = None
-    if existing is None:
-        merged = fresh
-    else:
-        stored_rows = existing.where(F.col(partition).isin(list(touched)))
-        both = stored_rows.select(*stored).unionByName(fresh)
-        # Stage the merged partitions in the shared work folder: the write
-        # below replaces the very files they were read from.
-        stage = fresh_dir(spark, "upsert-stage")
-        winner(both, key, order, keep).select(*stored).write.parquet(stage)
-        merged = spark.read.schema(schema).parquet(stage)
-
-    # Only a key that moves can leave a touched partition without rows.
-    if key_moves:
-        replace_partitions(spark, merged, partition, target, touched)
-    else:
-        write_partitions(merged, partition, target)
-    fresh.unpersist()
-    if stage is not None:
-        _remove_own_folder(spark, stage)
-    return sorted(touched)
-
-
-def _literal(value) -> str:
-    return value.isoformat() if hasattr(value, "isoformat") else str(value)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this upsert created itself."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def merge_upsert(load: DataFrame, table: str, key: list[str], order: list[str], keep: str = "min") -> None:
     """The same keyed upsert as a MERGE into a catalog table whose format
     supports row-level changes (Delta Lake, Apache Iceberg and the like).

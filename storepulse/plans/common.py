@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import startups as su
-from ..operators.orders import orders_from_changes
+from ..operators.orders import ORDER_TABLE_COLUMNS, orders_from_changes
 from ..sources.tables import read_change_entries, read_startup_messages
+from .loads import order_table, read_dau_table
 
 
 def startups(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
@@ -21,7 +22,7 @@ def dau(spark: SparkSession, base_dir: str, zone: str = "UTC", table: str | None
     """The DAU table: read from ``table`` (a folder partitioned by log_date)
     when given, else computed from the whole startup history."""
     if table is not None:
-        return spark.read.parquet(table).select(*su.DAU_COLUMNS)
+        return read_dau_table(spark, table)
     return su.dau_rows(startups(spark, base_dir, zone))
 
 
@@ -33,8 +34,7 @@ def orders(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
     if columns is not None and "id" not in columns:
         columns = ["id", *columns]
     if table is not None:
-        stored = spark.read.parquet(table)
-        return stored.select(*(columns or [c for c in stored.columns if c not in ("seq", "row_pos")]))
+        return order_table(table).read(spark, columns or ORDER_TABLE_COLUMNS)
     return orders_from_changes(read_change_entries(spark, base_dir), columns)
 
 

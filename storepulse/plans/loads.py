@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
-from ..functions.time import timestamp_date_utc
+from ..functions.text import mask_phone
+from ..functions.time import epoch_millis_date, epoch_millis_hour, timestamp_date_utc
 from ..operators import changes as ch
 from ..operators import orders as od
 from ..operators import startups as su
-from ..operators.upsert import replace_partitions, stored_partitions, upsert, write_partitions
-from ..session import fresh_dir
+from ..operators.keyed import KeyedTable
+from ..operators.upsert import write_partitions
+from ..session import fresh_dir, remove_folder
 from ..sources.tables import read_change_entries, read_startup_messages
 
 DAU_VERSION = ["ts", "src_partition", "src_offset"]
@@ -25,6 +28,33 @@ DAU_STORED = [*su.DAU_COLUMNS, "src_partition", "src_offset"]
 ORDER_VERSION = ["seq", "row_pos"]
 ORDER_STORED = [*[c for c in od.ORDER_TABLE_COLUMNS if c != "create_date"], "seq", "row_pos", "create_date"]
 
+#: Types of the stored columns that are not text.
+_TYPES = {"log_date": DateType(), "ts": LongType(), "src_partition": IntegerType(), "src_offset": LongType(),
+          "create_date": DateType(), "total_amount": DecimalType(18, 2), "seq": LongType(), "row_pos": IntegerType(),
+          "load_batch": LongType(), "first_date": DateType()}
+
+
+def stored_columns(names: list[str]) -> StructType:
+    """The schema of stored columns, text unless listed otherwise."""
+    return StructType([StructField(c, _TYPES.get(c, StringType())) for c in names])
+
+
+def dau_table(path: str) -> KeyedTable:
+    """The stored DAU table: per (log_date, mid) the least (ts, partition, offset) wins."""
+    return KeyedTable(path, stored_columns(DAU_STORED), ("mid",), "log_date", tuple(DAU_VERSION), held=("log_hour",))
+
+
+def order_table(path: str) -> KeyedTable:
+    """The stored order table: per id the highest (seq, row_pos) wins, whatever day it puts the order on."""
+    return KeyedTable(path, stored_columns(ORDER_STORED), ("id",), "create_date", tuple(ORDER_VERSION), keep="max",
+                      held=("create_hour", "total_amount"), buckets=64)
+
+
+def first_seen_table(path: str) -> KeyedTable:
+    """Each device under the day of its first start ever; an earlier start that
+    arrives late moves it to the right day."""
+    return KeyedTable(path, stored_columns(["mid", "ts", "first_date"]), ("mid",), "first_date", ("ts",), buckets=64)
+
 
 def dau_load(valid: DataFrame) -> DataFrame:
     """Valid startups shaped as DAU table rows with their version columns."""
@@ -32,49 +62,52 @@ def dau_load(valid: DataFrame) -> DataFrame:
                         F.col("offset").alias("src_offset"))
 
 
-def upsert_dau(spark: SparkSession, valid: DataFrame, target: str) -> list:
-    """Upsert valid startups into the DAU table: per (log_date, mid) the least
-    (ts, partition, offset) wins.  Only the load's log_date partitions are
-    rewritten."""
-    return upsert(spark, dau_load(valid), target, ["log_date", "mid"], "log_date", DAU_VERSION,
-                  keep="min", columns=DAU_STORED)
-
-
-def upsert_orders(spark: SparkSession, ready: DataFrame, target: str) -> list:
-    """Upsert load-ready orders into the order table: per id the highest
-    (seq, row_pos) wins; an order whose date changed leaves its old
-    partition."""
-    return upsert(spark, ready, target, ["id"], "create_date", ORDER_VERSION,
-                  keep="max", key_moves=True, columns=ORDER_STORED)
+def first_seen_load(valid: DataFrame) -> DataFrame:
+    """Valid startups (or DAU rows) shaped for the first-seen table."""
+    return valid.select("mid", "ts", F.col("log_date").alias("first_date"))
 
 
 def read_dau_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*su.DAU_COLUMNS)
+    return dau_table(target).read(spark, su.DAU_COLUMNS)
 
 
 def read_order_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*od.ORDER_TABLE_COLUMNS)
+    return order_table(target).read(spark, od.ORDER_TABLE_COLUMNS)
+
+
+def _staged(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
 def dau_backfill(spark: SparkSession, base_dir: str, target: str | None = None,
-                 quarantine: str | None = None, zone: str = "UTC") -> DataFrame:
+                 quarantine: str | None = None, zone: str = "UTC", first_seen: str | None = None) -> DataFrame:
     """Rebuild the whole DAU table from the startup topic's history.
 
-    Writes the table partitioned by log_date and the rejected messages,
-    with their reason, partitioned by arrival date (each replacing only the
-    dates it rebuilds), and returns the table as read back.
+    Writes the table partitioned by log_date, the rejected messages, with
+    their reason, partitioned by arrival date (replacing only the dates they
+    arrived on), and, when given, the first-seen table of all devices.
+    Returns the DAU table as read back.  The history is read and parsed once.
     """
     target = target or fresh_dir(spark, "dau")
     quarantine = quarantine or fresh_dir(spark, "startup-quarantine")
-    parsed = su.parse_startups(read_startup_messages(spark, base_dir))
+    parsed = su.parse_startups(read_startup_messages(spark, base_dir)).drop("topic").withColumns({
+        "value": F.when(F.col("reason").isNotNull(), F.col("value")),
+        "log_date": epoch_millis_date(F.col("ts"), zone), "log_hour": epoch_millis_hour(F.col("ts"), zone)})
+    parsed, stage = _staged(parsed, "parsed-startups")
     rejects = (parsed.where(F.col("reason").isNotNull())
                .select("partition", "offset", "timestamp", "value", "reason",
                        timestamp_date_utc(F.col("timestamp")).alias("arrival_date")))
     write_partitions(rejects, "arrival_date", quarantine)
-    valid = su.valid_startups(read_startup_messages(spark, base_dir), zone)
-    table = su.first_start_per_key(dau_load(valid), ["log_date", "mid"], DAU_STORED,
-                                   order=tuple(DAU_VERSION)).select(*DAU_STORED)
-    replace_partitions(spark, table, "log_date", target, stored_partitions(spark, "log_date", target))
+    valid = parsed.where(F.col("reason").isNull())
+    table = dau_table(target)
+    table.rebuild(su.first_start_per_key(dau_load(valid), ["log_date", "mid"], DAU_STORED, order=tuple(DAU_VERSION)))
+    if first_seen:
+        starts = first_seen_load(table.read(spark, ["mid", "ts", "log_date"]))
+        first_seen_table(first_seen).rebuild(starts.groupBy("mid").agg(F.min(F.struct("ts", "first_date")).alias("f"))
+                                             .select("mid", "f.ts", "f.first_date"))
+    remove_folder(spark, stage)
     return read_dau_table(spark, target)
 
 
@@ -83,20 +116,20 @@ def order_backfill(spark: SparkSession, base_dir: str, target: str | None = None
     """Rebuild the whole order table from the change log's history.
 
     Writes the table partitioned by create_date and the invalid order rows
-    (with a masked phone) partitioned by execution date, each replacing only
-    the dates it rebuilds, and returns the table as read back.
+    (with a masked phone) partitioned by execution date, replacing only those
+    dates, and returns the table as read back.  The history is read once.
     """
     target = target or fresh_dir(spark, "orders")
     quarantine = quarantine or fresh_dir(spark, "order-quarantine")
     rows = ch.order_insert_rows(read_change_entries(spark, base_dir), "executed_at")
-    checked = od.check_orders(od.order_fields(rows))
+    # phones are masked before anything is written; masking again changes nothing
+    checked, stage = _staged(od.check_orders(od.order_fields(rows)).withColumn("consignee_tel", mask_phone(F.col("consignee_tel"))),
+                             "checked-orders")
     rejects = od.rejects(checked.withColumn("executed_date", timestamp_date_utc(F.col("executed_at"))),
                          "executed_date")
     write_partitions(rejects, "executed_date", quarantine)
-    table = od.latest_per_order(od.load_ready(checked), [*od.ORDER_TABLE_COLUMNS, "seq", "row_pos"])
-    # dates that all their orders have left must not keep the old rows
-    replace_partitions(spark, table.select(*ORDER_STORED), "create_date", target,
-                       stored_partitions(spark, "create_date", target))
+    order_table(target).rebuild(od.latest_per_order(od.load_ready(checked), [*od.ORDER_TABLE_COLUMNS, "seq", "row_pos"]))
+    remove_folder(spark, stage)
     return read_order_table(spark, target)
 
 
@@ -113,7 +146,7 @@ def dau_upsert(spark: SparkSession, base_dir: str, target: str | None = None, re
     for day in _days(valid, "_day"):
         load = valid.where(F.col("_day") == F.lit(day))
         for _ in range(repeat):
-            upsert_dau(spark, load, target)
+            dau_table(target).load(dau_load(load))
     valid.unpersist()
     return read_dau_table(spark, target)
 
@@ -128,7 +161,7 @@ def order_upsert(spark: SparkSession, base_dir: str, target: str | None = None,
     for day in _days(ready, "_day"):
         load = ready.where(F.col("_day") == F.lit(day)).select(*ORDER_STORED)
         for _ in range(repeat):
-            upsert_orders(spark, load, target)
+            order_table(target).load(load)
     ready.unpersist()
     return read_order_table(spark, target).select(
         "id", "create_date", "create_hour", "total_amount", "consignee_tel", "order_status", "user_id", "province_id")

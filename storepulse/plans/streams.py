@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import parse_variant
+from ..operators.hourly import read_hourly
 from ..session import fresh_dir
 from ..sources.topics import read_topic
 from ..streaming.cdc import ORDER_TOPIC, start_cdc_extract
@@ -41,7 +42,8 @@ def dau_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_dir(spark, "dau-hourly-stream")
     await_all(start_dau_stream(spark, base_dir, f"{run}/dau", f"{run}/checkpoint",
                                glob=_glob("startup_messages"), hourly_target=f"{run}/hourly"))
-    return spark.read.parquet(f"{run}/hourly").select("log_date", "log_hour", "dau")
+    return read_hourly(spark, f"{run}/hourly").select(F.col("day").alias("log_date"), F.col("hour").alias("log_hour"),
+                                                      F.col("rows").alias("dau"))
 
 
 def order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,7 +59,9 @@ def order_amount_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_dir(spark, "order-hourly-stream")
     start_order_stream(spark, base_dir, f"{run}/orders", f"{run}/checkpoint",
                        glob=_glob("change_entries"), hourly_target=f"{run}/hourly").awaitTermination()
-    return spark.read.parquet(f"{run}/hourly").select("create_date", "create_hour", "orders", "amount")
+    return read_hourly(spark, f"{run}/hourly").select(
+        F.col("day").alias("create_date"), F.col("hour").alias("create_hour"), F.col("rows").alias("orders"),
+        F.col("amount").cast("double").alias("amount"))
 
 
 def cdc_order_extract(spark: SparkSession, base_dir: str, topic: str = ORDER_TOPIC) -> DataFrame:

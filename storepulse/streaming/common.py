@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+#: Loads after which a job merges the parts of its stored tables.
+COMPACT_AFTER = 50
+
+
 def file_stream(spark: SparkSession, source: str, schema: StructType, glob: str | None = None,
                 max_files: int | None = None) -> DataFrame:
     """A folder of landed Parquet files as a stream; new files are new input.

@@ -21,10 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.time import epoch_millis_date, epoch_millis_hour
 from ..operators import startups as su
-from ..operators.upsert import merge_upsert, replace_partitions, upsert
-from ..plans.loads import DAU_VERSION, dau_load, upsert_dau
+from ..operators.hourly import hourly_table, recount_hourly, update_hourly
+from ..operators.keyed import KeyedTable
+from ..operators.upsert import merge_upsert
+from ..plans.loads import (DAU_STORED, DAU_VERSION, dau_load, dau_table, first_seen_load, first_seen_table,
+                           stored_columns)
 from ..sources.tables import STARTUP_MESSAGES
-from .common import file_stream, trigger_of
+from .common import COMPACT_AFTER, file_stream, trigger_of
 
 
 def late_startups(valid: DataFrame, late_hours: int) -> DataFrame:
@@ -42,42 +45,45 @@ class DauSink:
     and, when asked, refresh the hourly first-start counts of the days it
     touched and report late startups (one folder per batch).
 
-    With ``merge_table`` (a catalog table in a format with row-level MERGE)
-    only the changed keys are written, instead of rewriting the touched date
-    partitions of the Parquet table at ``target``.
+    A batch writes only its own rows to the table at ``target``; ``first_seen``
+    names a table of all devices by their first day to keep up to date as well.
+    With ``merge_table`` (a catalog table in a format with row-level MERGE) the
+    rows are merged into that table instead.
     """
 
     def __init__(self, target: str, hourly_target: str | None = None, merge_table: str | None = None,
-                 late_report: str | None = None, late_hours: int = 24):
+                 late_report: str | None = None, late_hours: int = 24, first_seen: str | None = None):
         self.target, self.hourly_target, self.merge_table = target, hourly_target, merge_table
+        self.first_seen = first_seen
         self.late_report, self.late_hours = late_report, late_hours
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(F.col("reason").isNull()).persist()
+        hourly = hourly_table(self.hourly_target) if self.hourly_target else None
         try:
             if self.late_report:
                 late_startups(rows, self.late_hours).write.mode("overwrite").parquet(f"{self.late_report}/batch={batch_id}")
+            if self.first_seen:
+                devices = first_seen_table(self.first_seen)
+                devices.load(first_seen_load(rows))
+                devices.compact(spark, COMPACT_AFTER)
             if self.merge_table:
                 merge_upsert(dau_load(rows), self.merge_table, ["log_date", "mid"], DAU_VERSION, keep="min")
-                touched = [r[0] for r in rows.select("log_date").distinct().collect()]
+                if hourly:
+                    days = [r[0] for r in rows.select("log_date").distinct().collect()]
+                    recount_hourly(spark.table(self.merge_table), hourly, "log_date", "log_hour", days)
             else:
-                touched = upsert_dau(spark, rows, self.target)
-            if self.hourly_target and touched:
-                source = spark.table(self.merge_table) if self.merge_table else spark.read.parquet(self.target)
-                refresh_hourly(spark, source, self.hourly_target, touched)
+                table = dau_table(self.target)
+                table.load(dau_load(rows), hourly and (
+                    lambda changed, number: update_hourly(changed, number, hourly, "log_date", "log_hour")))
+                table.compact(spark, COMPACT_AFTER)
+            if hourly:
+                hourly.compact(spark, COMPACT_AFTER)
         finally:
             rows.unpersist()
 
 
-def refresh_hourly(spark: SparkSession, dau_table: DataFrame, hourly_target: str, days: list) -> None:
-    """Recount first-start devices per (log_date, log_hour) for ``days`` from
-    the DAU table and overwrite those days in the hourly result table."""
-    table = dau_table.where(F.col("log_date").isin(days))
-    counts = table.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
-    replace_partitions(spark, counts.select("log_hour", "dau", "log_date"), "log_date", hourly_target, set(days))
-
-
 def dated_startups(messages: DataFrame, zone: str) -> DataFrame:
     """Startup messages parsed, with their log date and hour."""
     parsed = su.parse_startups(messages)
@@ -89,7 +95,8 @@ def start_dau_stream(spark: SparkSession, source: str | None, target: str, check
                      quarantine: str | None = None, zone: str = "UTC", trigger: dict | None = None,
                      glob: str | None = None, max_files: int | None = None, hourly_target: str | None = None,
                      sink=None, merge_table: str | None = None, late_report: str | None = None,
-                     late_hours: int = 24, messages: DataFrame | None = None) -> list[StreamingQuery]:
+                     late_hours: int = 24, messages: DataFrame | None = None,
+                     first_seen: str | None = None) -> list[StreamingQuery]:
     """Start the DAU job; returns its queries (the upsert and the quarantine).
 
     It reads the startup messages landed as files in ``source``, or
@@ -97,7 +104,7 @@ def start_dau_stream(spark: SparkSession, source: str | None, target: str, check
     if messages is None:
         messages = file_stream(spark, source, STARTUP_MESSAGES, glob, max_files)
     parsed = dated_startups(messages, zone)
-    sink = sink or DauSink(target, hourly_target, merge_table, late_report, late_hours)
+    sink = sink or DauSink(target, hourly_target, merge_table, late_report, late_hours, first_seen)
     queries = [(parsed.writeStream.option("checkpointLocation", f"{checkpoint}/dau")
                 .trigger(**trigger_of(trigger)).foreachBatch(sink).start())]
     if quarantine:
@@ -109,6 +116,11 @@ def start_dau_stream(spark: SparkSession, source: str | None, target: str, check
     return queries
 
 
+def first_batch_table(path: str) -> KeyedTable:
+    """The DAU table of the batch-by-batch load: the first batch to see a device on a day wins."""
+    return KeyedTable(path, stored_columns([*DAU_STORED, "load_batch"]), ("mid",), "log_date", ("load_batch", *DAU_VERSION))
+
+
 class FirstBatchWinsSink:
     """foreachBatch sink for the batch-by-batch DAU load, where the first
     micro-batch that sees a device on a day decides its row.
@@ -137,30 +149,23 @@ class FirstBatchWinsSink:
             # load itself instead of costing separate count jobs.
             seen_in, seen_new = Observation(f"in_{batch_id}"), Observation(f"unseen_{batch_id}")
             counted = valid.observe(seen_in, F.count(F.lit(1)).alias("n"))
-            stored = self._stored(spark)
-            seen = (stored.where(F.col("log_date").isin(days) & (F.col("load_batch") < batch_id))
-                    .select("log_date", "mid") if stored is not None else None)
-            unseen = su.drop_seen(counted, seen) if seen is not None else counted
+            table = first_batch_table(self.target)
+            seen = table.read(spark, ["log_date", "mid", "load_batch"], days).where(F.col("load_batch") < batch_id)
+            unseen = su.drop_seen(counted, seen)
             unseen = unseen.observe(seen_new, F.count(F.lit(1)).alias("n"))
             first = su.first_start_per_key(unseen, ["log_date", "mid"], su.DAU_COLUMNS + ["partition", "offset"])
             rows = first.select(*su.DAU_COLUMNS, F.col("partition").alias("src_partition"),
                                 F.col("offset").alias("src_offset"), F.lit(batch_id).cast("bigint").alias("load_batch"))
-            upsert(spark, rows, self.target, ["log_date", "mid"], "log_date",
-                   ["load_batch", "ts", "src_partition", "src_offset"], keep="min",
-                   columns=[*su.DAU_COLUMNS, "src_partition", "src_offset", "load_batch"])
+            table.load(rows)
+            table.compact(spark, COMPACT_AFTER)
             if self.counts:
-                kept = spark.read.parquet(self.target).where(
-                    F.col("log_date").isin(days) & (F.col("load_batch") == batch_id)).count()
+                kept = table.read(spark, ["load_batch"], days).where(F.col("load_batch") == batch_id).count()
                 row = (batch_id, seen_in.get["n"], seen_new.get["n"], kept)
                 (spark.createDataFrame([row], "batch_id bigint, rows_in bigint, rows_unseen bigint, rows_kept bigint")
                  .write.mode("overwrite").parquet(f"{self.counts}/batch={batch_id}"))
         finally:
             valid.unpersist()
 
-    def _stored(self, spark: SparkSession):
-        from ..operators.upsert import table_exists
-        return spark.read.parquet(self.target) if table_exists(spark, self.target) else None
-
 
 def start_first_batch_wins(spark: SparkSession, source: str, target: str, checkpoint: str,
                            counts: str | None = None, zone: str = "UTC", trigger: dict | None = None,

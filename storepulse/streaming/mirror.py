@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.text import mask_phone
 from ..operators import changes as ch
-from ..operators.upsert import upsert
+from ..operators.keyed import KeyedTable
 from ..sources.tables import CHANGE_ENTRIES
-from .common import file_stream, trigger_of
+from .common import COMPACT_AFTER, file_stream, trigger_of
 
 #: Columns of an order in the shop's own order, all text.
 MIRROR_COLUMNS = [
@@ -52,11 +53,22 @@ def order_changes(entries: DataFrame) -> DataFrame:
                           "deleted", *VERSION, F.when(day != "", day).otherwise("none").alias(STORED_BY))
 
 
+def mirror_table(path: str) -> KeyedTable:
+    """The stored copy; the latest change of an order decides, a deletion included."""
+    kinds = {"changed_at": TimestampType(), "seq": LongType(), "row_pos": IntegerType()}
+    columns = [*MIRROR_COLUMNS, "changed_at", *VERSION, STORED_BY]
+    return KeyedTable(path, StructType([StructField(c, kinds.get(c, StringType())) for c in columns]), ("id",), STORED_BY,
+                      tuple(VERSION), keep="max", buckets=64)
+
+
 def start_order_mirror(spark: SparkSession, source: str, target: str, checkpoint: str, trigger: dict | None = None,
                        glob: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Start keeping the order table at ``target`` from a folder of landed change entries."""
+    table = mirror_table(target)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, target, ["id"], STORED_BY, VERSION, keep="max", key_moves=True)
+        table.load(batch.withColumnRenamed("deleted", "gone"))
+        table.compact(batch.sparkSession, COMPACT_AFTER)
 
     return (order_changes(file_stream(spark, source, CHANGE_ENTRIES, glob, max_files)).writeStream
             .option("checkpointLocation", f"{checkpoint}/order-mirror")
@@ -65,4 +77,4 @@ def start_order_mirror(spark: SparkSession, source: str, target: str, checkpoint
 
 def read_order_mirror(spark: SparkSession, target: str) -> DataFrame:
     """The orders that exist now."""
-    return spark.read.parquet(target).where(~F.col("deleted")).select(*MIRROR_COLUMNS, "changed_at")
+    return mirror_table(target).read(spark, [*MIRROR_COLUMNS, "changed_at"])

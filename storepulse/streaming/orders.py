@@ -5,8 +5,8 @@ masks the phone, derives date and hour, quarantines invalid rows and
 upserts the rest into the order table (partitioned by ``create_date``).
 The latest ``(seq, row_pos)`` wins, so redelivered entries change nothing
 and need no de-duplication state; an order re-inserted with a new date
-leaves its old partition.  Optionally the hourly order amounts of the
-touched dates are recomputed from the order table and overwritten in place.
+leaves its old day.  Optionally the hourly order amounts are kept up to date
+by what each batch changes.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import changes as ch
 from ..operators import orders as od
-from ..operators.upsert import merge_upsert, replace_partitions, table_exists
-from ..plans.loads import ORDER_STORED, ORDER_VERSION, upsert_orders
+from ..operators.hourly import hourly_table, recount_hourly, update_hourly
+from ..operators.upsert import merge_upsert
+from ..plans.loads import ORDER_STORED, ORDER_VERSION, order_table
+from ..session import list_folder
 from ..sources.tables import CHANGE_ENTRIES, ORDER_COLUMNS
-from .common import file_stream, trigger_of
+from .common import COMPACT_AFTER, file_stream, trigger_of
 
 
 def checked_inserts(entries: DataFrame) -> DataFrame:
@@ -38,23 +40,11 @@ def checked_messages(messages: DataFrame) -> DataFrame:
                                            fields.alias("order")).select("seq", "row_pos", "order.*"))
 
 
-def refresh_hourly_amounts(spark: SparkSession, order_table: DataFrame, hourly_target: str, days: list) -> None:
-    """Recount orders and amount per (create_date, create_hour) for ``days``
-    from the order table and replace those days in the result table; a day
-    that its last order has left ends up empty."""
-    table = order_table.where(F.col("create_date").isin(days))
-    counts = table.groupBy("create_date", "create_hour").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("double").alias("amount"))
-    replace_partitions(spark, counts.select("create_hour", "orders", "amount", "create_date"), "create_date",
-                       hourly_target, set(days))
-
-
 class OrderSink:
     """foreachBatch sink: quarantine invalid rows, upsert valid ones.
 
     With ``merge_table`` (a catalog table in a format with row-level MERGE)
-    only the changed orders are written and a re-dated order moves inside
-    the table format, instead of rewriting date partitions at ``target``.
+    the orders are merged into that table instead of the one at ``target``.
     """
 
     def __init__(self, target: str, quarantine: str | None = None, hourly_target: str | None = None,
@@ -71,14 +61,20 @@ class OrderSink:
                 (self._new_rejects(spark, batch, batch_id).write.mode("overwrite")
                  .parquet(f"{self.quarantine}/batch={batch_id}"))
             ready = od.load_ready(batch).select(*ORDER_STORED)
+            hourly = hourly_table(self.hourly_target) if self.hourly_target else None
+            figures = ("create_date", "create_hour")
             if self.merge_table:
-                touched = self._touched_by_merge(spark, ready) if self.hourly_target else []
+                days = self._touched_by_merge(spark, ready) if hourly else []
                 merge_upsert(ready, self.merge_table, ["id"], ORDER_VERSION, keep="max")
+                if hourly:
+                    recount_hourly(spark.table(self.merge_table), hourly, *figures, days, "total_amount")
             else:
-                touched = upsert_orders(spark, ready, self.target)
-            if self.hourly_target and touched:
-                table = spark.table(self.merge_table) if self.merge_table else spark.read.parquet(self.target)
-                refresh_hourly_amounts(spark, table, self.hourly_target, touched)
+                table = order_table(self.target)
+                table.load(ready, hourly and (
+                    lambda changed, number: update_hourly(changed, number, hourly, *figures, "total_amount")))
+                table.compact(spark, COMPACT_AFTER)
+            if hourly:
+                hourly.compact(spark, COMPACT_AFTER)
         finally:
             batch.unpersist()
 
@@ -90,7 +86,7 @@ class OrderSink:
     def _new_rejects(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's invalid rows, each once, without those quarantined by earlier batches."""
         found = od.rejects(batch).dropDuplicates(["seq", "row_pos"])
-        if batch_id == 0 or not table_exists(spark, self.quarantine):
+        if batch_id == 0 or not list_folder(spark, self.quarantine):
             return found
         held = spark.read.schema(StructType([*found.schema.fields, StructField("batch", LongType())])).parquet(self.quarantine)
         return found.join(held.where(F.col("batch") < batch_id).select("seq", "row_pos"), ["seq", "row_pos"], "left_anti")

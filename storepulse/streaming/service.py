@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.collector import STARTUP
-from ..operators.upsert import table_exists
+from ..plans.loads import dau_table, order_table
 from ..sources.topics import read_topic_stream
 from .cdc import ORDER_TOPIC, start_cdc_extract
 from .collector import start_collector
@@ -47,14 +47,9 @@ def run_service(spark: SparkSession, logs: str, changes: str, folder: str, logs_
 def hourly_figures(spark: SparkSession, folder: str, days: list[dt.date] | None = None) -> DataFrame:
     """Devices by the hour of their first start, and order amount, per day and
     hour that has either.  With ``days`` only their partitions are read."""
-    def stored(table: str, schema: str, day: str) -> DataFrame:
-        path = f"{folder}/{table}"
-        rows = spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
-        return rows if days is None else rows.where(F.col(day).isin(days))
-
-    devices = (stored("dau", "log_hour string, log_date date", "log_date")
+    devices = (dau_table(f"{folder}/dau").read(spark, ["log_date", "log_hour"], days)
                .groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour")).agg(F.count(F.lit(1)).alias("dau")))
-    amounts = (stored("orders", "create_hour string, total_amount decimal(18,2), create_date date", "create_date")
+    amounts = (order_table(f"{folder}/orders").read(spark, ["create_date", "create_hour", "total_amount"], days)
                .groupBy(F.col("create_date").alias("day"), F.col("create_hour").alias("hour"))
                .agg(F.sum("total_amount").cast("double").alias("order_amount")))
     return devices.join(amounts, ["day", "hour"], "full").select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.text import mask_phone
 from storepulse.operators import changes as ch
 from storepulse.operators import orders as od
-from storepulse.plans.loads import ORDER_STORED, upsert_orders
+from storepulse.plans.loads import ORDER_STORED, order_table, read_order_table
 from storepulse.session import fresh_dir
 from storepulse.sources.tables import CHANGE_ENTRIES
 
@@ -109,12 +109,12 @@ def test_upsert_moves_an_order_to_its_new_date(spark):
     first = _entry(1, "order_info", "INSERT", [_image(id="1", total_amount="5.00", create_time="2024-01-01 10:00:00"),
                                                _image(id="2", total_amount="6.00", create_time="2024-01-02 10:00:00")])
     again = _entry(7, "order_info", "INSERT", [_image(id="1", total_amount="5.50", create_time="2024-01-03 8:00:00")])
-    upsert_orders(spark, _ready(spark, [first]), target)
-    upsert_orders(spark, _ready(spark, [again]), target)
-    upsert_orders(spark, _ready(spark, [again]), target)
-    upsert_orders(spark, _ready(spark, [first]), target)
-    rows = {r["id"]: r for r in spark.read.parquet(target).collect()}
+    order_table(target).load(_ready(spark, [first]))
+    order_table(target).load(_ready(spark, [again]))
+    order_table(target).load(_ready(spark, [again]))
+    order_table(target).load(_ready(spark, [first]))
+    rows = {r["id"]: r for r in read_order_table(spark, target).collect()}
     assert sorted(rows) == ["1", "2"]
     assert rows["1"]["create_date"] == dt.date(2024, 1, 3) and rows["1"]["create_hour"] == "08"
     assert rows["1"]["total_amount"] == decimal.Decimal("5.50")
-    assert spark.read.parquet(target).where(F.col("create_date") == dt.date(2024, 1, 1)).count() == 0
+    assert read_order_table(spark, target).where(F.col("create_date") == dt.date(2024, 1, 1)).count() == 0

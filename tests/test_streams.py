@@ -8,6 +8,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from storepulse.operators.hourly import read_hourly
 from storepulse.session import fresh_dir
 from storepulse.plans import loads
 from storepulse.sources.tables import CHANGE_ENTRIES, LOG_REQUESTS, STARTUP_MESSAGES
@@ -37,16 +38,16 @@ def test_every_start_counts_however_late_or_wrong_the_clock(spark):
     # Made-up startups: a at 10:00, then a clock ten years ahead, then an earlier
     # start of a and devices long behind, then two stamps beyond any calendar.
     far = int(dt.datetime(2034, 1, 1, 5, tzinfo=dt.timezone.utc).timestamp() * 1000)
-    loads = [[("a", _ms(10, 10)), ("b", _ms(10, 12))], [("x", far)], [("a", _ms(10, 8)), ("c", _ms(12, 9)), ("z", _ms(1, 1))],
-             [("q", 9_300_000_000_000_000), ("r", 9_223_372_036_854_775_807), ("d", _ms(12, 7))]]
-    for n, rows in enumerate(loads):
+    landed = [[("a", _ms(10, 10)), ("b", _ms(10, 12))], [("x", far)], [("a", _ms(10, 8)), ("c", _ms(12, 9)), ("z", _ms(1, 1))],
+              [("q", 9_300_000_000_000_000), ("r", 9_223_372_036_854_775_807), ("d", _ms(12, 7))]]
+    for n, rows in enumerate(landed):
         _land(spark, landing, rows, 10 * n)
         await_all(start_dau_stream(spark, landing, f"{run}/dau", f"{run}/cp", f"{run}/bad", max_files=1,
                                    hourly_target=f"{run}/hourly", late_report=f"{run}/late"))
-    table = {(r["mid"], r["log_date"]): r["log_hour"] for r in spark.read.parquet(f"{run}/dau").collect()}
+    table = {(r["mid"], r["log_date"]): r["log_hour"] for r in loads.read_dau_table(spark, f"{run}/dau").collect()}
     assert table == {("a", dt.date(2024, 1, 10)): "08", ("b", dt.date(2024, 1, 10)): "12", ("x", dt.date(2034, 1, 1)): "05",
                      ("c", dt.date(2024, 1, 12)): "09", ("d", dt.date(2024, 1, 12)): "07", ("z", dt.date(2024, 1, 1)): "01"}
-    hourly = {(r["log_date"], r["log_hour"]): r["dau"] for r in spark.read.parquet(f"{run}/hourly").collect()}
+    hourly = {(r["day"], r["hour"]): r["rows"] for r in read_hourly(spark, f"{run}/hourly").collect()}
     assert sum(hourly.values()) == 6 and hourly[dt.date(2024, 1, 10), "08"] == 1
     assert sorted(r["reason"] for r in spark.read.parquet(f"{run}/bad").collect()) == ["bad_ts", "bad_ts"]
     late = spark.read.parquet(f"{run}/late").agg(F.sum("late_rows"), F.sum("startups")).first()
@@ -93,8 +94,8 @@ def test_order_stream_starts_empty_and_moves_orders_between_days(spark):
         _land_changes(spark, f"{run}/in", entries)
         start_order_stream(spark, f"{run}/in", f"{run}/orders", f"{run}/cp", f"{run}/bad", max_files=1,
                            hourly_target=f"{run}/hourly").awaitTermination()
-    hourly = spark.read.parquet(f"{run}/hourly").collect()
-    assert [(r["create_date"], r["orders"], r["amount"]) for r in hourly] == [(dt.date(2024, 1, 3), 1, 5.0)]
+    hourly = read_hourly(spark, f"{run}/hourly").collect()
+    assert [(r["day"], r["rows"], r["amount"]) for r in hourly] == [(dt.date(2024, 1, 3), 1, 5)]
     assert [r["id"] for r in spark.read.parquet(f"{run}/bad").collect()] == ["8"]
 
 
@@ -112,12 +113,12 @@ def test_replaying_the_same_input_changes_nothing(spark):
     landing = f"{run}/landing"
     _land(spark, landing, [("a", _ms(10, 10)), ("a", _ms(10, 9)), ("b", _ms(10, 11))], 0)
     await_all(start_dau_stream(spark, landing, f"{run}/dau", f"{run}/cp1", max_files=1))
-    first = spark.read.parquet(f"{run}/dau").select("mid", "log_date", "ts").collect()
+    first = loads.read_dau_table(spark, f"{run}/dau").select("mid", "log_date", "ts").collect()
     # A second job with a fresh checkpoint replays everything into the same table.
     await_all(start_dau_stream(spark, landing, f"{run}/dau", f"{run}/cp2", max_files=1))
-    again = spark.read.parquet(f"{run}/dau").select("mid", "log_date", "ts").collect()
+    again = loads.read_dau_table(spark, f"{run}/dau").select("mid", "log_date", "ts").collect()
     assert sorted(first) == sorted(again) and len(again) == 2
-    assert spark.read.parquet(f"{run}/dau").where(F.col("mid") == "a").first()["ts"] == _ms(10, 9)
+    assert loads.read_dau_table(spark, f"{run}/dau").where(F.col("mid") == "a").first()["ts"] == _ms(10, 9)
 
 
 def test_change_capture_stream_publishes_each_insert_once(spark, small_dir):
