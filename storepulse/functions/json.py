@@ -8,7 +8,7 @@ and keep unknown members such as ``ext`` unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # JSON allows space, tab, line feed and carriage return before a value.
@@ -30,6 +30,12 @@ def parse_variant(text: Column) -> Column:
     return F.when(ended, F.variant_get(both, "$[0]", "variant"))
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let objects repeat a member, of which the last value counts, as most JSON
+    readers do.  Spark's setting applies to the whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_parsed(df: DataFrame, text_col: str, name: str) -> DataFrame:
     """Add ``name``: the JSON text parsed once into a VARIANT.
 
@@ -38,6 +44,7 @@ def with_parsed(df: DataFrame, text_col: str, name: str) -> DataFrame:
     below it, so the optimizer cannot copy the parse into each of them and
     every message is parsed exactly once.
     """
+    accept_repeated_members(df.sparkSession)
     one = F.array(F.struct(parse_variant(F.col(text_col)).alias(name)))
     return df.select("*", F.inline(one))
 

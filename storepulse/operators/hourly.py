@@ -30,12 +30,18 @@ def read_hourly(spark, path: str) -> DataFrame:
     return hourly_table(path).read(spark, ["day", "hour", "rows", "amount"]).where("rows > 0")
 
 
+def hourly_changes(spark, path: str) -> DataFrame:
+    """What each load changed: load, day, hour, and rows and amount before and
+    after.  Loads are kept here until the table is compacted."""
+    return hourly_table(path).read_loads(spark)
+
+
 def _store(sums: DataFrame, table: KeyedTable, number: int) -> None:
     """Add the differences ``sums`` (day, hour, rows, amount) to the stored figures as load ``number``."""
     spark = sums.sparkSession
     sums = sums.where("rows <> 0 or amount <> 0").persist()
     try:
-        days = [r[0] for r in sums.select("day").distinct().collect()]
+        days = sums.agg(F.collect_set("day")).first()[0]
         before = table.read(spark, ["day", "hour", "rows", "amount"], days, before=number)
         stored = before.select("day", "hour", F.col("rows").alias("old_rows"), F.col("amount").alias("old_amount"))
         zero = F.lit(0).cast(_AMOUNT)

@@ -6,9 +6,9 @@ counts.  So a load can be applied again without harm.  From time to time
 ``compact`` merges the parts of each day that got loads into one; such days are
 then read without any merging.
 
-    <table>/part=000000000007-load/<day column>=2026-03-01/...     one load
-    <table>/part=000000000007-merged/<day column>=...              days merged up to load 7
-    <table>/part=000000000003-whole/<day column>=...               a rebuilt table
+    <table>/stored_part=000000000007-load/<day column>=2026-03-01/...     one load
+    <table>/stored_part=000000000007-merged/<day column>=...              days merged up to load 7
+    <table>/stored_part=000000000003-whole/<day column>=...               a rebuilt table
 
 A part counts once Spark has marked it as complete.  A table has one writer at
 a time.
@@ -32,7 +32,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 from ..session import list_folder, remove_folder
 from .upsert import winner
 
-_PART = re.compile(r"part=(\d+)-(load|merged|whole)$")
+_PART = re.compile(r"stored_part=(\d+)-(load|merged|whole)$")
 #: Parts that this process wrote, and by table those of them that no new reader needs.
 _own_parts: set[str] = set()
 _replaced_parts: dict[str, list[str]] = {}
@@ -112,11 +112,21 @@ class KeyedTable:
         return found.select(*columns, *(["gone"] if gone and "gone" not in columns else [])) if gone \
             else found.where("not coalesce(gone, false)").select(*columns)
 
+    def read_loads(self, spark: SparkSession) -> DataFrame:
+        """The rows of all loads that are not merged yet, as they were written."""
+        paths = [f"{self.path}/{part}/{day}" for day, kind, part in self._live(spark)[1] if kind == "load"]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(*self.schema.names)
+
     def write_part(self, rows: DataFrame, number: int, kind: str = "load") -> None:
         """Write ``rows`` (columns as stored) as one part: a ``load``, or rows that replace whole days or the whole table."""
-        part = f"{self.path}/part={number:012d}-{kind}"
-        # bounded files, whatever a day's volume; an unfinished attempt at this load is replaced
-        rows.hint("rebalance", self.day).write.mode("overwrite").partitionBy(self.day).parquet(part)
+        part = f"{self.path}/stored_part={number:012d}-{kind}"
+        if kind != "load":
+            # loads are small and merged later; the other parts get files of bounded size, whatever a day's volume
+            rows = rows.hint("rebalance", self.day)
+        # an unfinished attempt at this load is replaced
+        rows.write.mode("overwrite").partitionBy(self.day).parquet(part)
         _own_parts.add(part)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
@@ -143,7 +153,7 @@ class KeyedTable:
         fresh = (self._bucketed(fresh) if self.buckets else fresh).persist()
         changed = None
         try:
-            touched = [r[0] for r in fresh.select(keeper.day).distinct().collect()]
+            touched = fresh.agg(F.collect_set(keeper.day)).first()[0]
             known = list(dict.fromkeys([*self.version, self.day, *self.held, "gone"]))
             stored = keeper.read(spark, [*self._unique, *[c for c in known if c not in self._unique]], touched, gone=True)
             stored = stored.select(*self._unique, F.struct(*known).alias("old"))
@@ -191,7 +201,7 @@ class KeyedTable:
             needed = {part for _, _, part in self._live(spark)[1]}
             for part in _replaced_parts.pop(self.path, []):
                 remove_folder(spark, part)
-            mine = [p for p in _own_parts if p.startswith(f"{self.path}/part=") and p.rsplit("/", 1)[1] not in needed]
+            mine = [p for p in _own_parts if p.startswith(f"{self.path}/stored_part=") and p.rsplit("/", 1)[1] not in needed]
             _own_parts.difference_update(mine)
             _replaced_parts[self.path] = mine
         if self.buckets:

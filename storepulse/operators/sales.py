@@ -26,8 +26,10 @@ UNKNOWN = "unknown"
 
 
 def numeric_id(text: Column) -> Column:
-    """An id written as decimal digits, as BIGINT; null for anything else."""
-    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+    """An id as BIGINT when the text is exactly how that number is written in
+    decimal ('7', not '007' or '+7'); null for anything else."""
+    number = text.try_cast("bigint")
+    return F.when(number.cast("string") == text, number)
 
 
 def age_years(birthday: Column, at: Column) -> Column:

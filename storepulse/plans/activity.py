@@ -6,12 +6,17 @@ view of the DAU load.  All read ``startup_messages`` from the input folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import startups as su
+from ..operators.device_hours import devices_between, hour_table, load_device_hours
+from ..session import fresh_dir
 from ..sources.tables import read_startup_messages
 from .common import dau, report_date, startups
+from .loads import first_seen_table
 
 BATCH_SECONDS = 5
 
@@ -98,8 +103,15 @@ def dau_hourly(spark: SparkSession, base_dir: str, date=None, dau_table: str | N
     return first.groupBy("log_hour").agg(F.count(F.lit(1)).alias("dau"))
 
 
-def new_devices(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
-    """Devices whose first start ever falls on the date (0 when none)."""
+def new_devices(spark: SparkSession, base_dir: str, date=None, first_seen: str | None = None) -> DataFrame:
+    """Devices whose first start ever falls on the date (0 when none); with
+    ``first_seen``, the stored table of devices by their first day, only that
+    day of it is read."""
+    if first_seen:
+        devices = first_seen_table(first_seen)
+        day = report_date(date, devices.read(spark, ["first_date"]), "first_date")
+        return devices.read(spark, ["mid"], [day]).agg(F.count("*").alias("new_devices")).select(
+            F.lit(day).alias("log_date"), "new_devices")
     valid = startups(spark, base_dir)
     day = report_date(date, valid, "log_date")
     firsts = valid.groupBy("mid").agg(F.min("log_date").alias("first_date"))
@@ -107,6 +119,24 @@ def new_devices(spark: SparkSession, base_dir: str, date=None) -> DataFrame:
     return counted.select(F.lit(day).alias("log_date"), F.col("new_devices").cast("bigint"))
 
 
+def active_devices_range(spark: SparkSession, base_dir: str, start: dt.datetime | None = None,
+                         end: dt.datetime | None = None, store: str | None = None) -> DataFrame:
+    """Exact number of devices active from ``start`` until ``end`` (full hours,
+    UTC; by default the last seven days with data).
+
+    The startups are first loaded into the hourly bitmaps at ``store``; more
+    ranges can then be answered by ``devices_between`` alone."""
+    store = store or fresh_dir(spark, "device-hours")
+    load_device_hours(startups(spark, base_dir), store)
+    if end is None:
+        last = hour_table(store).read(spark, ["log_date"]).agg(F.max("log_date")).first()[0] or dt.date(1970, 1, 7)
+        end = dt.datetime.combine(last, dt.time()) + dt.timedelta(days=1)
+    start = start or end - dt.timedelta(days=7)
+    utc = lambda t: F.timestamp_seconds(F.lit(int(t.replace(tzinfo=dt.timezone.utc).timestamp())))
+    return devices_between(spark, store, start, end).select(
+        utc(start).alias("range_start"), utc(end).alias("range_end"), "devices")
+
+
 def _daily_dau(valid: DataFrame) -> DataFrame:
     per_key = valid.select("log_date", "mid").distinct()
     return per_key.groupBy("log_date").agg(F.count(F.lit(1)).alias("dau"))

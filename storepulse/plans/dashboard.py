@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import reports as rp
 from ..operators import startups as su
 from .common import dau, orders, report_date, startups
+from .loads import first_seen_table
 
 # Dashboard tiles: (position, id, display name).
 TILES = [(1, "dau", "Daily active devices"), (2, "new_mid", "New devices"), (3, "order_amount", "Order amount")]
@@ -22,16 +23,23 @@ METRICS = ("dau", "order_amount")
 
 
 def daily_totals(spark: SparkSession, base_dir: str, date=None, dau_table: str | None = None,
-                 order_table: str | None = None) -> DataFrame:
+                 order_table: str | None = None, first_seen: str | None = None) -> DataFrame:
     """Three ordered rows for a date: DAU, new devices and order amount
-    (null when the date has no orders)."""
+    (null when the date has no orders).  With ``first_seen``, the stored table
+    of devices by their first day, new devices need no other day either."""
     active = (dau(spark, base_dir, table=dau_table) if dau_table else startups(spark, base_dir)).select("log_date", "mid")
     day = report_date(date, active, "log_date")
-    per_device = active.groupBy("mid").agg(
-        F.min("log_date").alias("first_date"),
-        F.max(F.col("log_date") == F.lit(day)).alias("active"))
-    devices = per_device.agg(F.count_if("active").cast("double").alias("dau"),
-                             F.count_if(F.col("first_date") == F.lit(day)).cast("double").alias("new_mid"))
+    if first_seen:
+        found = (active.where(F.col("log_date") == F.lit(day)).select("mid", F.lit(False).alias("new"))
+                 .unionByName(first_seen_table(first_seen).read(spark, ["mid"], [day]).select("mid", F.lit(True).alias("new"))))
+        devices = found.agg(F.count_distinct(F.when(~F.col("new"), F.col("mid"))).cast("double").alias("dau"),
+                            F.count_if("new").cast("double").alias("new_mid"))
+    else:
+        per_device = active.groupBy("mid").agg(
+            F.min("log_date").alias("first_date"),
+            F.max(F.col("log_date") == F.lit(day)).alias("active"))
+        devices = per_device.agg(F.count_if("active").cast("double").alias("dau"),
+                                 F.count_if(F.col("first_date") == F.lit(day)).cast("double").alias("new_mid"))
     amount = (orders(spark, base_dir, ["create_date", "total_amount"], order_table)
               .where(F.col("create_date") == F.lit(day))
               .agg(F.sum("total_amount").cast("double").alias("order_amount")))
@@ -44,11 +52,6 @@ def daily_totals(spark: SparkSession, base_dir: str, date=None, dau_table: str |
     return tiles(devices).unionByName(tiles(amount))
 
 
-def _dau_rows(spark: SparkSession, base_dir: str, days: list) -> DataFrame:
-    valid = startups(spark, base_dir)
-    return su.dau_rows(valid.where(F.col("log_date").isin(days)))
-
-
 def dau_vs_yesterday(spark: SparkSession, base_dir: str, date=None, dau_table: str | None = None) -> DataFrame:
     """DAU by hour of first start for a date and the day before, 24 rows."""
     if dau_table:
@@ -108,4 +111,4 @@ def hourly_dense(spark: SparkSession, base_dir: str, date=None, dau_table: str |
     axis = rp.hour_axis(spark)
     joined = axis.join(devices, "hour", "left").join(amount, "hour", "left")
     return joined.select("hour", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"),
-                         F.coalesce(F.col("order_amount").cast("double"), F.lit(0.0)).alias("order_amount"))
+                         F.coalesce(F.col("order_amount").cast("double"), F.lit(0.0)).alias("order_amount")).orderBy("hour")

@@ -47,13 +47,13 @@ def dau_table(path: str) -> KeyedTable:
 def order_table(path: str) -> KeyedTable:
     """The stored order table: per id the highest (seq, row_pos) wins, whatever day it puts the order on."""
     return KeyedTable(path, stored_columns(ORDER_STORED), ("id",), "create_date", tuple(ORDER_VERSION), keep="max",
-                      held=("create_hour", "total_amount"), buckets=64)
+                      held=("create_hour", "total_amount"), buckets=16)
 
 
 def first_seen_table(path: str) -> KeyedTable:
     """Each device under the day of its first start ever; an earlier start that
     arrives late moves it to the right day."""
-    return KeyedTable(path, stored_columns(["mid", "ts", "first_date"]), ("mid",), "first_date", ("ts",), buckets=64)
+    return KeyedTable(path, stored_columns(["mid", "ts", "first_date"]), ("mid",), "first_date", ("ts",), buckets=16)
 
 
 def dau_load(valid: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from ..session import fresh_dir
 from ..sources.topics import read_topic
 from ..streaming.cdc import ORDER_TOPIC, start_cdc_extract
 from ..streaming.collector import start_collector
-from ..streaming.common import await_all
+from ..streaming.common import await_all, read_reports, write_report
 from ..streaming.dau import start_dau_stream
 from ..streaming.mirror import read_order_mirror, start_order_mirror
 from ..streaming.orders import start_order_stream
@@ -116,6 +116,22 @@ def order_mirror(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_order_mirror(spark, f"{run}/orders")
 
 
+def live_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the device and order jobs; per job the sums of what they reported of
+    each micro-batch: rows read, valid, rejected, and keys stored for the first time."""
+    run = fresh_dir(spark, "load-counts")
+    # a job without input reports nothing, but still has its row
+    for job in ("dau", "orders"):
+        write_report(spark, f"{run}/reports/{job}/start", job)
+    await_all([*start_dau_stream(spark, base_dir, f"{run}/dau", f"{run}/checkpoint", glob=_glob("startup_messages"),
+                                 reports=f"{run}/reports"),
+               start_order_stream(spark, base_dir, f"{run}/orders", f"{run}/checkpoint", glob=_glob("change_entries"),
+                                  reports=f"{run}/reports")])
+    sums = read_reports(spark, f"{run}/reports").groupBy("job").agg(
+        *[F.sum(c).alias(c) for c in ("rows_read", "rows_valid", "keys_new")])
+    return sums.select("job", "rows_read", "rows_valid", (F.col("rows_read") - F.col("rows_valid")).alias("rows_rejected"), "keys_new")
+
+
 def live_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every job of the service, joined by its topics; the dashboard's
     devices and order amount per day and hour from the two stored tables."""

@@ -38,6 +38,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` unless it exists."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself made in this run."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

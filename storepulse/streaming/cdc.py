@@ -3,8 +3,8 @@
 Change entries are read with their declared nested schema, redelivered
 entries are dropped by ``seq``, however late either copy arrives, and each row inserted into ``order_info`` becomes one JSON object of
 string members (the non-null after-image columns), published to the order
-topic keyed ``seq:row_pos``.  The topic sink is exactly-once, so a restart
-publishes nothing twice.
+topic keyed ``seq:row_pos``.  Each batch has a folder of its own in the topic and
+stores the numbers of its entries last, so a restart publishes nothing twice.
 """
 
 from __future__ import annotations
@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import changes as ch
+from ..operators.seen import seen_load, seen_table
+from ..session import make_folder
 from ..sources.tables import CHANGE_ENTRIES
-from ..sources.topics import write_topic_stream
-from .common import file_stream
+from ..sources.topics import write_topic
+from .common import COMPACT_AFTER, file_stream, trigger_of
 
 ORDER_TOPIC = "order_info"
 
 
 def order_messages(entries: DataFrame, topic: str = ORDER_TOPIC) -> DataFrame:
-    """(topic, key, value, seq, row_pos, order_id) for each inserted order row."""
-    rows = ch.flatten_rows(ch.table_changes(entries))
+    """(topic, key, value, seq, row_pos, order_id) for each row of order inserts."""
+    rows = ch.flatten_rows(entries)
     json, _ = ch.image_json(F.col("after"))
     return rows.select(F.lit(topic).alias("topic"),
                        F.concat_ws(":", F.col("seq").cast("string"), F.col("row_pos").cast("string")).alias("key"),
@@ -36,7 +38,21 @@ def start_cdc_extract(spark: SparkSession, source: str, topics: str, checkpoint:
                       max_files: int | None = None, topic_format: str = "files",
                       topic_options: dict | None = None) -> StreamingQuery:
     """Start publishing order inserts from a folder of landed change entries."""
-    # only order inserts are remembered; without a watermark no entry is too late
-    entries = ch.table_changes(file_stream(spark, source, CHANGE_ENTRIES, glob, max_files)).dropDuplicates(["seq"])
-    messages = order_messages(entries, topic).select("topic", "key", "value")
-    return write_topic_stream(messages, topics, f"{checkpoint}/topic", topic_format, topic_options, trigger)
+    files = topic_format == "files"
+    if files:
+        make_folder(spark, topics)
+    seen = seen_table(f"{topics}/_seen" if files else f"{checkpoint}/seen")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        entries = ch.table_changes(batch).select("seq", F.transform("rows", lambda r: F.struct(r["after"].alias("after"))).alias("rows"))
+        entries = entries.persist()
+        try:
+            seen.load(seen_load(entries), lambda new, number: write_topic(
+                order_messages(entries.join(new.select("seq"), "seq", "left_semi").dropDuplicates(["seq"]), topic)
+                .select("topic", "key", "value"), topics, topic_format, topic_options, number))
+            seen.compact(batch.sparkSession, COMPACT_AFTER)
+        finally:
+            entries.unpersist()
+
+    return (file_stream(spark, source, CHANGE_ENTRIES, glob, max_files).writeStream
+            .option("checkpointLocation", f"{checkpoint}/topic").trigger(**trigger_of(trigger)).foreachBatch(publish).start())

@@ -1,11 +1,14 @@
 """Streaming collector job: stamp, archive and route app logs.
 
-Requests are de-duplicated by ``seq`` (replayed captures are exact copies),
-however late they arrive, then stamped and routed.  Three
-exactly-once file sinks, each with its own checkpoint, take the output:
-the archive (JSON text lines, one folder per receive date), the topics
-(startup and event, keyed by seq) and the quarantine of requests that
-cannot be routed.
+Each micro-batch of requests is read and parsed once.  Requests that an earlier
+batch, or this one, already brought (replayed captures are exact copies) are
+dropped by their ``seq``, however late they arrive.  Three outputs take the
+rest: the archive (JSON text lines, one folder per receive date), the topics
+(startup and event, keyed by seq) and the quarantine of requests that cannot
+be routed.
+
+Every batch writes folders of its own.  The sequence numbers are stored last:
+a batch that was stopped before that is done again into the same folders.
 """
 
 from __future__ import annotations
@@ -15,37 +18,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import collector as co
+from ..operators.seen import seen_load, seen_table
+from ..session import make_folder
 from ..sources.tables import LOG_REQUESTS
-from ..sources.topics import write_topic_stream
-from .common import file_stream, trigger_of
-
-
-def collected_stream(requests: DataFrame) -> DataFrame:
-    """Distinct requests (by seq) through the collector step.
-
-    The sequence numbers seen so far are the state; it has no watermark, which
-    would drop late requests along with the copies."""
-    return co.collect(requests.select("seq", "received_at", "remote_addr", "body").dropDuplicates(["seq"]))
+from ..sources.topics import write_topic
+from .common import COMPACT_AFTER, file_stream, trigger_of
 
 
 def start_collector(spark: SparkSession, source: str, archive: str, topics: str, quarantine: str,
                     checkpoint: str, trigger: dict | None = None, glob: str | None = None,
                     max_files: int | None = None, topic_format: str = "files",
                     topic_options: dict | None = None) -> list[StreamingQuery]:
-    """Start the archive, topic and quarantine streams of the collector."""
-    def logs() -> DataFrame:
-        return collected_stream(file_stream(spark, source, LOG_REQUESTS, glob, max_files))
-
-    trig = trigger_of(trigger)
-    archived = (logs().where(F.col("stamped").isNotNull())
-                .select(F.col("stamped").alias("value"), "log_date")
-                .writeStream.format("text").partitionBy("log_date")
-                .option("checkpointLocation", f"{checkpoint}/archive").trigger(**trig).start(archive))
-    routed = logs().where(F.col("topic").isNotNull()).select(
-        "topic", F.col("seq").cast("string").alias("key"), F.col("stamped").alias("value"))
-    published = write_topic_stream(routed, topics, f"{checkpoint}/topics", topic_format, topic_options, trig)
-    rejected = (logs().where(F.col("reason").isNotNull())
-                .select("seq", "reason", "received_at", "remote_addr", "log_date", "stamped")
-                .writeStream.format("parquet")
-                .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trig).start(quarantine))
-    return [archived, published, rejected]
+    """Start the collector; returns its one query, as a list like other jobs."""
+    for folder in (archive, quarantine, *([topics] if topic_format == "files" else [])):
+        make_folder(spark, folder)
+    seen = seen_table(f"{archive}/_seen")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        requests = batch.select("seq", "received_at", "remote_addr", "body").persist()
+
+        def publish(new: DataFrame, number: int) -> None:
+            logs = co.collect(requests.join(new.select("seq"), "seq", "left_semi").dropDuplicates(["seq"])).select(
+                "seq", "received_at", "remote_addr", "stamped", "topic", "reason", "log_date").persist()
+            try:
+                (logs.where(F.col("stamped").isNotNull()).select(F.col("stamped").alias("value"), "log_date")
+                 .write.mode("overwrite").partitionBy("log_date").text(f"{archive}/load={number}"))
+                write_topic(logs.where(F.col("topic").isNotNull()).select(
+                    "topic", F.col("seq").alias("key"), F.col("stamped").alias("value")), topics, topic_format, topic_options, number)
+                (logs.where(F.col("reason").isNotNull())
+                 .select("seq", "reason", "received_at", "remote_addr", "log_date", "stamped")
+                 .write.mode("overwrite").parquet(f"{quarantine}/load={number}"))
+            finally:
+                logs.unpersist()
+
+        try:
+            seen.load(seen_load(requests), publish)
+            seen.compact(batch.sparkSession, COMPACT_AFTER)
+        finally:
+            requests.unpersist()
+
+    return [file_stream(spark, source, LOG_REQUESTS, glob, max_files).writeStream
+            .option("checkpointLocation", f"{checkpoint}/collector").trigger(**trigger_of(trigger)).foreachBatch(take).start()]

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 #: Loads after which a job merges the parts of its stored tables.
 COMPACT_AFTER = 50
+#: What a job reports of a load.
+REPORT = "job string, rows_read long, rows_valid long, keys_new long"
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, glob: str | None = None,
@@ -25,6 +27,17 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, glob: str
     return reader.parquet(source)
 
 
+def write_report(spark: SparkSession, path: str, job: str, rows_read: int = 0, rows_valid: int = 0, keys_new: int = 0) -> None:
+    """Store counts of one load; done again, a load replaces its own report."""
+    (spark.createDataFrame([(job, rows_read or 0, rows_valid or 0, keys_new or 0)], REPORT).coalesce(1)
+     .write.mode("overwrite").parquet(path))
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """job, rows_read, rows_valid and keys_new of every report below ``path``."""
+    return spark.read.schema(REPORT).option("recursiveFileLookup", "true").parquet(path)
+
+
 def trigger_of(trigger: dict | None) -> dict:
     """The trigger to use: by default process what is available, then stop."""
     return trigger or {"availableNow": True}

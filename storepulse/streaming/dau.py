@@ -27,7 +27,7 @@ from ..operators.upsert import merge_upsert
 from ..plans.loads import (DAU_STORED, DAU_VERSION, dau_load, dau_table, first_seen_load, first_seen_table,
                            stored_columns)
 from ..sources.tables import STARTUP_MESSAGES
-from .common import COMPACT_AFTER, file_stream, trigger_of
+from .common import COMPACT_AFTER, file_stream, trigger_of, write_report
 
 
 def late_startups(valid: DataFrame, late_hours: int) -> DataFrame:
@@ -46,22 +46,38 @@ class DauSink:
     touched and report late startups (one folder per batch).
 
     A batch writes only its own rows to the table at ``target``; ``first_seen``
-    names a table of all devices by their first day to keep up to date as well.
+    names a table of all devices by their first day to keep up to date as well,
+    and ``reports`` a folder for each batch's numbers of messages read, valid
+    ones, and device days stored for the first time.
     With ``merge_table`` (a catalog table in a format with row-level MERGE) the
     rows are merged into that table instead.
     """
 
     def __init__(self, target: str, hourly_target: str | None = None, merge_table: str | None = None,
-                 late_report: str | None = None, late_hours: int = 24, first_seen: str | None = None):
+                 late_report: str | None = None, late_hours: int = 24, first_seen: str | None = None,
+                 reports: str | None = None):
+        self.reports = reports
         self.target, self.hourly_target, self.merge_table = target, hourly_target, merge_table
         self.first_seen = first_seen
         self.late_report, self.late_hours = late_report, late_hours
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("reason").isNull()).persist()
         hourly = hourly_table(self.hourly_target) if self.hourly_target else None
+        parsed = batch.drop("value").persist()
+        rows = parsed.where(F.col("reason").isNull())
+
+        def follow(changed: DataFrame, number: int) -> None:
+            if hourly:
+                update_hourly(changed, number, hourly, "log_date", "log_hour")
+            if self.reports:
+                # keys are new to a load of the table, messages to a batch: a repeated batch brings no key again
+                write_report(spark, f"{self.reports}/dau/load={number}", "dau", keys_new=changed.where("old is null").count())
+
         try:
+            if self.reports:
+                counts = parsed.agg(F.count("*"), F.count_if(F.col("reason").isNull())).first()
+                write_report(spark, f"{self.reports}/dau/batch={batch_id}", "dau", *counts)
             if self.late_report:
                 late_startups(rows, self.late_hours).write.mode("overwrite").parquet(f"{self.late_report}/batch={batch_id}")
             if self.first_seen:
@@ -75,13 +91,12 @@ class DauSink:
                     recount_hourly(spark.table(self.merge_table), hourly, "log_date", "log_hour", days)
             else:
                 table = dau_table(self.target)
-                table.load(dau_load(rows), hourly and (
-                    lambda changed, number: update_hourly(changed, number, hourly, "log_date", "log_hour")))
+                table.load(dau_load(rows), follow if hourly or self.reports else None)
                 table.compact(spark, COMPACT_AFTER)
             if hourly:
                 hourly.compact(spark, COMPACT_AFTER)
         finally:
-            rows.unpersist()
+            parsed.unpersist()
 
 
 def dated_startups(messages: DataFrame, zone: str) -> DataFrame:
@@ -96,7 +111,7 @@ def start_dau_stream(spark: SparkSession, source: str | None, target: str, check
                      glob: str | None = None, max_files: int | None = None, hourly_target: str | None = None,
                      sink=None, merge_table: str | None = None, late_report: str | None = None,
                      late_hours: int = 24, messages: DataFrame | None = None,
-                     first_seen: str | None = None) -> list[StreamingQuery]:
+                     first_seen: str | None = None, reports: str | None = None) -> list[StreamingQuery]:
     """Start the DAU job; returns its queries (the upsert and the quarantine).
 
     It reads the startup messages landed as files in ``source``, or
@@ -104,7 +119,7 @@ def start_dau_stream(spark: SparkSession, source: str | None, target: str, check
     if messages is None:
         messages = file_stream(spark, source, STARTUP_MESSAGES, glob, max_files)
     parsed = dated_startups(messages, zone)
-    sink = sink or DauSink(target, hourly_target, merge_table, late_report, late_hours, first_seen)
+    sink = sink or DauSink(target, hourly_target, merge_table, late_report, late_hours, first_seen, reports)
     queries = [(parsed.writeStream.option("checkpointLocation", f"{checkpoint}/dau")
                 .trigger(**trigger_of(trigger)).foreachBatch(sink).start())]
     if quarantine:

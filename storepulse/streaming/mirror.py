@@ -58,7 +58,7 @@ def mirror_table(path: str) -> KeyedTable:
     kinds = {"changed_at": TimestampType(), "seq": LongType(), "row_pos": IntegerType()}
     columns = [*MIRROR_COLUMNS, "changed_at", *VERSION, STORED_BY]
     return KeyedTable(path, StructType([StructField(c, kinds.get(c, StringType())) for c in columns]), ("id",), STORED_BY,
-                      tuple(VERSION), keep="max", buckets=64)
+                      tuple(VERSION), keep="max", buckets=16)
 
 
 def start_order_mirror(spark: SparkSession, source: str, target: str, checkpoint: str, trigger: dict | None = None,
