@@ -19,7 +19,7 @@ from ..sources.tables import read_log_requests
 STRETCH_SECONDS = 3600
 
 
-def _logs(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+def typed_logs(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Logs that have a type, with their ``topic`` (startup or event)."""
     requests = read_log_requests(spark, base_dir).select("seq", "body", *columns)
     return co.route_logs(co.extract_logs(requests)).where(F.col("topic").isNotNull())
@@ -30,7 +30,7 @@ def page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     and their share of all moves that leave the page."""
     log = F.col("_log")
     mid = string_member(log, "mid")
-    moves = (_logs(spark, base_dir).where(F.col("topic") == co.EVENT)
+    moves = (typed_logs(spark, base_dir).where(F.col("topic") == co.EVENT)
              .select("seq", integer_member(log, "pgid").alias("pgid"), integer_member(log, "npgid").alias("npgid"),
                      F.when(mid != "", mid).alias("mid"))
              .where("pgid is not null and npgid is not null").dropDuplicates(["seq"]))
@@ -54,7 +54,7 @@ def launch_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     fields = F.struct("received_at", string_member(log, "mid").alias("mid"), (F.col("topic") == co.STARTUP).alias("is_start"),
                       integer_member(log, "itemid").alias("item"))
     # The fields travel as one value, so both uses of the logs share a single parse and shuffle.
-    logs = (_logs(spark, base_dir, "received_at").select("seq", fields.alias("log")).where("log.mid <> ''")
+    logs = (typed_logs(spark, base_dir, "received_at").select("seq", fields.alias("log")).where("log.mid <> ''")
             .groupBy("seq").agg(F.first("log").alias("log")).select("seq", "log.*")
             .withColumn("stretch", interval_start(F.col("received_at"), STRETCH_SECONDS)))
     start = F.when(F.col("is_start"), F.struct("received_at", "seq"))

@@ -706,6 +706,126 @@ SELECT day, hour, COALESCE(dau, 0) AS dau, COALESCE(order_amount, 0) AS order_am
 FROM devices FULL JOIN amounts USING (day, hour)
 """
 
+PURCHASES_CTE = """
+purchases AS (
+    SELECT o.user_id, d.sku_id, o.create_date, o.create_time
+    FROM order_details d JOIN orders o ON o.id = CAST(d.order_id AS VARCHAR) WHERE o.user_id <> ''
+)"""
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH {ORDER_ROWS_CTE.strip()}, {PURCHASES_CTE.strip()},
+bought AS (SELECT DISTINCT user_id, sku_id FROM purchases WHERE sku_id IN (SELECT id FROM skus)),
+scored AS (
+    SELECT mine.user_id, new.sku_id, count(*) AS score
+    FROM bought mine JOIN bought theirs ON theirs.sku_id = mine.sku_id AND theirs.user_id <> mine.user_id
+    JOIN bought new ON new.user_id = theirs.user_id
+    WHERE NOT EXISTS (FROM bought b WHERE b.user_id = mine.user_id AND b.sku_id = new.sku_id)
+    GROUP BY ALL
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, sku_id) AS INTEGER) AS rank, sku_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+INTEREST_TO_PURCHASE_SQL = f"""
+WITH {REQUESTS_CTE.strip()}, {ORDER_ROWS_CTE.strip()}, {PURCHASES_CTE.strip()},
+events AS (
+    SELECT CAST(log_text->>'$.itemid' AS BIGINT) AS itemid, log_text->>'$.evid' AS evid, log_text->>'$.uid' AS uid,
+        min(received_at) AS first_at
+    FROM outcomes
+    WHERE topic = 'event' AND json_type(log_text, '$.itemid') IN ('BIGINT', 'UBIGINT')
+      AND json_type(log_text, '$.evid') = 'VARCHAR' AND json_type(log_text, '$.uid') = 'VARCHAR'
+      AND log_text->>'$.evid' <> '' AND log_text->>'$.uid' <> ''
+    GROUP BY ALL
+),
+found AS (
+    SELECT *, EXISTS (FROM purchases p WHERE p.user_id = e.uid AND p.sku_id = e.itemid
+        AND epoch_us(p.create_date + CAST(split_part(p.create_time, ' ', 2) AS INTERVAL)) > epoch_us(e.first_at)) AS later
+    FROM events e
+)
+SELECT itemid, evid, count(*) AS users, count(*) FILTER (WHERE later) AS buyers,
+    count(*) FILTER (WHERE later) / CAST(count(*) AS DOUBLE) AS rate
+FROM found GROUP BY itemid, evid
+"""
+
+ORDER_HISTORY_SQL = f"""
+WITH entries AS (SELECT DISTINCT ON (seq) * FROM change_entries),
+images AS (
+    SELECT seq, executed_at, operation, unnest("rows").before AS before, unnest("rows").after AS after,
+        generate_subscripts("rows", 1) AS row_pos
+    FROM entries WHERE entry_type = 'ROWDATA' AND table_name = 'order_info'
+),
+changes AS (
+    SELECT *, {_image('id')} AS changed_id, false AS gone FROM images WHERE operation IN ('INSERT', 'UPDATE')
+    UNION ALL
+    SELECT *, {_image('id').replace('after', 'before')} AS changed_id, true FROM images
+    WHERE operation = 'DELETE' OR operation = 'UPDATE' AND {_image('id')} <> ''
+      AND {_image('id').replace('after', 'before')} <> {_image('id')}
+),
+spans AS (
+    SELECT *, count(*) FILTER (WHERE NOT gone) OVER past AS version, lead(executed_at) OVER steps AS valid_to
+    FROM changes WHERE changed_id <> ''
+    WINDOW steps AS (PARTITION BY changed_id ORDER BY seq, row_pos),
+        past AS (PARTITION BY changed_id ORDER BY seq, row_pos ROWS UNBOUNDED PRECEDING)
+),
+fields AS (
+    SELECT version, executed_at AS valid_from, valid_to, {", ".join(f"{_image(f)} AS {f}" for f in _ORDER_FIELDS)}
+    FROM spans WHERE NOT gone
+)
+SELECT id, version, valid_from, valid_to, consignee, substr(consignee_tel, 1, 3) || '****' || substr(consignee_tel, 8) AS consignee_tel,
+    total_amount, order_status, user_id, payment_way, delivery_address, order_comment, out_trade_no, trade_body,
+    create_time, operate_time, expire_time, tracking_no, parent_order_id, img_url, province_id
+FROM fields
+"""
+
+LIVE_LOAD_COUNTS_SQL = f"""
+WITH {VALID_STARTUPS_CTE.strip()}, {ORDER_ROWS_CTE.strip()},
+counts AS (
+    SELECT 'dau' AS job, (SELECT count(*) FROM startup_messages) AS rows_read, (SELECT count(*) FROM valid) AS rows_valid,
+        (SELECT count(*) FROM dau) AS keys_new
+    UNION ALL
+    SELECT 'orders', (SELECT count(*) FROM dated), (SELECT count(*) FROM dated WHERE reason IS NULL), (SELECT count(*) FROM orders)
+)
+SELECT job, rows_read, rows_valid, rows_read - rows_valid AS rows_rejected, keys_new FROM counts
+"""
+
+ACTIVE_DEVICES_RANGE_SQL = f"""
+WITH {VALID_STARTUPS_CTE.strip()},
+span AS (SELECT max(log_date) + 1 AS last FROM valid)
+SELECT CAST(last - 7 AS TIMESTAMP) AS range_start, CAST(last AS TIMESTAMP) AS range_end,
+    (SELECT count(DISTINCT mid) FROM valid WHERE log_date >= last - 7 AND log_date < last) AS devices
+FROM span
+"""
+
+# Figures after every load in full; those that differ from the load before are the updates.
+DASHBOARD_UPDATES_SQL = f"""
+WITH {VALID_STARTUPS_CTE.strip()}, {ORDER_ROWS_CTE.strip()},
+starts AS (SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS arrived, * FROM valid),
+loaded AS (SELECT CAST(executed_at AT TIME ZONE 'UTC' AS DATE) AS arrived, * FROM dated WHERE reason IS NULL),
+devices AS (
+    SELECT l.arrived AS load_date, s.log_date AS day, s.log_hour AS hour
+    FROM (SELECT DISTINCT arrived FROM starts) l JOIN starts s ON s.arrived <= l.arrived
+    QUALIFY row_number() OVER (PARTITION BY l.arrived, log_date, mid ORDER BY ts, "partition", "offset") = 1
+),
+amounts AS (
+    SELECT l.arrived AS load_date, o.create_date AS day, o.create_hour AS hour, o.amount
+    FROM (SELECT DISTINCT arrived FROM loaded) l JOIN loaded o ON o.arrived <= l.arrived
+    QUALIFY row_number() OVER (PARTITION BY l.arrived, id ORDER BY seq DESC, row_pos DESC) = 1
+),
+figures AS (
+    SELECT load_date, 'dau' AS metric, day, hour, CAST(count(*) AS DECIMAL(28,2)) AS value FROM devices GROUP BY ALL
+    UNION ALL
+    SELECT load_date, 'order_amount', day, hour, CAST(sum(amount) AS DECIMAL(28,2)) FROM amounts GROUP BY ALL
+),
+loads AS (SELECT DISTINCT load_date, metric FROM figures),
+places AS (SELECT DISTINCT metric, day, hour FROM figures),
+steps AS (
+    SELECT load_date, metric, day, hour, COALESCE(value, 0) AS new_value,
+        COALESCE(lag(COALESCE(value, 0)) OVER (PARTITION BY metric, day, hour ORDER BY load_date), 0) AS old_value
+    FROM loads JOIN places USING (metric) LEFT JOIN figures USING (load_date, metric, day, hour)
+)
+SELECT load_date, metric, day, hour, old_value, new_value FROM steps WHERE old_value <> new_value
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> oracle SQL, for the queries SQL can state."""
@@ -773,4 +893,10 @@ def oracle_queries() -> dict[str, str]:
         "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
         "order_mirror": ORDER_MIRROR_SQL,
         "live_dashboard": LIVE_DASHBOARD_SQL,
+        "live_load_counts": LIVE_LOAD_COUNTS_SQL,
+        "active_devices_range": ACTIVE_DEVICES_RANGE_SQL,
+        "dashboard_updates": DASHBOARD_UPDATES_SQL,
+        "order_history": ORDER_HISTORY_SQL,
+        "product_recommendations": PRODUCT_RECOMMENDATIONS_SQL,
+        "interest_to_purchase": INTEREST_TO_PURCHASE_SQL,
     }
