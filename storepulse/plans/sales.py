@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sales as sa
+from ..operators.name_index import matching_names, write_name_index
 from ..operators.upsert import write_partitions
 from ..session import fresh_dir
 from ..sources.tables import read_table
@@ -44,23 +45,33 @@ def sale_detail(spark: SparkSession, base_dir: str, target: str | None = None) -
     return spark.read.parquet(location).select(*sa.SALE_COLUMNS)
 
 
+def write_sale_names(spark: SparkSession, sale_table: str, path: str) -> None:
+    """Index the product names of a stored sale-detail table for searches."""
+    write_name_index(spark.read.parquet(sale_table), "sku_name", path)
+
+
 def _matches(spark: SparkSession, base_dir: str, date, keyword: str | None,
-             sale_table: str | None = None) -> DataFrame:
+             sale_table: str | None = None, name_index: str | None = None) -> DataFrame:
+    """Sale rows of a date that match; with ``name_index`` the names are looked
+    up there instead of searching the name of every row."""
     rows = sales(spark, base_dir, sale_table)
     day = report_date(date, rows, "dt")
+    if name_index and (keyword or "").strip():
+        lowered = matching_names(spark, name_index, keyword).withColumnRenamed("name", "sku_name")
+        return rows.where(F.col("dt") == F.lit(day)).join(lowered, "sku_name", "left_semi").select(*rows.columns)
     return sa.keyword_matches(rows, day, keyword)
 
 
 def sale_search(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
-                sale_table: str | None = None) -> DataFrame:
+                sale_table: str | None = None, name_index: str | None = None) -> DataFrame:
     """Sale rows of a date whose product name holds every keyword token."""
-    return _matches(spark, base_dir, date, keyword, sale_table).select("order_detail_id", "sku_name", "dt")
+    return _matches(spark, base_dir, date, keyword, sale_table, name_index).select("order_detail_id", "sku_name", "dt")
 
 
 def sale_search_total(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
-                      sale_table: str | None = None) -> DataFrame:
+                      sale_table: str | None = None, name_index: str | None = None) -> DataFrame:
     """Number of matching sale rows (0 when none)."""
-    return _matches(spark, base_dir, date, keyword, sale_table).agg(F.count(F.lit(1)).alias("total"))
+    return _matches(spark, base_dir, date, keyword, sale_table, name_index).agg(F.count(F.lit(1)).alias("total"))
 
 
 def sale_page(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
@@ -71,15 +82,15 @@ def sale_page(spark: SparkSession, base_dir: str, date=None, keyword: str | None
 
 
 def sale_age_bands(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
-                   sale_table: str | None = None) -> DataFrame:
+                   sale_table: str | None = None, name_index: str | None = None) -> DataFrame:
     """Matches per buyer age band with their share."""
-    return sa.age_bands(_matches(spark, base_dir, date, keyword, sale_table))
+    return sa.age_bands(_matches(spark, base_dir, date, keyword, sale_table, name_index))
 
 
 def sale_gender_split(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
-                      sale_table: str | None = None) -> DataFrame:
+                      sale_table: str | None = None, name_index: str | None = None) -> DataFrame:
     """Matches per stored buyer gender code with their share."""
-    return sa.gender_split(_matches(spark, base_dir, date, keyword, sale_table))
+    return sa.gender_split(_matches(spark, base_dir, date, keyword, sale_table, name_index))
 
 
 def sale_search_report(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,

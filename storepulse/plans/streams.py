@@ -91,7 +91,8 @@ def log_collect(spark: SparkSession, base_dir: str) -> DataFrame:
                            F.date_from_unix_date(F.floor(F.variant_get("_v", "$.ts", "bigint") / 86_400_000).cast("int"))
                            .alias("log_date"),
                            F.col("value").alias("stamped"))
-    rejected = spark.read.parquet(f"{run}/quarantine").select(
+    columns = "seq bigint, reason string, received_at timestamp, remote_addr string, log_date date, stamped string"
+    rejected = spark.read.schema(columns).parquet(f"{run}/quarantine").select(
         "seq", F.lit("rejected").alias("outcome"), "reason", "log_date", "stamped")
     return routed.unionByName(rejected)
 

@@ -59,7 +59,7 @@ def test_a_small_load_writes_only_its_own_rows(spark):
     table.load(spark.createDataFrame([("k0", "05", 2, day(9))], SCHEMA))
     # the new row, a mark on the day it left, and one bucket of the index
     assert [f for f in _files(spark, table.path) if f not in before] == [
-        "stored_part=000000000002-load/day=2024-01-01", "part=000000000002-load/day=2024-01-09"]
+        "stored_part=000000000002-load/day=2024-01-01", "stored_part=000000000002-load/day=2024-01-09"]
     assert len(_files(spark, table.index.path)) == len(index) + 1
     assert table.read(spark, days=[day(1)]).count() == 9 and table.read(spark).count() == 50
 
