@@ -13,9 +13,6 @@ import json
 
 from pyspark.sql import SparkSession
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def _trigger(args) -> dict:
     if args.available_now:
@@ -64,6 +61,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--merge-table", default=None,
                    help="catalog table with row-level MERGE to upsert into instead of --target")
 
+    p.add_argument("--first-seen", default=None, help="also keep a table of devices by their first day here")
+    p.add_argument("--reports", default=None, help="write the row counts of each batch here")
+
     p = streaming("dau-first-batch", "batch-by-batch DAU load where the first batch to see a device decides")
     p.add_argument("--target", required=True)
     p.add_argument("--counts", default=None, help="per-batch monitoring counts folder")
@@ -76,6 +76,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--merge-table", default=None,
                    help="catalog table with row-level MERGE to upsert into instead of --target")
 
+    p.add_argument("--reports", default=None, help="write the row counts of each batch here")
+
     p = streaming("order-mirror", "copy of the shop's order table with updates and deletes")
     p.add_argument("--target", required=True)
 
@@ -96,10 +98,6 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"storepulse-{args.job}").getOrCreate()
-    if not spark.conf.get(STATE_STORE, None):
-        # The sequence numbers seen by a job can reach hundreds of millions; keep
-        # them in RocksDB with checkpointed changelogs, not on the heap.
-        spark.conf.set(STATE_STORE, ROCKSDB)
     run(spark, args)
 
 
@@ -119,7 +117,7 @@ def run(spark: SparkSession, args) -> None:
         await_all(start_dau_stream(spark, args.source, args.target, args.checkpoint, args.quarantine, args.zone,
                                    _trigger(args), args.glob, args.max_files, args.hourly_target,
                                    merge_table=args.merge_table, late_report=args.late_report,
-                                   late_hours=args.late_hours))
+                                   late_hours=args.late_hours, first_seen=args.first_seen, reports=args.reports))
     elif args.job == "dau-first-batch":
         from .streaming.dau import start_first_batch_wins
         await_all([start_first_batch_wins(spark, args.source, args.target, args.checkpoint, args.counts, args.zone,
@@ -128,7 +126,7 @@ def run(spark: SparkSession, args) -> None:
         from .streaming.orders import start_order_stream
         await_all([start_order_stream(spark, args.source, args.target, args.checkpoint, args.quarantine,
                                       _trigger(args), args.glob, args.max_files, args.hourly_target,
-                                      merge_table=args.merge_table)])
+                                      merge_table=args.merge_table, reports=args.reports)])
     elif args.job == "order-mirror":
         from .streaming.mirror import start_order_mirror
         await_all([start_order_mirror(spark, args.source, args.target, args.checkpoint, _trigger(args), args.glob,

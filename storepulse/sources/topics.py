@@ -43,16 +43,6 @@ def write_topic(df: DataFrame, location: str, fmt: str = "files", options: dict
         records.write.mode("overwrite").partitionBy("topic").parquet(f"{location}/load={load}")
 
 
-def write_topic_stream(df: DataFrame, location: str, checkpoint: str, fmt: str = "files",
-                       options: dict | None = None, trigger: dict | None = None):
-    """Start a streaming publish of ``(topic, key, value)`` records."""
-    writer = _records(df).writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if fmt == "kafka":
-        return writer.format("kafka").options(**(options or {})).start()
-    return writer.format("parquet").partitionBy("topic").start(location)
-
-
 def read_topic(spark: SparkSession, location: str, topic: str, fmt: str = "files",
                options: dict | None = None) -> DataFrame:
     """Every record of one topic from its earliest position."""
