@@ -63,8 +63,9 @@ class KeyedTable:
                            StructField("bucket", IntegerType())])
         return KeyedTable(f"{self.path}/_index", kept, self.key, "bucket", self.version, self.keep)
 
-    def _live(self, spark: SparkSession, before: int | None = None) -> tuple[int, list[tuple[str, str, str]]]:
-        """The last complete number, and (day folder, kind, part) of all that a reader needs."""
+    def _live(self, spark: SparkSession, before: int | None = None) -> tuple[int, list[tuple[str, str, str, int]]]:
+        """The last complete number, and (day folder, kind, part, day folders in
+        that part) of all that a reader needs."""
         last, live = 0, []
         for part in sorted(filter(_PART.match, list_folder(spark, self.path))):
             number, kind = int(_PART.match(part)[1]), _PART.match(part)[2]
@@ -76,7 +77,7 @@ class KeyedTable:
                 live = []
             elif kind == "merged":
                 live = [x for x in live if x[0] not in days]
-            live += [(d, kind, part) for d in days]
+            live += [(d, kind, part, len(days)) for d in days]
         return last, live
 
     def last_load(self, spark: SparkSession) -> int:
@@ -95,17 +96,14 @@ class KeyedTable:
             wanted = {f"{self.day}={d}" for d in days}
             live = [x for x in live if x[0] in wanted]
         count = {}
-        for day, _, _ in live:
+        for day, *_ in live:
             count[day] = count.get(day, 0) + 1
         settled = [x for x in live if count[x[0]] == 1 and x[1] != "load"]
         needed = list(dict.fromkeys([self.day, *self.key, *self.version, *columns, "gone"]))
         schema = self.schema if "gone" in self.schema.names else StructType([*self.schema.fields, StructField("gone", BooleanType())])
 
-        def rows(parts: list[tuple[str, str, str]]) -> DataFrame:
-            if not parts:
-                return spark.createDataFrame([], schema).select(*needed)
-            paths = [f"{self.path}/{part}/{day}" for day, _, part in parts]
-            return spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*needed)
+        def rows(chosen: list[tuple[str, str, str, int]]) -> DataFrame:
+            return self._files(spark, chosen, schema).select(*needed)
 
         merged = winner(rows([x for x in live if x not in settled]), [self.day, *self.key], list(self.version), self.keep)
         found = rows(settled).unionByName(merged) if settled else merged
@@ -114,19 +112,24 @@ class KeyedTable:
 
     def read_loads(self, spark: SparkSession) -> DataFrame:
         """The rows of all loads that are not merged yet, as they were written."""
-        paths = [f"{self.path}/{part}/{day}" for day, kind, part in self._live(spark)[1] if kind == "load"]
+        return self._files(spark, [x for x in self._live(spark)[1] if x[1] == "load"], self.schema).select(*self.schema.names)
+
+    def _files(self, spark: SparkSession, chosen: list[tuple[str, str, str, int]], schema: StructType) -> DataFrame:
+        """The rows stored in the chosen day folders; a part that is wanted whole is named as one path."""
+        days = {}
+        for day, _, part, total in chosen:
+            days.setdefault((part, total), []).append(day)
+        paths = [path for (part, total), found in days.items() for path in (
+            [f"{self.path}/{part}"] if len(found) == total else [f"{self.path}/{part}/{day}" for day in found])]
         if not paths:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(*self.schema.names)
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def write_part(self, rows: DataFrame, number: int, kind: str = "load") -> None:
         """Write ``rows`` (columns as stored) as one part: a ``load``, or rows that replace whole days or the whole table."""
         part = f"{self.path}/stored_part={number:012d}-{kind}"
-        if kind != "load":
-            # loads are small and merged later; the other parts get files of bounded size, whatever a day's volume
-            rows = rows.hint("rebalance", self.day)
-        # an unfinished attempt at this load is replaced
-        rows.write.mode("overwrite").partitionBy(self.day).parquet(part)
+        # few files for a small load, bounded ones for a large day; an unfinished attempt at this load is replaced
+        rows.hint("rebalance", self.day).write.mode("overwrite").partitionBy(self.day).parquet(part)
         _own_parts.add(part)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
@@ -194,11 +197,11 @@ class KeyedTable:
         previous call are removed; readers that are at work still have theirs.
         """
         last, live = self._live(spark)
-        open_days = {day for day, kind, _ in live if kind == "load"}
-        if len({part for _, kind, part in live if kind == "load"}) >= after and open_days:
+        open_days = {day for day, kind, *_ in live if kind == "load"}
+        if len({part for _, kind, part, _ in live if kind == "load"}) >= after and open_days:
             merged = self.read(spark, days=[d.split("=", 1)[1] for d in open_days], gone=True)
             self.write_part(merged, last, "merged")
-            needed = {part for _, _, part in self._live(spark)[1]}
+            needed = {part for _, _, part, _ in self._live(spark)[1]}
             for part in _replaced_parts.pop(self.path, []):
                 remove_folder(spark, part)
             mine = [p for p in _own_parts if p.startswith(f"{self.path}/stored_part=") and p.rsplit("/", 1)[1] not in needed]
