@@ -81,6 +81,11 @@ def main(argv: list[str] | None = None) -> None:
     p = streaming("order-mirror", "copy of the shop's order table with updates and deletes")
     p.add_argument("--target", required=True)
 
+    p = streaming("account-alerts", "devices on which several accounts are used within minutes")
+    p.add_argument("--target", required=True)
+    p.add_argument("--accounts", type=int, default=3, help="accounts from which an app log is an alert")
+    p.add_argument("--minutes", type=int, default=5, help="minutes to look back from each app log")
+
     p = sub.add_parser("service", help="run every job over what is new, joined by their topics")
     p.add_argument("--logs", required=True, help="folder of landed collector requests")
     p.add_argument("--changes", required=True, help="folder of landed change entries")
@@ -131,6 +136,10 @@ def run(spark: SparkSession, args) -> None:
         from .streaming.mirror import start_order_mirror
         await_all([start_order_mirror(spark, args.source, args.target, args.checkpoint, _trigger(args), args.glob,
                                       args.max_files)])
+    elif args.job == "account-alerts":
+        from .streaming.alerts import start_account_alerts
+        await_all([start_account_alerts(spark, args.source, args.target, args.checkpoint, args.accounts, args.minutes,
+                                        _trigger(args), args.glob, args.max_files)])
     elif args.job == "service":
         from .streaming.service import run_service
         run_service(spark, args.logs, args.changes, args.folder)

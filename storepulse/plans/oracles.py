@@ -826,6 +826,20 @@ steps AS (
 SELECT load_date, metric, day, hour, old_value, new_value FROM steps WHERE old_value <> new_value
 """
 
+# Accounts used on a device in the five minutes up to each of its logs, where there are three or more.
+ACCOUNT_SWITCH_ALERTS_SQL = f"""
+WITH {REQUESTS_CTE},
+uses AS (
+    SELECT seq, received_at, json_extract_string(log_text, '$.mid') AS mid, json_extract_string(log_text, '$.uid') AS uid
+    FROM checked_logs
+    WHERE is_json AND json_type(log_text, '$.mid') = 'VARCHAR' AND json_type(log_text, '$.uid') = 'VARCHAR'
+)
+SELECT a.seq, a.mid, a.received_at AS alerted_at, count(DISTINCT b.uid) AS accounts_seen
+FROM uses a JOIN uses b ON a.mid = b.mid AND b.received_at BETWEEN a.received_at - INTERVAL 5 MINUTE AND a.received_at
+WHERE a.mid <> '' AND a.uid <> '' AND b.uid <> ''
+GROUP BY ALL HAVING count(DISTINCT b.uid) >= 3
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> oracle SQL, for the queries SQL can state."""
@@ -899,4 +913,5 @@ def oracle_queries() -> dict[str, str]:
         "order_history": ORDER_HISTORY_SQL,
         "product_recommendations": PRODUCT_RECOMMENDATIONS_SQL,
         "interest_to_purchase": INTEREST_TO_PURCHASE_SQL,
+        "account_switch_alerts": ACCOUNT_SWITCH_ALERTS_SQL,
     }

@@ -15,6 +15,7 @@ from ..functions.json import parse_variant
 from ..operators.hourly import read_hourly
 from ..session import fresh_dir
 from ..sources.topics import read_topic
+from ..streaming.alerts import read_alerts, start_account_alerts
 from ..streaming.cdc import ORDER_TOPIC, start_cdc_extract
 from ..streaming.collector import start_collector
 from ..streaming.common import await_all, read_reports, write_report
@@ -133,6 +134,14 @@ def live_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return sums.select("job", "rows_read", "rows_valid", (F.col("rows_read") - F.col("rows_valid")).alias("rows_rejected"), "keys_new")
 
 
+def account_switch_alerts(spark: SparkSession, base_dir: str, accounts: int = 3, minutes: int = 5) -> DataFrame:
+    """Run the fraud alerts over the captured requests: each app log at which
+    its device had used at least ``accounts`` accounts within ``minutes``."""
+    run = fresh_dir(spark, "account-alerts")
+    start_account_alerts(spark, base_dir, run, f"{run}/checkpoint", accounts, minutes, glob=_glob("log_requests")).awaitTermination()
+    return read_alerts(spark, run)
+
+
 def live_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every job of the service, joined by its topics; the dashboard's
     devices and order amount per day and hour from the two stored tables."""

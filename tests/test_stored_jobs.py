@@ -35,7 +35,8 @@ def empty_dir(spark):
 
 
 @pytest.mark.parametrize("job", [streams.dau_stream, streams.order_stream, streams.order_mirror, loads.dau_backfill,
-                                 loads.order_backfill, streams.cdc_order_extract, streams.log_collect, streams.live_dashboard])
+                                 loads.order_backfill, streams.cdc_order_extract, streams.log_collect, streams.live_dashboard,
+                                 streams.account_switch_alerts])
 def test_a_new_shop_has_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
 
