@@ -172,11 +172,14 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
     vectors that are null or hold null or non-finite components, take no part.
     Vectors of unequal length are compared as if the shorter ended in zeros.
     Of rows that repeat an id the better score counts.
+
+    Queries that lie near each other are compared together, and a block of
+    vectors goes only to the groups of queries that it can matter to.
     """
-    whole = stage(whole_vectors(vectors, id_col, vector_col, scale), "whole-vectors")
+    whole = stage(whole_vectors(vectors, id_col, vector_col, scale).distinct(), "whole-vectors")
     total = whole.count()
     share = min(1.0, SAMPLE / max(total, 1))
-    sample = whole.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).toPandas().sort_values("id")
+    sample = whole.where(F.pmod(F.xxhash64("id", "v"), F.lit(1 << 30)) < share * (1 << 30)).toPandas().sort_values("id")
     known, known_ids = _matrix(sample["v"].tolist()).astype(float), sample["id"].to_numpy()
     known_ids, first_rows = np.unique(known_ids, return_index=True)
     centres = _spread(known)
@@ -193,10 +196,10 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
         if len(centres) else whole.selectExpr("id", "v", "0L as node", "0D as away")
     sizes = {r["node"]: r for r in placed.groupBy("node").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()}
     blocks = {n: ceil(r["n"] / BLOCK) for n, r in sizes.items()}
-    groups = ceil(max(placed.where(is_query).count(), 1) / BLOCK)
+    groups = query_groups({r["node"]: r["count"] for r in placed.where(is_query).groupBy("node").count().collect()})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query with a floor for its k-th score and the blocks that can reach it."""
+        """Each query with a floor for its k-th score and the nodes whose vectors can reach it."""
         for batch in batches:
             ids = batch.column("id").to_numpy()
             x = _matrix(batch.column("v").to_pylist(), known.shape[1]).astype(float)
@@ -208,17 +211,12 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
             floors = np.partition(scores, -k, axis=1)[:, -k] if len(known_ids) >= k else np.full(len(x), -np.inf)
             reach = x @ wide(centres).T + np.linalg.norm(x, axis=1)[:, None] \
                 * np.array([sizes[n]["radius"] if n in sizes else 0 for n in range(len(centres))])
-            goals = [[(n, b) for n in np.flatnonzero(r + 1e-9 * np.abs(r) + 1e-6 >= f) for b in range(blocks.get(n, 0))]
-                     for r, f in zip(reach, floors)]
-            row = np.repeat(np.arange(len(x)), [len(g) for g in goals])
-            flat = np.array([g for own in goals for g in own], np.int64).reshape(-1, 2)
-            at = pa.array(row)
+            near = [np.flatnonzero(r + 1e-9 * np.abs(r) + 1e-6 >= f) for r, f in zip(reach, floors)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(at), batch.column("v").take(at), pa.array(floors[row]), pa.array(flat[:, 0]),
-                 pa.array(flat[:, 1])], names=["id", "v", "floor", "node", "block"])
+                [*batch.select(["id", "v", "group"]).columns, pa.array(floors), pa.array(near, pa.list_(pa.int64()))],
+                names=["id", "v", "group", "floor", "nodes"])
 
     def search(queries: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
-        queries, data = queries.drop_duplicates(["id", "v"]), data.drop_duplicates(["id", "v"])
         if queries.empty or data.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
         q = _matrix(queries["v"].tolist())
@@ -228,14 +226,18 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
         return pd.DataFrame({"query_id": np.repeat(queries["id"].to_numpy(), [len(s) for s, _ in found]),
                              "id": np.concatenate([i for _, i in found]), "score": np.concatenate([s for s, _ in found])})
 
-    if not len(centres):
+    if not groups:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score long")
-    group = F.pmod(F.xxhash64("id", F.lit("group")), F.lit(groups))
-    asked = placed.where(is_query).select("id", "v").mapInArrow(
-        send, "id long, v binary, floor double, node long, block long").withColumn("group", group)
-    per_node = F.element_at(F.create_map(*(F.lit(x) for n, b in blocks.items() for x in (n, b))), F.col("node"))
-    held = placed.select("id", "v", "node", F.pmod(F.xxhash64("id"), per_node).alias("block"),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"))
+    part = lambda counts: F.pmod(F.xxhash64("id", "v"), _by_node(counts))
+    first, parts = ({n: g[i] for n, g in groups.items()} for i in (0, 1))
+    queries = stage(placed.where(is_query).select("id", "v", (_by_node(first) + part(parts)).alias("group")).mapInArrow(
+        send, "id long, v binary, group long, floor double, nodes array<long>"), "vector-queries")
+    of_node = F.explode(F.sequence(F.lit(0).cast("long"), _by_node(blocks) - 1)).alias("block")
+    asked = queries.select("id", "v", "floor", "group", F.explode("nodes").alias("node")).where(
+        F.col("node").isin(list(blocks))).select("*", of_node)
+    # an alias makes it a column of its own, as both sides of the grouping come from these rows
+    wanted = asked.select("node", "block", F.col("group").alias("group")).distinct()
+    held = placed.select("id", "v", "node", part(blocks).alias("block")).join(wanted, ["node", "block"])
     keys = ("node", "block", "group")
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
@@ -244,6 +246,25 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
 
 
+def query_groups(counts: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """For each node with queries the first of its groups and their number.
+
+    Nodes share a group while it holds at most ``BLOCK`` queries; a node with
+    more has groups of its own."""
+    groups, last, held = {}, 0, 0
+    for node, n in sorted(counts.items()):
+        if held and held + n > BLOCK:
+            last, held = last + 1, 0
+        groups[node] = last, ceil(n / BLOCK)
+        last, held = last + groups[node][1] - 1, BLOCK if n > BLOCK else held + n
+    return groups
+
+
+def _by_node(values: dict[int, int]) -> Column:
+    """The value of each row's node."""
+    return F.element_at(F.create_map(*(F.lit(x).cast("long") for pair in values.items() for x in pair)), F.col("node"))
+
+
 def _spread(points: np.ndarray) -> np.ndarray:
     """Up to ``NODES`` points, each the farthest from those before it."""
     if not len(points):

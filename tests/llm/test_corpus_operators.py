@@ -195,6 +195,33 @@ def test_vector_search_matches_brute_force(spark, monkeypatch):
     assert vector_search.search_top_k(table.limit(0), F.col("id") % 10 == 0).count() == 0
 
 
+def test_near_queries_share_groups():
+    groups = vector_search.query_groups({0: 15_000, 3: 5_000, 4: 1, 7: 50_000, 9: 10})
+    assert groups == {0: (0, 1), 3: (0, 1), 4: (1, 1), 7: (2, 3), 9: (5, 1)}
+    assert vector_search.query_groups({}) == {}
+
+
+def test_blocks_go_only_to_the_queries_that_ask(spark, monkeypatch):
+    """Made-up vectors in two far corners: no query needs the other corner's vectors."""
+    monkeypatch.setattr(vector_search, "BLOCK", 20)
+    rng = np.random.default_rng(5)
+    corner = lambda i: np.eye(2)[i % 2] * 100
+    rows = [(i, (corner(i) + rng.normal(size=2) * 0.01).tolist()) for i in range(400)]
+    same, other = (spark.sparkContext.accumulator(0) for _ in range(2))
+    search = vector_search.DualTreeSearch
+
+    def counting(queries, query_ids, floors, data, data_ids, k):
+        apart = query_ids[:, None] % 2 != data_ids % 2
+        same.add(int((~apart).sum()))
+        other.add(int(apart.sum()))
+        return search(queries, query_ids, floors, data, data_ids, k)
+
+    monkeypatch.setattr(vector_search, "DualTreeSearch", counting)
+    found = vector_search.search_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") % 5 == 0, k=3)
+    assert {(r["query_id"] - r["vec_id"]) % 2 for r in found.collect()} == {0}
+    assert same.value > 0 and other.value == 0
+
+
 @pytest.mark.parametrize("sample", [4096, 60])
 def test_vector_search_counts_a_repeated_id_once(spark, monkeypatch, sample):
     monkeypatch.setattr(vector_search, "SAMPLE", sample)
