@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import sales as sa
 from ..operators.name_index import matching_names, write_name_index
+from ..operators.page_index import indexed_page, write_page_index
 from ..operators.upsert import write_partitions
 from ..session import fresh_dir
 from ..sources.tables import read_table
@@ -50,6 +51,11 @@ def write_sale_names(spark: SparkSession, sale_table: str, path: str) -> None:
     write_name_index(spark.read.parquet(sale_table), "sku_name", path)
 
 
+def write_sale_pages(spark: SparkSession, sale_table: str, path: str) -> None:
+    """Number the rows of a stored sale-detail table within their day, for deep pages."""
+    write_page_index(sales(spark, "", sale_table), path)
+
+
 def _matches(spark: SparkSession, base_dir: str, date, keyword: str | None,
              sale_table: str | None = None, name_index: str | None = None) -> DataFrame:
     """Sale rows of a date that match; with ``name_index`` the names are looked
@@ -75,8 +81,15 @@ def sale_search_total(spark: SparkSession, base_dir: str, date=None, keyword: st
 
 
 def sale_page(spark: SparkSession, base_dir: str, date=None, keyword: str | None = None,
-              page: int = 1, size: int = DEFAULT_PAGE_SIZE, sale_table: str | None = None) -> DataFrame:
-    """One page of matches in line-id order, numbered from 1."""
+              page: int = 1, size: int = DEFAULT_PAGE_SIZE, sale_table: str | None = None,
+              page_index: str | None = None) -> DataFrame:
+    """One page of matches in line-id order, numbered from 1.
+
+    With ``page_index`` a page of all sales of a day is read from where it
+    lies; the matches of a keyword have other positions and are still sorted."""
+    if page_index and not (keyword or "").strip():
+        day = report_date(date, spark.read.parquet(page_index), "dt")
+        return indexed_page(spark, page_index, day, page, size).select("position", *sa.SALE_COLUMNS)
     rows = sa.page_of(_matches(spark, base_dir, date, keyword, sale_table), page, size)
     return rows.select("position", *sa.SALE_COLUMNS)
 
