@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.json import string_member
 from .collector import extract_logs
 
-SHORTEST_STRETCH = 3600
+#: Seconds.  Each stretch is a folder of the stored uses: few for a long history, and little to read for a new log.
+SHORTEST_STRETCH = 6 * 3600
 
 
 def stretch_of(micros: Column, minutes: int) -> Column:

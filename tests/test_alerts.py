@@ -13,12 +13,12 @@ from storepulse.session import fresh_dir
 from storepulse.sources.tables import LOG_REQUESTS
 from storepulse.streaming.alerts import AlertSink, read_alerts, start_account_alerts
 
-START = dt.datetime(2024, 1, 1, 9, 50, tzinfo=dt.timezone.utc)
+START = dt.datetime(2024, 1, 1, 11, 50, tzinfo=dt.timezone.utc)
 
 
 def _logs(seed: int) -> list[tuple[int, dt.datetime, str, str]]:
     """(seq, time, device, account), made up for the test: whole minutes, so
-    that many lie exactly five minutes apart, on both sides of a full hour."""
+    that many lie exactly five minutes apart, on both sides of noon, where a stretch ends."""
     pick = random.Random(seed)
     return [(i, START + dt.timedelta(minutes=pick.randrange(30)), pick.choice(["d1", "d1", "D1", "d2"]),
              pick.choice(["1", "2", "3", "01", " 1"])) for i in range(60)]
