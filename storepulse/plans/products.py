@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import integer_member, string_member
 from ..operators import collector as co
+from ..operators.recommend import recommend
 from ..sources.tables import read_table
 from .common import orders
 from .journeys import typed_logs
+from .loads import staged
 
 MOST_RECOMMENDED = 10
 
@@ -26,18 +28,12 @@ def product_recommendations(spark: SparkSession, base_dir: str, most: int = MOST
 
     Every other user who bought both a product of the user and the new one adds
     one to its score.  So it is enough to count, for each pair of products, the
-    users who bought both: a table bounded by the catalog, however many users
-    there are.  No two users are ever compared.
+    users who bought both; no two users are ever compared.
     """
     catalog = read_table(spark, base_dir, "skus").select(F.col("id").alias("sku_id"))
-    bought = _purchases(spark, base_dir).join(catalog, "sku_id", "left_semi").distinct()
-    other = bought.select("user_id", F.col("sku_id").alias("other_id"))
-    together = (bought.join(other, "user_id").where("sku_id <> other_id")
-                .groupBy("sku_id", "other_id").agg(F.count("*").alias("users")))
-    scores = (bought.join(together, "sku_id").groupBy("user_id", F.col("other_id").alias("sku_id"))
-              .agg(F.sum("users").alias("score")).join(bought, ["user_id", "sku_id"], "left_anti"))
-    best = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "sku_id"))
-    return scores.select("user_id", best.alias("rank"), "sku_id", "score").where(F.col("rank") <= most)
+    bought = _purchases(spark, base_dir).join(catalog, "sku_id", "left_semi").select("user_id", "sku_id").distinct()
+    # stored, as the change log would be parsed again for each use
+    return recommend(staged(bought, "purchases")[0], most)
 
 
 def interest_to_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
