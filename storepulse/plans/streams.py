@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json import parse_variant
 from ..operators.hourly import read_hourly
-from ..session import fresh_dir
+from ..session import fresh_dir, make_folder
 from ..sources.topics import read_topic
 from ..streaming.alerts import read_alerts, start_account_alerts
 from ..streaming.cdc import ORDER_TOPIC, start_cdc_extract
@@ -103,9 +103,11 @@ def dau_late_rows(spark: SparkSession, base_dir: str, late_hours: int = 24) -> D
     the startups loaded, those that arrived more than ``late_hours`` after
     their own time (loaded all the same), and the longest delay."""
     run = fresh_dir(spark, "dau-late")
+    make_folder(spark, f"{run}/late")  # stays empty when there are no messages
     await_all(start_dau_stream(spark, base_dir, f"{run}/dau", f"{run}/checkpoint", glob=_glob("startup_messages"),
                                late_report=f"{run}/late", late_hours=late_hours))
-    return spark.read.parquet(f"{run}/late").groupBy("log_date").agg(
+    counts = "log_date date, startups long, late_rows long, max_delay_ms long"
+    return spark.read.schema(counts).parquet(f"{run}/late").groupBy("log_date").agg(
         F.sum("startups").alias("startups"), F.sum("late_rows").alias("late_rows"),
         F.max("max_delay_ms").alias("max_delay_ms"))
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..session import list_folder
+
 #: Loads after which a job merges the parts of its stored tables.
 COMPACT_AFTER = 50
 #: What a job reports of a load.
@@ -17,8 +19,13 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, glob: str
     """A folder of landed Parquet files as a stream; new files are new input.
 
     ``glob`` limits the files read (for a folder shared by several
-    tables) and ``max_files`` caps the files taken per micro-batch.
+    tables) and ``max_files`` caps the files taken per micro-batch.  If
+    ``glob`` is the name of a folder, as of a table written in several files,
+    the files in it are read.
     """
+    inside = list_folder(spark, f"{source}/{glob}") if glob else []
+    if inside and inside != [glob]:
+        source, glob = f"{source}/{glob}", None
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

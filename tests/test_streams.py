@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from storepulse.operators.hourly import read_hourly
 from storepulse.session import fresh_dir
-from storepulse.plans import loads
-from storepulse.sources.tables import CHANGE_ENTRIES, LOG_REQUESTS, STARTUP_MESSAGES
+from storepulse.plans import loads, streams
+from storepulse.sources.tables import CHANGE_ENTRIES, LOG_REQUESTS, STARTUP_MESSAGES, read_startup_messages
 from storepulse.sources.topics import read_topic
 from storepulse.streaming.cdc import start_cdc_extract
 from storepulse.streaming.collector import start_collector
@@ -209,3 +209,19 @@ def test_service_takes_up_what_is_new(spark):
     assert sorted(map(tuple, hourly_figures(spark, f"{run}/service").collect())) == [
         (day(2), "10", 0, 5.0), (day(5), "09", 2, 0.0)]
     assert [tuple(r) for r in hourly_figures(spark, f"{run}/service", [day(5)]).collect()] == [(day(5), "09", 2, 0.0)]
+
+
+def test_streams_read_tables_of_several_files(spark, small_dir):
+    """A table can be a folder of part files as well as one file."""
+    folder = fresh_dir(spark, "several-files")
+    messages = read_startup_messages(spark, small_dir)
+    messages.repartition(3).write.parquet(f"{folder}/startup_messages.parquet")
+    found = streams.dau_late_rows(spark, folder).collect()
+    assert found and sorted(found) == sorted(streams.dau_late_rows(spark, small_dir).collect())
+    assert streams.dau_stream(spark, folder).count() == streams.dau_stream(spark, small_dir).count()
+
+
+def test_no_late_report_without_messages(spark, small_dir):
+    folder = fresh_dir(spark, "no-messages")
+    read_startup_messages(spark, small_dir).limit(0).write.parquet(f"{folder}/startup_messages.parquet")
+    assert streams.dau_late_rows(spark, folder).collect() == []
