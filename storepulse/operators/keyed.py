@@ -11,7 +11,8 @@ then read without any merging.
     <table>/stored_part=000000000003-whole/<day column>=...               a rebuilt table
 
 A part counts once Spark has marked it as complete.  A table has one writer at
-a time.
+a time.  A folder that holds days but no parts, such as a single part, reads as a
+whole table.
 
 Where a key can change its day (an order that gets a new date), the table keeps
 an index from key to day, dealt into buckets by the key's hash.  A load reads
@@ -66,8 +67,10 @@ class KeyedTable:
     def _live(self, spark: SparkSession, before: int | None = None) -> tuple[int, list[tuple[str, str, str, int]]]:
         """The last complete number, and (day folder, kind, part, day folders in
         that part) of all that a reader needs."""
-        last, live = 0, []
-        for part in sorted(filter(_PART.match, list_folder(spark, self.path))):
+        found = list_folder(spark, self.path)
+        plain = [d for d in found if d.startswith(f"{self.day}=")]
+        last, live = 0, [(d, "whole", ".", len(plain)) for d in plain]
+        for part in sorted(filter(_PART.match, found)):
             number, kind = int(_PART.match(part)[1]), _PART.match(part)[2]
             inside = list_folder(spark, f"{self.path}/{part}")
             if "_SUCCESS" not in inside or (before is not None and number >= before):
@@ -159,7 +162,8 @@ class KeyedTable:
             touched = fresh.agg(F.collect_set(keeper.day)).first()[0]
             known = list(dict.fromkeys([*self.version, self.day, *self.held, "gone"]))
             stored = keeper.read(spark, [*self._unique, *[c for c in known if c not in self._unique]], touched, gone=True)
-            stored = stored.select(*self._unique, F.struct(*known).alias("old"))
+            # stored rows grow with the table, so they are never gathered for a broadcast
+            stored = stored.select(*self._unique, F.struct(*known).alias("old")).hint("merge")
             newer = F.struct(*self.version) < F.struct(*[F.col(f"old.{c}") for c in self.version]) if self.keep == "min" \
                 else F.struct(*self.version) > F.struct(*[F.col(f"old.{c}") for c in self.version])
             changed = fresh.join(stored, list(self._unique), "left").where(F.col("old").isNull() | newer).persist()

@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from storepulse.operators.hourly import hourly_table, read_hourly, update_hourly
 from storepulse.operators.keyed import KeyedTable
+from storepulse.plans.loads import staged_by_day
 from storepulse.session import fresh_dir, list_folder
 
 SCHEMA = StructType([StructField("id", StringType()), StructField("hour", StringType()), StructField("version", LongType()),
@@ -90,3 +91,21 @@ def test_reading_before_the_first_load(spark):
     table.load(spark.createDataFrame([], SCHEMA))
     table.compact(spark)
     assert table.read(spark).schema == SCHEMA and table.read(spark).count() == 0
+
+
+def test_loads_never_broadcast_the_stored_rows(spark):
+    """Stored rows grow with the table, so a load joins them by a shuffle."""
+    table = KeyedTable(fresh_dir(spark, "test-no-broadcast"), StructType.fromDDL("k string, v long, day date"), ("k",), "day", ("v",))
+    rows = spark.sql("select 'a' k, 1L v, date'2024-01-01' day")
+    plans = []
+    for _ in range(2):
+        table.load(rows, lambda changed, number: plans.append(changed._jdf.queryExecution().executedPlan().toString()))
+    assert len(plans) == 2 and all("SortMergeJoin" in p and "BroadcastHashJoin" not in p for p in plans)
+
+
+def test_a_load_of_one_day_reads_only_that_day(spark):
+    rows = spark.sql("select id, timestamp'2024-01-01 12:00:00' + make_dt_interval(cast(id as int)) at from range(3)")
+    staged, _ = staged_by_day(rows, "at", "test-dated")
+    load = staged.where("arrived = date'2024-01-02'")
+    assert "PartitionFilters: [isnotnull(arrived" in load._jdf.queryExecution().executedPlan().toString()
+    assert [r["id"] for r in load.collect()] == [1]
