@@ -63,7 +63,7 @@ def recommend(bought: DataFrame, most: int) -> DataFrame:
 
     ``bought`` holds each pair of user_id and sku_id once and is read several times."""
     one, other = (bought.select(F.col("user_id").alias("buyer"), F.col("sku_id").alias(c)) for c in ("held_id", "other_id"))
-    together = one.join(other, "buyer").where("held_id <> other_id").groupBy("held_id", "other_id").agg(F.count("*").alias("users"))
+    together = one.join(other.hint("merge"), "buyer").where("held_id <> other_id").groupBy("held_id", "other_id").agg(F.count("*").alias("users"))
     size = bought.groupBy("user_id").agg(F.count("*").alias("n")).agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))).first()
     products = bought.select("sku_id").distinct().count()
     parts = int((size[0] or 0) // PART_PURCHASES) + 1

@@ -19,7 +19,9 @@ MOST_RECOMMENDED = 10
 def _purchases(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Products (``sku_id``) that logged-in users ordered: one row per order line and its order."""
     lines = read_table(spark, base_dir, "order_details").select(F.col("order_id").cast("string").alias("id"), "sku_id")
-    return lines.join(orders(spark, base_dir, ["user_id", *columns]).where("user_id <> ''"), "id").drop("id")
+    # orders grow with the shop: they compress well enough to be broadcast long after they no longer should
+    placed = orders(spark, base_dir, ["user_id", *columns]).where("user_id <> ''").hint("merge")
+    return lines.join(placed, "id").drop("id")
 
 
 def product_recommendations(spark: SparkSession, base_dir: str, most: int = MOST_RECOMMENDED) -> DataFrame:
