@@ -67,7 +67,8 @@ def launch_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     earlier = Window.partitionBy("mid").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = (logs.groupBy("mid", "stretch").agg(F.max(start).alias("last_start"))
                .select("mid", "stretch", F.max("last_start").over(earlier).alias("carried")))
-    placed = (activity.join(carried, ["mid", "stretch"])
+    # one row per device and hour is still too much to broadcast, however well it compresses
+    placed = (activity.join(carried.hint("merge"), ["mid", "stretch"])
               .withColumn("start", F.coalesce("start", "carried")).where("start is not null"))
     return (placed.groupBy("mid", "start", "item").agg(F.sum("events").alias("events"), F.max("last_at").alias("last_at"))
             .groupBy("mid", "start").agg(F.sum("events").alias("events"), F.count("item").alias("items"),

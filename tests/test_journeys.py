@@ -44,3 +44,8 @@ def test_visits_last_until_the_next_start(spark, logs_dir):
 def test_page_moves_count_replays_once(spark, logs_dir):
     found = sorted(map(tuple, journeys.page_flow(spark, logs_dir).collect()))
     assert found == [(1, 1, 1, 1, 0.25), (1, 2, 3, 1, 0.75)]
+
+
+def test_visits_broadcast_no_rows_of_devices(spark, logs_dir):
+    plan = journeys.launch_visits(spark, logs_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
