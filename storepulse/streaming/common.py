@@ -34,6 +34,15 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, glob: str
     return reader.parquet(source)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt evenly over all cores.
+
+    A batch is otherwise read by as few tasks as it has files, and costly
+    work on its rows, such as parsing, takes as long as the largest file.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def write_report(spark: SparkSession, path: str, job: str, rows_read: int = 0, rows_valid: int = 0, keys_new: int = 0) -> None:
     """Store counts of one load; done again, a load replaces its own report."""
     (spark.createDataFrame([(job, rows_read or 0, rows_valid or 0, keys_new or 0)], REPORT).coalesce(1)

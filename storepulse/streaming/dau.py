@@ -27,7 +27,7 @@ from ..operators.upsert import merge_upsert
 from ..plans.loads import (DAU_STORED, DAU_VERSION, dau_load, dau_table, first_seen_load, first_seen_table,
                            stored_columns)
 from ..sources.tables import STARTUP_MESSAGES
-from .common import COMPACT_AFTER, file_stream, trigger_of, write_report
+from .common import COMPACT_AFTER, file_stream, spread, trigger_of, write_report
 
 
 def late_startups(valid: DataFrame, late_hours: int) -> DataFrame:
@@ -100,8 +100,8 @@ class DauSink:
 
 
 def dated_startups(messages: DataFrame, zone: str) -> DataFrame:
-    """Startup messages parsed, with their log date and hour."""
-    parsed = su.parse_startups(messages)
+    """Startup messages parsed by all cores, with their log date and hour."""
+    parsed = su.parse_startups(spread(messages))
     return (parsed.withColumn("log_date", epoch_millis_date(F.col("ts"), zone))
             .withColumn("log_hour", epoch_millis_hour(F.col("ts"), zone)))
 

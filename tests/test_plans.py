@@ -45,6 +45,11 @@ def test_startup_scan_reads_only_the_value(spark, small_dir):
     assert "ReadSchema: struct<value:string>" in plan
 
 
+def test_each_startup_is_parsed_once(spark, small_dir):
+    plan = _plan(activity.startup_parse(spark, small_dir))
+    assert plan.count("parseJson(") == 1
+
+
 def test_change_log_filters_reach_the_scan(spark, small_dir):
     plan = _formatted(orders.order_amount_total(spark, small_dir))
     assert "EqualTo(entry_type,ROWDATA)" in plan and "EqualTo(operation,INSERT)" in plan

@@ -221,6 +221,19 @@ def test_streams_read_tables_of_several_files(spark, small_dir):
     assert streams.dau_stream(spark, folder).count() == streams.dau_stream(spark, small_dir).count()
 
 
+def test_a_batch_of_one_file_is_parsed_by_all_cores(spark):
+    run = fresh_dir(spark, "test-one-file")
+    _land(spark, f"{run}/landing", [(f"m{i}", _ms(10, 10)) for i in range(800)], 0)
+    shares = []
+
+    def sink(batch, _):
+        shares.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    await_all(start_dau_stream(spark, f"{run}/landing", f"{run}/dau", f"{run}/cp", sink=sink))
+    cores = spark.sparkContext.defaultParallelism
+    assert sum(shares) == 800 and len(shares) == cores and max(shares) <= 800 // cores + 1
+
+
 def test_no_late_report_without_messages(spark, small_dir):
     folder = fresh_dir(spark, "no-messages")
     read_startup_messages(spark, small_dir).limit(0).write.parquet(f"{folder}/startup_messages.parquet")
