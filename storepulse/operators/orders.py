@@ -9,7 +9,7 @@ nothing, and updates and deletes are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import decimal_amount, mask_phone
@@ -42,13 +42,19 @@ def check_orders(orders: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def load_ready(checked: DataFrame, *keep: str) -> DataFrame:
+def _masked_phone(masked: bool) -> Column:
+    """The masked phone; a phone that is masked already stays as it is, since
+    masking a short one again would lengthen it."""
+    return F.col("consignee_tel") if masked else mask_phone(F.col("consignee_tel"))
+
+
+def load_ready(checked: DataFrame, *keep: str, masked: bool = False) -> DataFrame:
     """Valid rows shaped like the order table, phone masked, plus the
     ``seq`` and ``row_pos`` that decide which version wins and any ``keep``
-    columns."""
+    columns.  ``masked`` says that the phones are masked already."""
     return (checked.where(F.col("reason").isNull())
             .withColumn("total_amount", F.col("amount"))
-            .withColumn("consignee_tel", mask_phone(F.col("consignee_tel")))
+            .withColumn("consignee_tel", _masked_phone(masked))
             .select("seq", "row_pos", *ORDER_TABLE_COLUMNS, *keep))
 
 
@@ -65,11 +71,12 @@ def latest_per_order(ready: DataFrame, columns: list[str] | None = None) -> Data
             .select(*[F.col("id") if c == "id" else F.col(f"_v.{c}").alias(c) for c in columns]))
 
 
-def rejects(checked: DataFrame, *keep: str) -> DataFrame:
-    """Invalid rows with their reason and a masked phone, never the clear one."""
+def rejects(checked: DataFrame, *keep: str, masked: bool = False) -> DataFrame:
+    """Invalid rows with their reason and a masked phone, never the clear one.
+    ``masked`` says that the phones are masked already."""
     return (checked.where(F.col("reason").isNotNull())
             .select("seq", "row_pos", "id", "reason",
-                    mask_phone(F.col("consignee_tel")).alias("consignee_tel"), *keep))
+                    _masked_phone(masked).alias("consignee_tel"), *keep))
 
 
 def orders_from_changes(changes: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -54,8 +54,8 @@ def test_every_start_counts_however_late_or_wrong_the_clock(spark):
     assert tuple(late) == (6, 7)
 
 
-def _order(order_id, day, amount="5.0"):
-    image = {"id": order_id, "total_amount": amount, "create_time": f"2024-01-{day:02} 10:00:00", "consignee_tel": "13800001111"}
+def _order(order_id, day, amount="5.0", tel="13800001111"):
+    image = {"id": order_id, "total_amount": amount, "create_time": f"2024-01-{day:02} 10:00:00", "consignee_tel": tel}
     return [{"before": [], "after": [{"name": k, "value": v} for k, v in image.items()]}]
 
 
@@ -108,6 +108,16 @@ def test_backfill_empties_days_that_orders_left(spark):
     assert [(r["id"], r["create_date"]) for r in table] == [("7", dt.date(2024, 1, 3))]
 
 
+def test_backfill_masks_short_phones_once(spark):
+    run = fresh_dir(spark, "test-backfill")
+    # made-up phones, too short for the mask to hide anything
+    _land_changes(spark, f"{run}/in/change_entries.parquet",
+                  [(1, 1, "INSERT", _order("7", 1, tel="")), (2, 2, "INSERT", _order("8", 1, "much", tel="12"))])
+    table = loads.order_backfill(spark, f"{run}/in", f"{run}/orders", f"{run}/bad")
+    assert [r["consignee_tel"] for r in table.collect()] == ["****"]
+    assert [r["consignee_tel"] for r in spark.read.parquet(f"{run}/bad").collect()] == ["12****"]
+
+
 def test_replaying_the_same_input_changes_nothing(spark):
     run = fresh_dir(spark, "test-stream")
     landing = f"{run}/landing"
